@@ -65,3 +65,15 @@ def approved_applicants(
             F.min("created_at").alias("first_created_at"),
         )
     )
+
+
+APPROVED_APPLICANTS_SQL = """
+SELECT user_id, max(sub_business_type) AS sub_business_type,
+       min(created_at) AS first_created_at
+FROM credit_applications
+WHERE state >= 350 AND sub_business_type IN (4040, 4041, 4043, 4046, 4047)
+  AND credit_type IN (10, 20, 130)
+  AND created_at >= TIMESTAMP '2017-11-20' AND created_at <= TIMESTAMP '2018-12-10'
+  AND user_id IS NOT NULL AND NOT (user_id BETWEEN 3000000 AND 5000000)
+GROUP BY user_id
+"""

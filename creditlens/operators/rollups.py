@@ -97,3 +97,31 @@ def snapshot_rollup_units(rollup: DataFrame) -> DataFrame:
         units("principal_special_cents").alias("principal_special"),
         "next_due_date",
     )
+
+
+def _repayment_rollup_sql(keys: str) -> str:
+    return f"""
+SELECT {keys}, max(days_overdue) AS days_overdue,
+       max(repaid_days_overdue) AS repaid_days_overdue,
+       CAST(sum(principal_cents) AS DOUBLE) / 100 AS principal,
+       CAST(sum(outstanding_cents) AS DOUBLE) / 100 AS outstanding,
+       min(due_date) AS first_due_date, min(created_at) AS first_created_at
+FROM repayments GROUP BY {keys}
+"""
+
+
+USER_REPAYMENT_ROLLUP_SQL = _repayment_rollup_sql("user_id")
+ORDER_REPAYMENT_ROLLUP_SQL = _repayment_rollup_sql("user_id, order_id")
+
+USER_SNAPSHOT_ROLLUP_SQL = """
+SELECT user_id, max(days_overdue) AS days_overdue,
+       CAST(sum(outstanding_cents) AS DOUBLE) / 100 AS outstanding,
+       CAST(sum(principal_cents) AS DOUBLE) / 100 AS principal,
+       CAST(sum(CASE WHEN order_type <> 250 THEN principal_cents END) AS DOUBLE) / 100
+         AS principal_general,
+       CAST(sum(CASE WHEN order_type = 250 THEN principal_cents END) AS DOUBLE) / 100
+         AS principal_special,
+       min(next_due_date) AS next_due_date
+FROM order_snapshots WHERE snapshot_date = DATE '2018-12-15'
+GROUP BY user_id
+"""

@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditlens import policy
+from creditlens.operators import cohorts, enrich, rollups
+from creditlens.plans import customers, funnel, manager_risk, multilender, portfolio, products
 from creditlens.policy import DEFAULT_RUN as RUN
-from creditlens.plans import customers
+from creditlens.sources.store import replace_table
 from creditlens.sources.tables import SourceTables
 
+OVERDUE_CUSTOMERS_TABLE = "overdue_customers"
+
 
 def manager_overdue_users(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
@@ -48,3 +53,137 @@ def overdue_customers_export(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return customers.overdue_customers_export(
         t.credit_applications, t.user_profiles, t.repayments, t.managers, RUN.now)
+
+
+def overdue_customers_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the stored overdue-customer list and return the stored rows."""
+    t = SourceTables(spark, source_dir)
+    return replace_table(
+        customers.overdue_customers(
+            t.credit_applications, t.user_profiles, t.repayments, t.managers),
+        OVERDUE_CUSTOMERS_TABLE)
+
+
+def manager_risk_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the stored manager delinquency table and return the stored rows."""
+    t = SourceTables(spark, source_dir)
+    return manager_risk.build_manager_risk(
+        t.user_profiles, t.credit_applications, t.repayments, t.managers)
+
+
+def manager_risk_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the stored table from ``source_dir``, then export it from storage."""
+    manager_risk_build(spark, source_dir)
+    return manager_risk.manager_risk_export(spark.table(manager_risk.TABLE_NAME), RUN.now)
+
+
+def manager_risk_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return manager_risk.manager_risk(
+        t.user_profiles, t.credit_applications, t.repayments, t.managers,
+        dedupe_applications=True)
+
+
+def manager_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return manager_risk.manager_roster(
+        t.user_profiles, t.credit_applications, t.repayments, t.managers)
+
+
+def weekly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return funnel.weekly_funnel(t.credit_applications, t.order_snapshots, RUN.now)
+
+
+def weekly_funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return funnel.weekly_funnel_summary(t.credit_applications, t.order_snapshots, RUN.now)
+
+
+def auto_loan_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return portfolio.auto_loan_portfolio(
+        t.credit_applications, t.credit_limits, t.order_snapshots, RUN.now, RUN.as_of)
+
+
+def product_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return enrich.order_detail_units(
+        enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
+
+
+def product_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return products.product_delinquency(
+        enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
+
+
+def product_orders_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return products.product_orders_by_region(t.loan_orders, t.repayments, t.user_regions)
+
+
+def product_orders_by_region_whole_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return products.product_orders_by_region(
+        t.loan_orders, t.repayments, t.user_regions, whole_end_day=True)
+
+
+def product_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return products.product_monthly_volume(
+        enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
+
+
+def product_monthly_volume_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return products.product_monthly_volume_all(t.loan_orders)
+
+
+def payload_feature_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return multilender.payload_features(t.decision_logs)
+
+
+def multi_lender_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return multilender.multi_lender_by_user(t.decision_logs)
+
+
+def multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return multilender.multi_lender_monthly(t.decision_logs, RUN.now)
+
+
+def multi_lender_monthly_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return multilender.multi_lender_monthly(
+        t.decision_logs, RUN.now, numeric_max=True, pad_month=True)
+
+
+def multi_lender_3mon_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return multilender.multi_lender_monthly(
+        t.decision_logs, RUN.now, feature=policy.FEATURE_3MON)
+
+
+def approved_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return cohorts.approved_applicants(t.credit_applications)
+
+
+def user_repayment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return rollups.repayment_rollup_units(
+        rollups.repayment_rollup(t.repayments, ["user_id"]), ["user_id"])
+
+
+def order_repayment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    keys = ["user_id", "order_id"]
+    return rollups.repayment_rollup_units(rollups.repayment_rollup(t.repayments, keys), keys)
+
+
+def user_snapshot_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return rollups.snapshot_rollup_units(rollups.snapshot_rollup(t.order_snapshots, RUN.today))
