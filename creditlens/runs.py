@@ -12,9 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens import policy
 from creditlens.operators import cohorts, enrich, rollups
-from creditlens.plans import customers, funnel, manager_risk, multilender, portfolio, products
+from creditlens.plans import (
+    analytics,
+    approx,
+    customers,
+    funnel,
+    jobs,
+    loads,
+    manager_risk,
+    multilender,
+    portfolio,
+    products,
+    quality,
+    scoring,
+)
 from creditlens.policy import DEFAULT_RUN as RUN
-from creditlens.sources.store import replace_table
+from creditlens.sources.schemas import TABLE_NAMES
+from creditlens.sources.store import replace_table, store_dir
 from creditlens.sources.tables import SourceTables
 
 OVERDUE_CUSTOMERS_TABLE = "overdue_customers"
@@ -187,3 +201,193 @@ def order_repayment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_snapshot_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return rollups.snapshot_rollup_units(rollups.snapshot_rollup(t.order_snapshots, RUN.today))
+
+
+def _all(t: SourceTables) -> dict[str, DataFrame]:
+    return {name: t[name] for name in TABLE_NAMES}
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every source table, read with its declared schema checked first."""
+    return quality.source_profile(_all(SourceTables(spark, source_dir, verify=True)))
+
+
+def repeated_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_rows_report(_all(SourceTables(spark, source_dir)))
+
+
+def orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_check(_all(SourceTables(spark, source_dir)))
+
+
+def applications_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store clean and quarantined applications; return the stored clean rows."""
+    t = SourceTables(spark, source_dir)
+    replace_table(quality.applications_quarantine(t.credit_applications),
+                  "applications_quarantine")
+    return replace_table(quality.applications_clean(t.credit_applications),
+                         "applications_clean")
+
+
+def repayments_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the quarantined repayment rows; return the stored rows."""
+    t = SourceTables(spark, source_dir)
+    return replace_table(quality.repayments_quarantine(t.repayments, t.loan_orders),
+                         "repayments_quarantine")
+
+
+def profile_manager_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return quality.profile_manager_conflicts(t.user_profiles, t.user_managers)
+
+
+def region_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return quality.region_coverage_gaps(t.loan_orders, t.user_regions)
+
+
+def snapshot_day_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return loads.snapshot_day_load(t.order_snapshots, RUN.snapshot_load_day,
+                                   store_dir(spark, "order_snapshots"))
+
+
+def decision_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    lo, hi = RUN.log_load_range
+    return loads.decision_log_append(t.decision_logs, lo, hi, store_dir(spark, "decision_logs"))
+
+
+def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.weekly_refresh(SourceTables(spark, source_dir))
+
+
+def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.run_reports(SourceTables(spark, source_dir), RUN)
+
+
+def delinquency_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.delinquency_by_region(t.loan_orders, t.repayments, t.user_regions)
+
+
+def delinquency_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.delinquency_by_segment(t.user_profiles, t.repayments)
+
+
+def delinquency_by_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.delinquency_by_manager(t.user_managers, t.repayments)
+
+
+def top_overdue_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.top_overdue_managers(t.user_managers, t.repayments, t.managers)
+
+
+def approval_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.approval_funnel_daily(t.credit_applications)
+
+
+def snapshot_day_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.snapshot_day_change(t.order_snapshots)
+
+
+def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.roll_rate_matrix(t.order_snapshots)
+
+
+def delinquency_roll_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.delinquency_roll_forecast(t.order_snapshots)
+
+
+def dpd_bucket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.dpd_bucket_distribution(t.order_snapshots)
+
+
+def vintage_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.vintage_delinquency(t.loan_orders, t.repayments)
+
+
+def multi_lender_vs_overdue(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.multi_lender_vs_overdue(t.decision_logs, t.repayments)
+
+
+def credit_utilisation_by_org(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.credit_utilisation_by_org(t.user_profiles)
+
+
+def first_loan_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.first_loan_lag(t.credit_limits, t.loan_orders)
+
+
+def application_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.application_velocity(t.credit_applications)
+
+
+def decision_scene_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.decision_scene_daily(t.decision_logs)
+
+
+def late_log_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.late_log_arrivals(t.decision_logs)
+
+
+def top_decision_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.top_decision_users(t.decision_logs)
+
+
+def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.receivables_aging(t.repayments, t.loan_orders, RUN.today)
+
+
+def manager_tenure_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.manager_tenure_delinquency(t.managers, t.user_managers, t.repayments)
+
+
+def payload_token_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return analytics.payload_token_quality(t.decision_logs)
+
+
+def approx_daily_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.approx_daily_borrowers(t.loan_orders)
+
+
+def approx_monthly_log_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.approx_monthly_log_users(t.decision_logs)
+
+
+def outstanding_quantiles_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.outstanding_quantiles_by_segment(t.user_profiles, t.repayments)
+
+
+def heavy_decision_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.heavy_decision_users(t.decision_logs)
+
+
+def overdue_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return scoring.overdue_risk_score(
+        t.user_profiles, t.credit_applications, t.credit_limits, t.credit_grants,
+        t.user_managers, t.user_regions, t.decision_logs, t.repayments)
