@@ -473,3 +473,257 @@ def payload_token_quality(logs: DataFrame) -> DataFrame:
         count_where(numeric & F.col("t").startswith("-")).alias("negative"),
         count_where((F.col("t") != "") & ~numeric).alias("text_token"),
     )
+
+
+_USER_ROLLUP_SQL = """(SELECT user_id, max(days_overdue) AS days_overdue,
+        sum(outstanding_cents) AS oc FROM repayments GROUP BY user_id)"""
+
+_SEGMENT_SQL = """CASE WHEN user_type IN (0, 1, 3) THEN 'student'
+     WHEN user_type = 240 THEN 'vocational' WHEN user_type IN (220, 230) THEN 'worker'
+     WHEN user_type = 200 THEN 'cash_advance' ELSE 'other' END"""
+
+_BUCKET_SQL = """CASE WHEN {c} IS NULL THEN 'unknown' WHEN {c} >= 180 THEN '180+'
+     WHEN {c} >= 30 THEN '30-179' WHEN {c} >= 7 THEN '7-29' WHEN {c} >= 1 THEN '1-6'
+     ELSE 'current' END"""
+
+DELINQUENCY_BY_REGION_SQL = """
+SELECT g.business, g.district, g.center, count(DISTINCT o.order_id) AS orders,
+       count(DISTINCT CASE WHEN r.oc > 0 THEN o.order_id END) AS active_orders,
+       count(DISTINCT CASE WHEN r.days_overdue >= 1 THEN o.order_id END) AS overdue_orders_1,
+       count(DISTINCT CASE WHEN r.days_overdue >= 30 THEN o.order_id END) AS overdue_orders_30,
+       CAST(sum(r.oc) AS DOUBLE) / 100 AS outstanding,
+       CAST(sum(CASE WHEN r.days_overdue >= 30 THEN r.oc END) AS DOUBLE) / 100
+         AS overdue_amount_30
+FROM (SELECT * FROM loan_orders WHERE state >= 350 AND total_amount > 0
+        AND NOT (user_id BETWEEN 3000000 AND 5000000)) o
+JOIN (SELECT user_id, order_id, max(days_overdue) AS days_overdue,
+             sum(outstanding_cents) AS oc FROM repayments GROUP BY 1, 2) r
+  ON o.order_id = r.order_id
+JOIN user_regions g ON g.region_user_id = o.user_id
+GROUP BY 1, 2, 3
+"""
+
+DELINQUENCY_BY_SEGMENT_SQL = f"""
+SELECT p.segment, count(*) AS users,
+       count(*) FILTER (WHERE r.oc > 0) AS active_borrowers,
+       count(*) FILTER (WHERE r.days_overdue >= 1) AS overdue_users_1,
+       count(*) FILTER (WHERE r.days_overdue >= 7) AS overdue_users_7,
+       count(*) FILTER (WHERE r.days_overdue >= 30) AS overdue_users_30,
+       count(*) FILTER (WHERE r.days_overdue >= 180) AS overdue_users_180,
+       CAST(sum(r.oc) AS DOUBLE) / 100 AS outstanding,
+       CAST(sum(CASE WHEN r.days_overdue >= 30 THEN r.oc END) AS DOUBLE) / 100
+         AS overdue_amount_30
+FROM (SELECT DISTINCT {_SEGMENT_SQL} AS segment, user_id FROM user_profiles
+      WHERE user_id IS NOT NULL) p
+JOIN {_USER_ROLLUP_SQL} r ON p.user_id = r.user_id
+GROUP BY 1
+"""
+
+DELINQUENCY_BY_MANAGER_SQL = f"""
+SELECT l.manager_id, count(DISTINCT l.user_id) AS users,
+       count(*) FILTER (WHERE r.oc > 0) AS active_borrowers,
+       count(*) FILTER (WHERE r.days_overdue >= 30) AS overdue_users_30,
+       CAST(sum(r.oc) AS DOUBLE) / 100 AS outstanding,
+       CAST(sum(CASE WHEN r.days_overdue >= 30 THEN r.oc END) AS DOUBLE) / 100
+         AS overdue_amount_30,
+       CAST(count(*) FILTER (WHERE r.days_overdue >= 30) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE r.oc > 0), 0) AS overdue_rate_30
+FROM (SELECT DISTINCT manager_id, user_id FROM user_managers WHERE manager_id IS NOT NULL) l
+LEFT JOIN {_USER_ROLLUP_SQL} r ON l.user_id = r.user_id
+GROUP BY 1
+"""
+
+TOP_OVERDUE_MANAGERS_SQL = f"""
+WITH d AS ({DELINQUENCY_BY_MANAGER_SQL}),
+t AS (SELECT *, row_number() OVER (ORDER BY overdue_amount_30 DESC NULLS LAST,
+                                   manager_id) AS rnk FROM d)
+SELECT CAST(rnk AS INTEGER) AS rank, t.manager_id, n.manager_name, overdue_amount_30,
+       overdue_users_30
+FROM t LEFT JOIN (SELECT manager_id, min(manager_name) AS manager_name FROM managers
+                  GROUP BY 1) n ON t.manager_id = n.manager_id
+WHERE rnk <= 20 ORDER BY rnk
+"""
+
+APPROVAL_FUNNEL_DAILY_SQL = """
+SELECT CAST(created_at AS DATE) AS day, sub_business_type, auth_channel,
+       count(DISTINCT application_id) AS applications,
+       count(DISTINCT user_id) AS applicants,
+       count(DISTINCT CASE WHEN state = 350 THEN application_id END) AS approvals,
+       count(DISTINCT CASE WHEN state >= 350 THEN application_id END) AS approved_any,
+       count(DISTINCT CASE WHEN state = 350 THEN application_id END)
+         / count(DISTINCT application_id) AS approval_rate
+FROM credit_applications GROUP BY 1, 2, 3
+"""
+
+SNAPSHOT_DAY_CHANGE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM order_snapshots
+           WHERE snapshot_date IN (DATE '2018-12-14', DATE '2018-12-15')
+             AND user_id IS NOT NULL),
+u AS (SELECT user_id,
+             CAST(sum(CASE WHEN snapshot_date = DATE '2018-12-14' THEN outstanding_cents END)
+                  AS DOUBLE) / 100 AS outstanding_prev,
+             CAST(sum(CASE WHEN snapshot_date = DATE '2018-12-15' THEN outstanding_cents END)
+                  AS DOUBLE) / 100 AS outstanding_day
+      FROM s GROUP BY 1)
+SELECT user_id, outstanding_prev, outstanding_day,
+       coalesce(outstanding_day, 0) - coalesce(outstanding_prev, 0) AS change FROM u
+"""
+
+_TRANSITIONS_SQL = f"""
+(SELECT order_id, {_BUCKET_SQL.format(c='lp')} AS from_bucket,
+        {_BUCKET_SQL.format(c='ld')} AS to_bucket, od, on_prev, on_day
+ FROM (SELECT order_id,
+              max(CASE WHEN snapshot_date = DATE '2018-12-14' THEN days_overdue END) AS lp,
+              max(CASE WHEN snapshot_date = DATE '2018-12-15' THEN days_overdue END) AS ld,
+              max(CASE WHEN snapshot_date = DATE '2018-12-15' THEN outstanding_cents END) AS od,
+              count(*) FILTER (WHERE snapshot_date = DATE '2018-12-14') AS on_prev,
+              count(*) FILTER (WHERE snapshot_date = DATE '2018-12-15') AS on_day
+       FROM order_snapshots GROUP BY order_id) x)
+"""
+
+ROLL_RATE_MATRIX_SQL = f"""
+WITH c AS (SELECT from_bucket, to_bucket, count(*) AS orders,
+                  CAST(sum(od) AS DOUBLE) / 100 AS outstanding_to
+           FROM {_TRANSITIONS_SQL} t WHERE on_prev > 0 AND on_day > 0 GROUP BY 1, 2)
+SELECT from_bucket, to_bucket, orders,
+       orders / sum(orders) OVER (PARTITION BY from_bucket) AS share, outstanding_to FROM c
+"""
+
+DPD_BUCKET_DISTRIBUTION_SQL = f"""
+SELECT snapshot_date, {_BUCKET_SQL.format(c='days_overdue')} AS bucket,
+       count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS users,
+       CAST(sum(outstanding_cents) AS DOUBLE) / 100 AS outstanding
+FROM (SELECT DISTINCT * FROM order_snapshots) s GROUP BY 1, 2
+"""
+
+VINTAGE_DELINQUENCY_SQL = """
+WITH r AS (SELECT order_id,
+                  max(CASE WHEN days_overdue >= 30 OR repaid_days_overdue >= 30 THEN 1 END) AS e,
+                  sum(outstanding_cents) AS oc FROM repayments GROUP BY 1)
+SELECT strftime(o.created_at, '%Y-%m') AS vintage, count(*) AS orders,
+       CAST(sum(o.total_amount) AS DOUBLE) / 100 AS principal,
+       count(r.e) AS ever_30_orders, count(r.e) / count(*) AS ever_30_rate,
+       CAST(sum(r.oc) AS DOUBLE) / 100 AS outstanding
+FROM loan_orders o LEFT JOIN r ON o.order_id = r.order_id
+WHERE o.state >= 350 AND o.total_amount > 0
+GROUP BY 1
+"""
+
+MULTI_LENDER_VS_OVERDUE_SQL = f"""
+WITH t AS (SELECT user_id, regexp_extract(payload,
+             '"id_num_fraud_apply_count_12mon","value":(-[0-9]+|[A-Za-z0-9|]+)', 1) AS tok
+           FROM decision_logs WHERE scene = 231050 AND user_id IS NOT NULL),
+m AS (SELECT user_id, max(CASE WHEN regexp_full_match(tok, '-?[0-9]+')
+                               THEN TRY_CAST(tok AS BIGINT) END) AS ml
+      FROM t GROUP BY 1 HAVING ml IS NOT NULL)
+SELECT CASE WHEN ml <= 0 THEN 'none' WHEN ml <= 3 THEN '1-3' WHEN ml <= 6 THEN '4-6'
+            WHEN ml <= 9 THEN '7-9' ELSE '10+' END AS band,
+       count(*) AS users, count(*) FILTER (WHERE r.days_overdue >= 30) AS overdue_users_30,
+       count(*) FILTER (WHERE r.days_overdue >= 30) / count(*) AS overdue_rate_30
+FROM m JOIN {_USER_ROLLUP_SQL} r ON m.user_id = r.user_id
+GROUP BY 1
+"""
+
+CREDIT_UTILISATION_BY_ORG_SQL = """
+SELECT business, district, center, count(DISTINCT user_id) AS users,
+       CAST(sum(used_credit_cents) AS DOUBLE) / 100 AS used_credit,
+       CAST(sum(credit_limit_cents) AS DOUBLE) / 100 AS credit_limit,
+       CAST(sum(used_credit_cents) AS DOUBLE) / nullif(sum(credit_limit_cents), 0)
+         AS utilisation,
+       count(DISTINCT CASE WHEN used_credit_cents > credit_limit_cents THEN user_id END)
+         AS over_limit_users
+FROM (SELECT DISTINCT * FROM user_profiles) p GROUP BY 1, 2, 3
+"""
+
+FIRST_LOAN_LAG_SQL = """
+WITH b AS (SELECT user_id, min(base_auth_at) AS base_auth_at FROM credit_limits
+           GROUP BY 1 HAVING min(base_auth_at) IS NOT NULL),
+o AS (SELECT user_id, min(created_at) AS first_order_at FROM loan_orders
+      WHERE state >= 350 GROUP BY 1)
+SELECT b.user_id, base_auth_at, first_order_at,
+       CAST(date_diff('day', CAST(base_auth_at AS DATE), CAST(first_order_at AS DATE))
+            AS INTEGER) AS lag_days
+FROM b JOIN o ON b.user_id = o.user_id
+"""
+
+APPLICATION_VELOCITY_SQL = """
+WITH a AS (SELECT DISTINCT application_id, user_id, created_at FROM credit_applications
+           WHERE user_id IS NOT NULL)
+SELECT x.application_id, x.user_id, x.created_at, count(DISTINCT y.application_id) AS apps_30d
+FROM a x JOIN a y ON x.user_id = y.user_id
+ AND y.created_at <= x.created_at AND y.created_at > x.created_at - INTERVAL 30 DAY
+GROUP BY 1, 2, 3
+"""
+
+DECISION_SCENE_DAILY_SQL = """
+SELECT log_date, scene, count(*) AS rows, count(DISTINCT record_id) AS records,
+       count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE payload IS NULL) AS null_payloads,
+       count(*) FILTER (WHERE logged_at IS NOT NULL AND CAST(logged_at AS DATE) < log_date)
+         AS late_rows
+FROM decision_logs GROUP BY 1, 2
+"""
+
+LATE_LOG_ARRIVALS_SQL = """
+SELECT log_date,
+       count(*) FILTER (WHERE logged_at IS NOT NULL AND CAST(logged_at AS DATE) < log_date)
+         AS late_rows,
+       CAST(max(CASE WHEN logged_at IS NOT NULL AND CAST(logged_at AS DATE) < log_date
+                     THEN date_diff('day', CAST(logged_at AS DATE), log_date) END) AS INTEGER)
+         AS max_lag_days,
+       count(*) FILTER (WHERE logged_at IS NOT NULL AND CAST(logged_at AS DATE) < log_date)
+         / count(*) AS share
+FROM (SELECT DISTINCT * FROM decision_logs) d GROUP BY 1
+HAVING count(*) FILTER (WHERE logged_at IS NOT NULL AND CAST(logged_at AS DATE) < log_date) > 0
+"""
+
+TOP_DECISION_USERS_SQL = """
+WITH u AS (SELECT user_id, count(*) AS rows FROM decision_logs
+           WHERE user_id IS NOT NULL GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY rows DESC, user_id) AS rnk FROM u)
+SELECT CAST(rnk AS INTEGER) AS rank, user_id, rows,
+       rows / (SELECT count(*) FROM decision_logs) AS share
+FROM r WHERE rnk <= 10 ORDER BY rnk
+"""
+
+RECEIVABLES_AGING_SQL = """
+WITH r AS (SELECT r.*, o.product_id,
+                  date_diff('day', r.due_date, DATE '2018-12-15') AS age
+           FROM repayments r
+           LEFT JOIN (SELECT DISTINCT order_id, product_id FROM loan_orders) o
+             ON r.order_id = o.order_id
+           WHERE r.outstanding_cents > 0)
+SELECT product_id,
+       CASE WHEN age <= 0 THEN 'not_due' WHEN age <= 30 THEN '1-30'
+            WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
+            WHEN age <= 180 THEN '91-180' ELSE '181+' END AS bucket,
+       count(*) AS instalments, count(DISTINCT order_id) AS orders,
+       CAST(sum(outstanding_cents) AS DOUBLE) / 100 AS outstanding
+FROM r GROUP BY 1, 2
+"""
+
+MANAGER_TENURE_DELINQUENCY_SQL = f"""
+SELECT year(m.hire_date) AS hire_year, m.employed, count(DISTINCT l.manager_id) AS managers,
+       count(DISTINCT CASE WHEN r.oc > 0 THEN l.user_id END) AS borrowers,
+       count(DISTINCT CASE WHEN r.days_overdue >= 30 THEN l.user_id END) AS overdue_users_30,
+       CAST(count(DISTINCT CASE WHEN r.days_overdue >= 30 THEN l.user_id END) AS DOUBLE)
+         / nullif(count(DISTINCT CASE WHEN r.oc > 0 THEN l.user_id END), 0) AS overdue_rate_30
+FROM (SELECT DISTINCT manager_id, user_id FROM user_managers) l
+JOIN managers m ON l.manager_id = m.manager_id
+JOIN {_USER_ROLLUP_SQL} r ON l.user_id = r.user_id
+GROUP BY 1, 2
+"""
+
+PAYLOAD_TOKEN_QUALITY_SQL = """
+WITH t AS (SELECT scene, strftime(log_date, '%Y-%m') AS month, payload IS NULL AS np,
+                  regexp_extract(payload,
+                    '"id_num_fraud_apply_count_12mon","value":(-[0-9]+|[A-Za-z0-9|]+)', 1) AS tok
+           FROM decision_logs)
+SELECT scene, month, count(*) AS rows, count(*) FILTER (WHERE np) AS null_payload,
+       count(*) FILTER (WHERE tok = '') AS empty,
+       count(*) FILTER (WHERE regexp_full_match(tok, '-?[0-9]+')) AS numeric,
+       count(*) FILTER (WHERE regexp_full_match(tok, '-?[0-9]+') AND tok LIKE '-%') AS negative,
+       count(*) FILTER (WHERE tok <> '' AND NOT regexp_full_match(tok, '-?[0-9]+'))
+         AS text_token
+FROM t GROUP BY 1, 2
+"""
