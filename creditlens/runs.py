@@ -8,6 +8,8 @@ parameters and can be called directly with other values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens import policy
@@ -27,8 +29,9 @@ from creditlens.plans import (
     scoring,
 )
 from creditlens.policy import DEFAULT_RUN as RUN
-from creditlens.sources.schemas import TABLE_NAMES
-from creditlens.sources.store import replace_table, store_dir
+from creditlens.sources.schemas import SCHEMAS, TABLE_NAMES
+from creditlens.sources.store import replace_table, shared_dir, store_dir
+from creditlens.streaming import jobs as streams
 from creditlens.sources.tables import SourceTables
 
 OVERDUE_CUSTOMERS_TABLE = "overdue_customers"
@@ -391,3 +394,55 @@ def overdue_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.overdue_risk_score(
         t.user_profiles, t.credit_applications, t.credit_limits, t.credit_grants,
         t.user_managers, t.user_regions, t.decision_logs, t.repayments)
+
+
+def _stream_run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a stream job under the shared checkpoint folder."""
+    return f"{shared_dir(spark)}/streams/{name}/{uuid.uuid4().hex}"
+
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_decision_log_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the decision log through the dedupe job until all files are read."""
+    run = _stream_run_dir(spark, "decision_log_dedupe")
+    src = streams.stream_table(spark, source_dir, SCHEMAS["decision_logs"],
+                               "decision_logs.parquet")
+    _await(streams.start_decision_log_dedupe(src, f"{run}/sink", f"{run}/checkpoint"))
+    return streams.read_decision_log_dedupe(spark, f"{run}/sink", SCHEMAS["decision_logs"])
+
+
+def stream_multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _stream_run_dir(spark, "multi_lender_monthly")
+    src = streams.stream_table(spark, source_dir, SCHEMAS["decision_logs"],
+                               "decision_logs.parquet")
+    _await(streams.start_multi_lender_monthly(src, f"{run}/sink", f"{run}/checkpoint",
+                                              RUN.now))
+    return streams.read_multi_lender_monthly(spark, f"{run}/sink")
+
+
+def stream_daily_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _stream_run_dir(spark, "daily_applications")
+    src = streams.stream_table(spark, source_dir, SCHEMAS["credit_applications"],
+                               "credit_applications.parquet")
+    _await(streams.start_daily_applications(src, f"{run}/sink", f"{run}/checkpoint"))
+    return streams.read_daily_applications(spark, f"{run}/sink")
+
+
+def stream_new_delinquent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _stream_run_dir(spark, "new_delinquent_orders")
+    src = streams.stream_table(spark, source_dir, SCHEMAS["order_snapshots"],
+                               "order_snapshots.parquet")
+    _await(streams.start_new_delinquent_orders(src, f"{run}/sink", f"{run}/checkpoint"))
+    return streams.read_new_delinquent_orders(spark, f"{run}/sink")
+
+
+def stream_decision_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _stream_run_dir(spark, "decision_velocity")
+    src = streams.stream_table(spark, source_dir, SCHEMAS["decision_logs"],
+                               "decision_logs.parquet")
+    _await(streams.start_decision_velocity(src, f"{run}/sink", f"{run}/checkpoint"))
+    return streams.read_decision_velocity_alerts(spark, f"{run}/sink")
