@@ -67,11 +67,12 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str) -> None
     """Write ``df`` into a store partitioned by ``partition_col``, replacing exactly the
     partitions present in ``df`` and leaving every other partition as it was.
 
-    Rows are clustered by the partition value within each task so that each task keeps one
-    output file open at a time.
+    Rows are rebalanced on the partition column first: adaptive execution coalesces small days
+    into few files and splits a day that holds a large share of the rows across several tasks,
+    so neither tiny files nor one oversized task result.
     """
     (
-        df.sortWithinPartitions(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

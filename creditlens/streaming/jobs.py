@@ -92,7 +92,8 @@ def start_decision_log_dedupe(stream: DataFrame, sink: str, checkpoint: str,
         if existing is not None:
             held = existing.where(F.col("log_date").isin(days)).select("log_date", "record_id")
             rows = rows.join(held, ["log_date", "record_id"], "left_anti")
-        rows.select(*fields).write.mode("append").partitionBy("log_date").parquet(sink)
+        (rows.select(*fields).hint("rebalance", "log_date")
+         .write.mode("append").partitionBy("log_date").parquet(sink))
 
     return _start(stream, checkpoint, write, output_mode="append",
                   available_now=available_now)
