@@ -1,0 +1,26 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of distinct keys broadcast to restrict a large table (about 50 MB of hashed
+# keys); above it the restriction is left to the later join, after partial aggregation.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def restrict_to_keys(big: DataFrame, wanted: DataFrame, key: str,
+                     max_keys: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``wanted``, when that key set is small.
+
+    The distinct non-NULL keys are counted first (a small job over the already filtered
+    cohort). Up to ``max_keys`` they are broadcast and ``big`` is semi-joined map-side, with no
+    shuffle of ``big``. Beyond that ``big`` is returned unchanged: the caller's own join on the
+    key restricts it later, after ``big`` has been partially aggregated, which is cheaper than
+    shuffling every raw row for a semi join.
+    """
+    keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.count() <= max_keys:
+        return big.join(F.broadcast(keys), key, "left_semi")
+    return big

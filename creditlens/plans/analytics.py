@@ -344,32 +344,31 @@ def application_velocity(applications: DataFrame, days: int = 30) -> DataFrame:
     apps = applications.where(F.col("user_id").isNotNull()).select(
         "application_id", "user_id", "created_at").distinct()
     epoch = date_literal(dt.date(1970, 1, 1))
-
-    def chunk(ts):
-        return F.datediff(F.to_date(ts), epoch)
-
-    data = apps.select("user_id", F.col("created_at").alias("ts"), F.lit(1).alias("w"),
-                       F.lit(None).cast("bigint").alias("qid"), F.lit(0).alias("side"))
-    hi = apps.select("user_id", F.col("created_at").alias("ts"), F.lit(0).alias("w"),
-                     F.col("application_id").alias("qid"), F.lit(1).alias("side"))
-    lo = apps.select("user_id", (F.col("created_at") - F.expr(f"INTERVAL {days} DAYS"))
-                     .alias("ts"), F.lit(0).alias("w"),
-                     F.col("application_id").alias("qid"), F.lit(-1).alias("side"))
-    pts = data.unionByName(hi).unionByName(lo).withColumn("chunk", chunk(F.col("ts")))
+    t = F.col("created_at")
+    # Each application is one data point (w = 1) and two probes: cnt at t (+1) and at
+    # t - days (-1). A fixed three-way expansion, never a pairing of applications.
+    probes = F.array(
+        F.struct(t.alias("ts"), F.lit(1).alias("w"), F.lit(0).alias("side")),
+        F.struct(t.alias("ts"), F.lit(0).alias("w"), F.lit(1).alias("side")),
+        F.struct((t - F.expr(f"INTERVAL {days} DAYS")).alias("ts"), F.lit(0).alias("w"),
+                 F.lit(-1).alias("side")),
+    )
+    pts = apps.select("application_id", "user_id", "created_at",
+                      F.explode(probes).alias("p")).select(
+        "application_id", "user_id", "created_at", "p.ts", "p.w", "p.side",
+        F.datediff(F.to_date(F.col("p.ts")), epoch).alias("chunk"))
     within = F.sum("w").over(Window.partitionBy("user_id", "chunk").orderBy("ts")
                              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    queries = pts.withColumn("within", within).where(F.col("qid").isNotNull())
+    probed = pts.withColumn("within", within).where(F.col("side") != 0)
     chunks = pts.groupBy("user_id", "chunk").agg(F.sum("w").alias("n"))
     before = chunks.withColumn(
         "before", F.sum("n").over(Window.partitionBy("user_id").orderBy("chunk")
-                                  .rowsBetween(Window.unboundedPreceding, -1)))
-    answered = queries.join(before.select("user_id", "chunk", "before"),
-                            ["user_id", "chunk"], "inner").withColumn(
-        "cnt", F.coalesce("before", F.lit(0)) + F.col("within"))
-    counts = answered.groupBy(F.col("qid").alias("application_id")).agg(
-        F.sum(F.col("cnt") * F.col("side")).alias("apps_30d"))
-    return apps.join(counts, "application_id", "inner").select(
-        "application_id", "user_id", "created_at", F.col("apps_30d").cast("bigint"))
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    ).select("user_id", "chunk", "before")
+    answered = probed.join(before, ["user_id", "chunk"], "inner")
+    cnt = F.coalesce("before", F.lit(0)) + F.col("within")
+    return answered.groupBy("application_id", "user_id", "created_at").agg(
+        F.sum(cnt * F.col("side")).cast("bigint").alias("apps_30d"))
 
 
 def _is_late():
