@@ -702,7 +702,7 @@ FROM r GROUP BY 1, 2
 """
 
 MANAGER_TENURE_DELINQUENCY_SQL = f"""
-SELECT year(m.hire_date) AS hire_year, m.employed, count(DISTINCT l.manager_id) AS managers,
+SELECT CAST(year(m.hire_date) AS INTEGER) AS hire_year, m.employed, count(DISTINCT l.manager_id) AS managers,
        count(DISTINCT CASE WHEN r.oc > 0 THEN l.user_id END) AS borrowers,
        count(DISTINCT CASE WHEN r.days_overdue >= 30 THEN l.user_id END) AS overdue_users_30,
        CAST(count(DISTINCT CASE WHEN r.days_overdue >= 30 THEN l.user_id END) AS DOUBLE)
