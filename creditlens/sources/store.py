@@ -63,6 +63,12 @@ def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     return spark.table(name)
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Remove table ``name`` from the catalog if it exists. Stored tables are registered over
+    their version folders, so the data files stay where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def replace_partitions(df: DataFrame, location: str, partition_col: str) -> None:
     """Write ``df`` into a store partitioned by ``partition_col``, replacing exactly the
     partitions present in ``df`` and leaving every other partition as it was.
