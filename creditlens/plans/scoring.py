@@ -1,8 +1,8 @@
 """Overdue-risk score: the chance that a borrower becomes 30 or more days overdue.
 
 Features are per-user aggregates of the application, profile, limit, grant, manager-link,
-region and decision-log tables, each computed by a ``groupBy`` on the user and joined on the
-user. Instalments give only the label. The model is Spark ML's logistic regression, trained on
+region and decision-log tables, built by one aggregation on the user over the union of their
+rows. Instalments give only the label. The model is Spark ML's logistic regression, trained on
 the executors with tree aggregation; it is deterministic for the same input.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditlens import policy
 from creditlens.functions.columns import payload_token, token_number
 from creditlens.operators.rollups import repayment_rollup
+from creditlens.sources.store import shared_dir
 
 
 def risk_labels(repayments: DataFrame) -> DataFrame:
@@ -27,54 +28,63 @@ def risk_labels(repayments: DataFrame) -> DataFrame:
     ).select("user_id", (F.col("days_overdue") >= 30).cast("double").alias("label"))
 
 
+def _log_cents(c: str) -> F.Column:
+    return F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)) / 100)
+
+
 def risk_features(profiles: DataFrame, applications: DataFrame, limits: DataFrame,
                   grants: DataFrame, links: DataFrame, regions: DataFrame,
                   logs: DataFrame) -> DataFrame:
-    """One row per user with numeric features; missing sources give 0 and a flag."""
+    """One row per user with numeric features.
+
+    Every source row is projected to the feature columns it feeds (the others NULL), the
+    projections are unioned, and a single aggregation on the user builds all features: one
+    shuffle, with partial aggregation, instead of one aggregation and one join per source.
+    """
     seg = F.col("user_type")
-    prof = profiles.groupBy("user_id").agg(
-        F.max(F.when(seg.isin(0, 1, 3), 1).otherwise(0)).alias("f_student"),
-        F.max(F.when(seg == 240, 1).otherwise(0)).alias("f_vocational"),
-        F.max(F.when(seg.isin(220, 230), 1).otherwise(0)).alias("f_worker"),
-        F.max(F.when(seg == 200, 1).otherwise(0)).alias("f_cash_advance"),
-        F.max(F.log1p(F.greatest(F.coalesce("used_credit_cents", F.lit(0)), F.lit(0)) / 100))
-        .alias("f_used_log"),
-        F.max(F.try_divide(F.col("used_credit_cents"), F.col("credit_limit_cents")))
-        .alias("f_utilisation"),
-        F.max(F.when(F.col("manager_id") > 0, 1).otherwise(0)).alias("f_has_manager"),
-        F.count(F.lit(1)).alias("f_profile_rows"),
-    )
-    apps = applications.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count_distinct("application_id").alias("f_apps"),
-        F.count(F.when(F.col("state") >= policy.APPROVED_STATE, 1)).alias("f_approved"),
-        F.count(F.when(F.col("state") == 300, 1)).alias("f_rejected"),
-        F.count(F.when(F.col("sub_business_type").isin(*policy.AUTO_SUB_TYPES), 1))
-        .alias("f_auto_apps"),
-        F.count(F.when(F.col("auth_channel") == policy.OFFLINE_CHANNEL, 1)).alias("f_offline"),
-    )
-    lim = limits.groupBy("user_id").agg(
-        F.max(F.log1p(F.greatest(F.coalesce("credit_limit_cents", F.lit(0)), F.lit(0)) / 100))
-        .alias("f_limit_log"),
-        F.count(F.lit(1)).alias("f_limit_rows"))
-    gr = grants.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("f_grants"),
-        F.max(F.log1p(F.greatest(F.coalesce("credit_limit_cents", F.lit(0)), F.lit(0)) / 100))
-        .alias("f_grant_log"))
-    lk = links.groupBy("user_id").agg(F.count_distinct("manager_id").alias("f_managers"))
-    rg = regions.groupBy(F.col("region_user_id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("f_regions"))
-    ml = logs.where((F.col("scene") == policy.MULTI_LENDER_SCENE)
-                    & F.col("user_id").isNotNull()).select(
-        "user_id",
-        token_number(payload_token("payload", policy.FEATURE_12MON)).alias("v12"),
-        token_number(payload_token("payload", policy.FEATURE_3MON)).alias("v3"),
-    ).groupBy("user_id").agg(
-        F.max("v12").alias("f_ml12"), F.max("v3").alias("f_ml3"),
-        F.count(F.lit(1)).alias("f_ml_rows"))
-    out = prof
-    for part in (apps, lim, gr, lk, rg, ml):
-        out = out.join(part, "user_id", "full")
-    return out
+    flag = F.lit(1)
+    parts = [
+        profiles.select(
+            "user_id",
+            F.when(seg.isin(0, 1, 3), flag).alias("p_student"),
+            F.when(seg == 240, flag).alias("p_vocational"),
+            F.when(seg.isin(220, 230), flag).alias("p_worker"),
+            F.when(seg == 200, flag).alias("p_cash_advance"),
+            _log_cents("used_credit_cents").alias("p_used_log"),
+            F.try_divide(F.col("used_credit_cents"), F.col("credit_limit_cents"))
+            .alias("p_utilisation"),
+            F.when(F.col("manager_id") > 0, flag).alias("p_has_manager"),
+            flag.alias("p_row")),
+        applications.select(
+            "user_id", flag.alias("a_row"),
+            F.when(F.col("state") >= policy.APPROVED_STATE, flag).alias("a_approved"),
+            F.when(F.col("state") == 300, flag).alias("a_rejected"),
+            F.when(F.col("sub_business_type").isin(*policy.AUTO_SUB_TYPES), flag)
+            .alias("a_auto"),
+            F.when(F.col("auth_channel") == policy.OFFLINE_CHANNEL, flag).alias("a_offline")),
+        limits.select("user_id", _log_cents("credit_limit_cents").alias("l_limit_log"),
+                      flag.alias("l_row")),
+        grants.select("user_id", _log_cents("credit_limit_cents").alias("g_limit_log"),
+                      flag.alias("g_row")),
+        links.select("user_id", F.when(F.col("manager_id").isNotNull(), flag).alias("k_link")),
+        regions.select(F.col("region_user_id").alias("user_id"), flag.alias("r_row")),
+        logs.where(F.col("scene") == policy.MULTI_LENDER_SCENE).select(
+            "user_id",
+            token_number(payload_token("payload", policy.FEATURE_12MON)).alias("m_12"),
+            token_number(payload_token("payload", policy.FEATURE_3MON)).alias("m_3"),
+            flag.alias("m_row")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows = rows.where(F.col("user_id").isNotNull())
+    maxed = ("p_student", "p_vocational", "p_worker", "p_cash_advance", "p_used_log",
+             "p_utilisation", "p_has_manager", "l_limit_log", "g_limit_log", "m_12", "m_3")
+    counted = ("p_row", "a_row", "a_approved", "a_rejected", "a_auto", "a_offline", "l_row",
+               "g_row", "k_link", "r_row", "m_row")
+    return rows.groupBy("user_id").agg(
+        *[F.max(c).alias(f"f_{c}") for c in maxed],
+        *[F.count(c).alias(f"f_{c}") for c in counted])
 
 
 def overdue_risk_score(profiles: DataFrame, applications: DataFrame, limits: DataFrame,
@@ -86,10 +96,14 @@ def overdue_risk_score(profiles: DataFrame, applications: DataFrame, limits: Dat
     cols = [c for c in feats.columns if c.startswith("f_")]
     data = data.select("user_id", "label", *[
         F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    # Fitting reads the training rows many times; a reliable checkpoint in the cluster's shared
+    # checkpoint folder computes them once and survives the loss of an executor.
+    shared_dir(data.sparkSession)
+    data = data.checkpoint(eager=True)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                            regParam=0.01, elasticNetParam=0.0, standardization=False),
     ])
     model = pipeline.fit(data)
