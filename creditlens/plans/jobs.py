@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,12 +99,29 @@ def report_builders(t: SourceTables, run: RunParameters
     ]
 
 
+# Reports that read a table another report writes, and the report that writes it.
+DEPENDS_ON = {"manager_risk_export": "manager_risk_build"}
+
+
 def run_reports(t: SourceTables, run: RunParameters = DEFAULT_RUN,
-                prefix: str = "") -> DataFrame:
+                prefix: str = "", parallelism: int = 4) -> DataFrame:
     """Run every report and store each result as table ``prefix + report name``, replacing
-    earlier output. Returns each report's stored row count."""
-    stored = []
-    for name, build in report_builders(t, run):
+    earlier output. Returns each report's stored row count.
+
+    Independent reports are submitted as concurrent Spark jobs from a few driver threads, so
+    the small final stages of one report overlap with the work of others; a report that reads
+    another's table starts only after that table is written.
+    """
+    builders = report_builders(t, run)
+
+    def store(item):
+        name, build = item
         replace_table(build(), prefix + name)
-        stored.append((name, prefix + name))
-    return _row_counts(t.spark, stored, "report")
+        return name
+
+    first = [b for b in builders if b[0] not in DEPENDS_ON]
+    later = [b for b in builders if b[0] in DEPENDS_ON]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(store, first))
+        list(pool.map(store, later))
+    return _row_counts(t.spark, [(n, prefix + n) for n, _ in builders], "report")

@@ -18,42 +18,40 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column of ``df``: rows, NULLs and distinct non-NULL values.
+def _long_values(df: DataFrame, table_name: str) -> DataFrame:
+    """(table, column, value as text) for every cell of ``df``."""
+    cols = df.columns
+    as_text = df.select([F.col(c).cast("string").alias(c.lower()) for c in cols])
+    return as_text.unpivot([], [c.lower() for c in cols], "column_name", "value").select(
+        F.lit(table_name).alias("table_name"), "column_name", "value")
+
 
-    The table is unpivoted to (column, value-as-text) pairs and counted per pair, with partial
-    aggregation before the shuffle, so one pass and two small aggregations serve every column
-    instead of one distinct aggregate per column. The text form of a value is exact and
-    one-to-one for the source types (integers, dates, timestamps, strings).
+def source_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values of every column of every table given.
+
+    All tables are unpivoted to (table, column, value-as-text) cells and counted per distinct
+    cell value, with partial aggregation before the shuffle; a second, small aggregation gives
+    the per-column figures. Two shuffles serve every column of every table, instead of one
+    distinct aggregate per column. The text form of a value is exact and one-to-one for the
+    source types (integers, dates, timestamps, strings). Columns of an empty table are
+    reported with zeros.
     """
-    cols = df.columns
-    as_text = df.select([F.col(c).cast("string").alias(c) for c in cols])
-    long = as_text.unpivot([], cols, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("column_name").agg(
+    cells = _union_all([_long_values(df, name) for name, df in tables.items()])
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
         F.count("value").alias("distinct_values"),
     )
-    spark = df.sparkSession
-    names = spark.createDataFrame([(c.lower(), i) for i, c in enumerate(cols)],
-                                  "column_name string, position int")
-    return (
-        names.join(per_column.withColumn("column_name", F.lower("column_name")),
-                   "column_name", "left")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
-            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-        )
-    )
-
-
-def source_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs and distinct values of every column of every table given."""
-    return _union_all([column_profile(df, name) for name, df in tables.items()])
+    first = next(iter(tables.values()))
+    names = first.sparkSession.createDataFrame(
+        [(name, c.lower()) for name, df in tables.items() for c in df.columns],
+        "table_name string, column_name string")
+    return names.join(per_column, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("rows", "nulls", "distinct_values")])
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
