@@ -61,17 +61,6 @@ def test_weekly_refresh_counts(spark, sf001):
     assert got["overdue_customers"] == runs.overdue_customers_build(spark, sf001).count()
 
 
-def _split_copy(src_dir: str, table: str, dest: str) -> list[str]:
-    """Copy a table's file twice under new names: two arrivals of the same rows."""
-    os.makedirs(dest, exist_ok=True)
-    names = []
-    for i in range(2):
-        name = f"{table}-{i}.parquet"
-        shutil.copy(f"{src_dir}/{table}.parquet", f"{dest}/{name}")
-        names.append(name)
-    return names
-
-
 def test_stream_dedupe_survives_restart(spark, sf0001):
     run = scratch()
     landing = f"{run}/landing"
@@ -150,11 +139,11 @@ def test_roll_forecast_keeps_total(spark, sf001):
     for r in rows:
         by_step.setdefault(r.step, 0.0)
         by_step[r.step] += r.orders
-    start = runs.roll_rate_matrix(spark, sf001)  # touches the same snapshot days
-    assert start.count() > 0
+    on_day = duck_for(sf001).execute(
+        "SELECT count(DISTINCT order_id) FROM order_snapshots "
+        "WHERE snapshot_date = DATE '2018-12-15'").fetchone()[0]
     assert len(by_step) == 30
-    totals = list(by_step.values())
-    assert max(totals) - min(totals) < 1e-6
+    assert all(abs(total - on_day) < 1e-6 for total in by_step.values())
 
 
 def test_approximate_distinct_within_bounds(spark, sf001):
@@ -258,3 +247,53 @@ def test_portfolio_scans_snapshot_once(spark, sf001):
 def test_approx_module_uses_sketches(spark, sf001):
     plan = _plan(approx.approx_daily_borrowers(SourceTables(spark, sf001).loan_orders))
     assert "approx_count_distinct" in plan or "HyperLogLogPlusPlus" in plan
+
+
+def _landing_with_copies(src_dir: str, table: str, copies: int) -> str:
+    """A landing folder holding ``copies`` files of the table: repeated arrivals of its rows."""
+    landing = f"{scratch()}/landing"
+    os.makedirs(landing)
+    for i in range(copies):
+        shutil.copy(f"{src_dir}/{table}.parquet", f"{landing}/part-{i}.parquet")
+    return landing
+
+
+def test_stream_monthly_state_across_batches(spark, sf0001):
+    landing = _landing_with_copies(sf0001, "decision_logs", 3)
+    run = scratch()
+    src = streams.stream_table(spark, landing, SCHEMAS["decision_logs"], "*.parquet",
+                               max_files_per_trigger=1)
+    streams.start_multi_lender_monthly(src, f"{run}/sink", f"{run}/ckpt",
+                                       dt.datetime(2018, 12, 15, 9)).awaitTermination()
+    assert len(os.listdir(f"{run}/sink")) >= 3
+    got = sorted(rows_of(streams.read_multi_lender_monthly(spark, f"{run}/sink")))
+    want = sorted(rows_of(runs.multi_lender_monthly(spark, sf0001)))
+    assert got == want
+
+
+def test_stream_velocity_counts_each_record_once(spark, sf0001):
+    landing = _landing_with_copies(sf0001, "decision_logs", 2)
+    run = scratch()
+    src = streams.stream_table(spark, landing, SCHEMAS["decision_logs"], "*.parquet",
+                               max_files_per_trigger=1)
+    streams.start_decision_velocity(src, f"{run}/sink", f"{run}/ckpt").awaitTermination()
+    got = {(r.user_id, r.log_date): r.records for r in
+           streams.read_decision_velocity_alerts(spark, f"{run}/sink", threshold=1).collect()}
+    want = dict(((u, d), n) for u, d, n in duck_for(sf0001).execute(
+        "SELECT user_id, log_date, count(DISTINCT record_id) FROM decision_logs "
+        "WHERE user_id IS NOT NULL GROUP BY 1, 2").fetchall())
+    assert got == want
+
+
+def test_table_rebuild_after_interrupted_write(spark, sf0001):
+    from creditlens.sources.store import replace_table, store_dir
+    t = SourceTables(spark, sf0001)
+    name = "interrupted_links"
+    first = replace_table(t.user_managers, name).count()
+    # A half-written version folder, as a stopped run leaves it.
+    partial = f"{store_dir(spark, name).replace('file:', '')}/version=stopped"
+    os.makedirs(partial)
+    with open(f"{partial}/part-00000.parquet", "wb") as fh:
+        fh.write(b"not parquet")
+    again = replace_table(t.user_managers, name)
+    assert again.count() == first == t.user_managers.count()
