@@ -26,13 +26,21 @@ def shared_dir(spark: SparkSession) -> str:
     directory, so lineage cuts and stream checkpoints never land on one machine's local disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     if not configured:
         configured = f"{warehouse_dir(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
-    return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
+        if context is None:
+            spark.conf.set("spark.checkpoint.dir", configured)
+    if context is not None:
+        context.setCheckpointDir(configured)
+        return (context.getCheckpointDir() or configured).rstrip("/")
+    return configured.rstrip("/")
 
 
 def store_dir(spark: SparkSession, name: str) -> str:
