@@ -119,6 +119,15 @@ GROUP BY user_id
 """
 
 
+def ratio_half_up_sql(num: str, den: str, places: int) -> str:
+    """SQL for ``num / den`` of integers rounded half away from zero to ``places`` decimals in
+    exact integer arithmetic; NULL on a zero or NULL denominator."""
+    scale = 10 ** places
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    return (f"CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL ELSE "
+            f"sign({n}) * ((abs({n}) * {2 * scale} + {d}) // (2 * {d})) / {scale}.0 END")
+
+
 def _monthly_sql(feature: str, month: str, per_user_value: str) -> str:
     return f"""
 WITH t AS (
@@ -130,9 +139,8 @@ g AS (SELECT user_id, month, {per_user_value} AS v FROM t GROUP BY user_id, mont
 SELECT month,
        count(CASE WHEN user_id IS NOT NULL AND v >= 0 THEN 1 END) AS users,
        CAST(sum(v) AS BIGINT) AS total,
-       CASE WHEN count(CASE WHEN user_id IS NOT NULL AND v >= 0 THEN 1 END) = 0 THEN NULL
-            ELSE round(sum(v) / count(CASE WHEN user_id IS NOT NULL AND v >= 0 THEN 1 END), 3)
-       END AS average,
+       {ratio_half_up_sql("sum(v)", "count(CASE WHEN user_id IS NOT NULL AND v >= 0 THEN 1 END)", 3)}
+         AS average,
        count(CASE WHEN user_id IS NOT NULL AND v = 0 THEN 1 END) AS band_0,
        count(CASE WHEN user_id IS NOT NULL AND v BETWEEN 1 AND 3 THEN 1 END) AS band_1_3,
        count(CASE WHEN user_id IS NOT NULL AND v BETWEEN 4 AND 6 THEN 1 END) AS band_4_6,

@@ -350,3 +350,23 @@ def test_volume_sums_to_delinquency_principal(spark, sf001):
     total = sum(r.principal for r in runs.product_monthly_volume(spark, sf001).collect())
     assert round(total) == pytest.approx(runs.product_delinquency(spark, sf001).collect()[0]
                                          .principal, abs=1)
+
+
+def test_stored_list_users_within_export(spark, sf001):
+    from creditlens import runs
+    stored = {r.user_id for r in runs.overdue_customers_build(spark, sf001).collect()}
+    export = {r.user_id for r in runs.overdue_customers_export(spark, sf001).collect()}
+    assert stored <= export
+
+
+def test_dedup_keeps_distinct_counts(spark, sf001):
+    from creditlens import runs
+    key = ["business", "district", "center", "company_group", "company", "area", "segment",
+           "manager_id", "manager_name", "employed", "manager_department", "manager_district",
+           "manager_center", "base_auth_date"]
+    counts = ["approved_users", "active_borrowers", "overdue_users_1", "overdue_users_30"]
+    full = {tuple(r[k] for k in key): tuple(r[c] for c in counts)
+            for r in runs.manager_risk_build(spark, sf001).collect()}
+    dedup = {tuple(r[k] for k in key): tuple(r[c] for c in counts)
+             for r in runs.manager_risk_dedup(spark, sf001).collect()}
+    assert full == dedup
