@@ -297,3 +297,17 @@ def test_table_rebuild_after_interrupted_write(spark, sf0001):
         fh.write(b"not parquet")
     again = replace_table(t.user_managers, name)
     assert again.count() == first == t.user_managers.count()
+
+
+def test_date_partitions_are_pruned(spark, sf0001):
+    folder = scratch()
+    spark.read.parquet(f"{sf0001}/decision_logs.parquet").write.partitionBy("log_date").parquet(
+        f"{folder}/decision_logs.parquet")
+    logs = SourceTables(spark, folder).decision_logs
+    from creditlens.plans import multilender
+    df = multilender.multi_lender_monthly(logs, dt.datetime(2018, 12, 15, 9))
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(log_date" in plan
+    assert "log_date#" in plan and ">= 2018-04-01" in plan
+    want = sorted(rows_of(runs.multi_lender_monthly(spark, sf0001)))
+    assert sorted(rows_of(df)) == want
