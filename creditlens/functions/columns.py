@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -132,16 +131,6 @@ def envelope(now: dt.datetime) -> list[Column]:
     ]
 
 
-def any_true(cond: Column) -> Column:
-    """Aggregate: 1 when any row of the group satisfies ``cond``, else NULL."""
-    return F.max(F.when(cond, F.lit(1)))
-
-
 def count_where(cond: Column) -> Column:
     """Aggregate: number of rows where ``cond`` is true."""
     return F.count(F.when(cond, F.lit(1)))
-
-
-def in_values(c: Column, values: Iterable[int] | None) -> Column:
-    """Membership test that passes everything when ``values`` is None."""
-    return F.lit(True) if values is None else c.isin(*list(values))

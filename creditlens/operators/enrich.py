@@ -12,15 +12,6 @@ from creditlens.functions.columns import real_user, units
 from creditlens.operators.cohorts import time_window
 from creditlens.operators.rollups import repayment_rollup
 
-MANAGER_COLUMNS = (
-    "manager_name",
-    "employed",
-    "manager_department",
-    "manager_district",
-    "manager_center",
-    "hire_date",
-)
-
 
 def manager_attributes(managers: DataFrame) -> DataFrame:
     """Managers with their columns named as they appear next to a customer row."""

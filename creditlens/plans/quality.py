@@ -142,10 +142,6 @@ def applications_clean(applications: DataFrame) -> DataFrame:
     return applications.where(cond).distinct()
 
 
-REPAYMENT_RULES = ("null_user", "null_balance", "null_lateness", "over_principal",
-                   "unknown_order", "user_mismatch")
-
-
 def repayments_quarantine(repayments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per repayment row and broken rule, with the rule's name as ``reason``.
 
