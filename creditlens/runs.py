@@ -409,16 +409,14 @@ def _await(queries) -> None:
 def stream_decision_log_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the decision log through the dedupe job until all files are read."""
     run = _stream_run_dir(spark, "decision_log_dedupe")
-    src = streams.stream_table(spark, source_dir, SCHEMAS["decision_logs"],
-                               "decision_logs.parquet")
+    src = streams.table_stream(spark, source_dir, "decision_logs", SCHEMAS["decision_logs"])
     _await(streams.start_decision_log_dedupe(src, f"{run}/sink", f"{run}/checkpoint"))
     return streams.read_decision_log_dedupe(spark, f"{run}/sink", SCHEMAS["decision_logs"])
 
 
 def stream_multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _stream_run_dir(spark, "multi_lender_monthly")
-    src = streams.stream_table(spark, source_dir, SCHEMAS["decision_logs"],
-                               "decision_logs.parquet")
+    src = streams.table_stream(spark, source_dir, "decision_logs", SCHEMAS["decision_logs"])
     _await(streams.start_multi_lender_monthly(src, f"{run}/sink", f"{run}/checkpoint",
                                               RUN.now))
     return streams.read_multi_lender_monthly(spark, f"{run}/sink")
@@ -426,23 +424,21 @@ def stream_multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFra
 
 def stream_daily_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _stream_run_dir(spark, "daily_applications")
-    src = streams.stream_table(spark, source_dir, SCHEMAS["credit_applications"],
-                               "credit_applications.parquet")
+    src = streams.table_stream(spark, source_dir, "credit_applications",
+                               SCHEMAS["credit_applications"])
     _await(streams.start_daily_applications(src, f"{run}/sink", f"{run}/checkpoint"))
     return streams.read_daily_applications(spark, f"{run}/sink")
 
 
 def stream_new_delinquent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _stream_run_dir(spark, "new_delinquent_orders")
-    src = streams.stream_table(spark, source_dir, SCHEMAS["order_snapshots"],
-                               "order_snapshots.parquet")
+    src = streams.table_stream(spark, source_dir, "order_snapshots", SCHEMAS["order_snapshots"])
     _await(streams.start_new_delinquent_orders(src, f"{run}/sink", f"{run}/checkpoint"))
     return streams.read_new_delinquent_orders(spark, f"{run}/sink")
 
 
 def stream_decision_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _stream_run_dir(spark, "decision_velocity")
-    src = streams.stream_table(spark, source_dir, SCHEMAS["decision_logs"],
-                               "decision_logs.parquet")
+    src = streams.table_stream(spark, source_dir, "decision_logs", SCHEMAS["decision_logs"])
     _await(streams.start_decision_velocity(src, f"{run}/sink", f"{run}/checkpoint"))
     return streams.read_decision_velocity_alerts(spark, f"{run}/sink")

@@ -49,6 +49,22 @@ def stream_table(spark: SparkSession, directory: str, schema: T.StructType,
     return reader.parquet(directory)
 
 
+def table_stream(spark: SparkSession, source_dir: str, table: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of one source table stored as ``{source_dir}/{table}.parquet``.
+
+    When that path is a folder of part files (the usual layout) the stream watches the folder;
+    when it is a single file, the stream watches ``source_dir`` for files of that name. The
+    check lists the path's files only and reads no data.
+    """
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    if single_file:
+        return stream_table(spark, source_dir, schema, f"{table}.parquet", max_files_per_trigger)
+    return stream_table(spark, path, schema, None, max_files_per_trigger)
+
+
 def _start(df: DataFrame, checkpoint: str, batch_fn, output_mode: str = "update",
            available_now: bool = True, name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).option(
@@ -100,6 +116,8 @@ def start_decision_log_dedupe(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def read_decision_log_dedupe(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    if _read_or_none(spark, sink) is None:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
 
 
@@ -125,7 +143,9 @@ def start_multi_lender_monthly(stream: DataFrame, sink: str, checkpoint: str,
 
 def read_multi_lender_monthly(spark: SparkSession, sink: str) -> DataFrame:
     """The monthly distribution from the stored per-user maxima."""
-    stored = spark.read.parquet(sink)
+    stored = _read_or_none(spark, sink)
+    if stored is None:
+        stored = spark.createDataFrame([], "user_id bigint, month string, value string")
     per_user = stored.groupBy("user_id", "month").agg(F.max("value").alias("value")).select(
         "user_id", "month", token_number(F.col("value")).alias("v"))
     return count_distribution(per_user)
@@ -218,7 +238,12 @@ def start_new_delinquent_orders(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def read_new_delinquent_orders(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*ALERT_COLUMNS)
+    stored = _read_or_none(spark, sink)
+    if stored is None:
+        return spark.createDataFrame(
+            [], "order_id bigint, first_date date, user_id bigint, days_overdue int, "
+                "outstanding double")
+    return stored.select(*ALERT_COLUMNS)
 
 
 # Decision velocity alerts ---------------------------------------------------------------

@@ -311,3 +311,17 @@ def test_date_partitions_are_pruned(spark, sf0001):
     assert "log_date#" in plan and ">= 2018-04-01" in plan
     want = sorted(rows_of(runs.multi_lender_monthly(spark, sf0001)))
     assert sorted(rows_of(df)) == want
+
+
+def test_streams_read_folder_layout(spark, sf0001):
+    folder = scratch()
+    for table in ("decision_logs", "credit_applications", "order_snapshots"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(
+            f"{folder}/{table}.parquet")
+    names = ["stream_decision_log_dedupe", "stream_multi_lender_monthly",
+             "stream_daily_applications", "stream_new_delinquent_orders",
+             "stream_decision_velocity_alerts"]
+    for name in names:
+        from_folder = sorted(rows_of(getattr(runs, name)(spark, folder)))
+        from_file = sorted(rows_of(getattr(runs, name)(spark, sf0001)))
+        assert from_folder == from_file, name
