@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlens import policy
 from creditlens.functions.columns import month_label, payload_token, token_number
+from creditlens.policy import resolve_now
 
 
 def payload_features(logs: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def count_distribution(per_user: DataFrame) -> DataFrame:
     )
 
 
-def multi_lender_monthly(logs: DataFrame, now: dt.datetime,
+def multi_lender_monthly(logs: DataFrame, now: dt.datetime | None = None,
                          start: dt.date = dt.date(2018, 4, 1),
                          scene: int = policy.MULTI_LENDER_SCENE,
                          feature: str = policy.FEATURE_12MON,
@@ -88,6 +89,7 @@ def multi_lender_monthly(logs: DataFrame, now: dt.datetime,
     as a whole number (non-numeric text gives NULL). ``numeric_max`` instead takes the largest
     whole-number token; ``pad_month`` writes months as ``2018-04`` so text order is time order.
     """
+    now = resolve_now(now)
     rows = _scene_rows(logs, scene, start, now.date()).select(
         "user_id",
         month_label(F.col("log_date"), pad_month).alias("month"),

@@ -79,6 +79,12 @@ AGING_BUCKETS = (
 AGING_LAST = "181+"
 
 
+def resolve_now(now: dt.datetime | None = None) -> dt.datetime:
+    """The report's clock: the given time, or the wall clock read once (to the second), so
+    every part of a report sees the same instant."""
+    return now if now is not None else dt.datetime.now().replace(microsecond=0)
+
+
 @dataclass(frozen=True)
 class RunParameters:
     """Pinned parameters of one scheduled reporting run.

@@ -370,3 +370,13 @@ def test_dedup_keeps_distinct_counts(spark, sf001):
     dedup = {tuple(r[k] for k in key): tuple(r[c] for c in counts)
              for r in runs.manager_risk_dedup(spark, sf001).collect()}
     assert full == dedup
+
+
+def test_clock_defaults_to_now(spark):
+    apps = frame(spark, "credit_applications", [])
+    snaps = frame(spark, "order_snapshots", [])
+    assert funnel.weekly_funnel(apps, snaps).count() == 0
+    profiles, apps2, reps, managers = _risk_inputs(spark)
+    table = manager_risk.manager_risk(profiles, apps2, reps, managers)
+    row = manager_risk.manager_risk_export(table).collect()[0]
+    assert row.exported_at.year >= 2020
