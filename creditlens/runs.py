@@ -31,10 +31,8 @@ from creditlens.plans import (
 from creditlens.policy import DEFAULT_RUN as RUN
 from creditlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from creditlens.sources.store import replace_table, shared_dir, store_dir
-from creditlens.streaming import jobs as streams
 from creditlens.sources.tables import SourceTables
-
-OVERDUE_CUSTOMERS_TABLE = "overdue_customers"
+from creditlens.streaming import jobs as streams
 
 
 def manager_overdue_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +76,7 @@ def overdue_customers_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(
         customers.overdue_customers(
             t.credit_applications, t.user_profiles, t.repayments, t.managers),
-        OVERDUE_CUSTOMERS_TABLE)
+        jobs.OVERDUE_CUSTOMERS_TABLE)
 
 
 def manager_risk_build(spark: SparkSession, source_dir: str) -> DataFrame:
