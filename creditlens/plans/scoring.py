@@ -8,7 +8,7 @@ the executors with tree aggregation; it is deterministic for the same input.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -87,26 +87,46 @@ def risk_features(profiles: DataFrame, applications: DataFrame, limits: DataFram
         *[F.count(c).alias(f"f_{c}") for c in counted])
 
 
+def training_rows(profiles: DataFrame, applications: DataFrame, limits: DataFrame,
+                  grants: DataFrame, links: DataFrame, regions: DataFrame, logs: DataFrame,
+                  repayments: DataFrame) -> DataFrame:
+    """Labelled users with their features (missing features 0), one row per user."""
+    feats = risk_features(profiles, applications, limits, grants, links, regions, logs)
+    cols = feature_columns(feats)
+    return risk_labels(repayments).join(feats, "user_id", "left").select(
+        "user_id", "label",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+
+
+def feature_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c.startswith("f_")]
+
+
+def fit_risk_model(rows: DataFrame) -> PipelineModel:
+    """Standardise the features and fit a logistic regression of the label on them."""
+    cols = feature_columns(rows)
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=cols, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                           regParam=0.01, elasticNetParam=0.0, standardization=False),
+    ]).fit(rows)
+
+
+def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Probability of the bad label for each row's user."""
+    return model.transform(rows).select(
+        "user_id", vector_to_array("probability")[1].alias("score"))
+
+
 def overdue_risk_score(profiles: DataFrame, applications: DataFrame, limits: DataFrame,
                        grants: DataFrame, links: DataFrame, regions: DataFrame,
                        logs: DataFrame, repayments: DataFrame) -> DataFrame:
     """Train on every labelled user and score all of them; higher means more likely bad."""
-    feats = risk_features(profiles, applications, limits, grants, links, regions, logs)
-    data = risk_labels(repayments).join(feats, "user_id", "left")
-    cols = [c for c in feats.columns if c.startswith("f_")]
-    data = data.select("user_id", "label", *[
-        F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    rows = training_rows(profiles, applications, limits, grants, links, regions, logs,
+                         repayments)
     # Fitting reads the training rows many times; a reliable checkpoint in the cluster's shared
     # checkpoint folder computes them once and survives the loss of an executor.
-    shared_dir(data.sparkSession)
-    data = data.checkpoint(eager=True)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                           regParam=0.01, elasticNetParam=0.0, standardization=False),
-    ])
-    model = pipeline.fit(data)
-    scored = model.transform(data)
-    return scored.select("user_id",
-                         vector_to_array("probability")[1].alias("score"))
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    return score_rows(fit_risk_model(rows), rows)

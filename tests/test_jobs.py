@@ -211,12 +211,7 @@ def test_risk_score_auc(spark, sf001):
     pairs = [(r.score, labels[r.user_id]) for r in scores.collect()]
     assert len(pairs) == len(labels)
     assert all(0.0 <= s <= 1.0 for s, _ in pairs)
-    pos = sorted(s for s, y in pairs if y)
-    neg = sorted(s for s, y in pairs if not y)
-    import bisect
-    wins = sum(bisect.bisect_left(neg, s) + 0.5 * (bisect.bisect_right(neg, s)
-                                                  - bisect.bisect_left(neg, s)) for s in pos)
-    assert wins / (len(pos) * len(neg)) >= 0.58
+    assert _auc(pairs) >= 0.58
 
 
 def _plan(df) -> str:
@@ -325,3 +320,66 @@ def test_streams_read_folder_layout(spark, sf0001):
         from_folder = sorted(rows_of(getattr(runs, name)(spark, folder)))
         from_file = sorted(rows_of(getattr(runs, name)(spark, sf0001)))
         assert from_folder == from_file, name
+
+
+def _auc(pairs) -> float:
+    import bisect
+    pos = sorted(s for s, y in pairs if y)
+    neg = sorted(s for s, y in pairs if not y)
+    wins = sum(bisect.bisect_left(neg, s) + 0.5 * (bisect.bisect_right(neg, s)
+                                                  - bisect.bisect_left(neg, s)) for s in pos)
+    return wins / (len(pos) * len(neg))
+
+
+def test_risk_model_on_held_out_users(spark, sf001):
+    from creditlens.plans import scoring
+    t = SourceTables(spark, sf001)
+    rows = scoring.training_rows(t.user_profiles, t.credit_applications, t.credit_limits,
+                                 t.credit_grants, t.user_managers, t.user_regions,
+                                 t.decision_logs, t.repayments)
+    held = F.abs(F.xxhash64("user_id")) % 5 == 0
+    model = scoring.fit_risk_model(rows.where(~held))
+    scored = scoring.score_rows(model, rows.where(held)).join(rows.select("user_id", "label"),
+                                                             "user_id")
+    pairs = [(r.score, r.label == 1.0) for r in scored.collect()]
+    assert len(pairs) > 50
+    assert _auc(pairs) >= 0.55
+
+
+def test_roll_forecast_matches_direct_iteration(spark, sf001):
+    import numpy as np
+    labels = ["current", "1-6", "7-29", "30-179", "180+", "unknown"]
+    bucket = """CASE WHEN {c} IS NULL THEN 'unknown' WHEN {c} >= 180 THEN '180+'
+                WHEN {c} >= 30 THEN '30-179' WHEN {c} >= 7 THEN '7-29'
+                WHEN {c} >= 1 THEN '1-6' ELSE 'current' END"""
+    con = duck_for(sf001)
+    per_order = f"""
+      SELECT order_id,
+        {bucket.format(c="max(CASE WHEN snapshot_date = DATE '2018-12-14' THEN days_overdue END)")}
+          AS a,
+        {bucket.format(c="max(CASE WHEN snapshot_date = DATE '2018-12-15' THEN days_overdue END)")}
+          AS b,
+        count(*) FILTER (WHERE snapshot_date = DATE '2018-12-14') AS on_prev,
+        count(*) FILTER (WHERE snapshot_date = DATE '2018-12-15') AS on_day
+      FROM order_snapshots GROUP BY order_id"""
+    moves = np.zeros((6, 6))
+    for a, b, n in con.execute(f"SELECT a, b, count(*) FROM ({per_order}) WHERE on_prev > 0 "
+                               "AND on_day > 0 GROUP BY 1, 2").fetchall():
+        moves[labels.index(a), labels.index(b)] = n
+    p = np.eye(6)
+    for i in range(6):
+        if moves[i].sum() > 0:
+            p[i] = moves[i] / moves[i].sum()
+    x = np.zeros(6)
+    for b, n in con.execute(f"SELECT b, count(*) FROM ({per_order}) WHERE on_day > 0 "
+                            "GROUP BY 1").fetchall():
+        x[labels.index(b)] = n
+    want = {}
+    for k in range(1, 31):
+        x = x @ p
+        for j, label in enumerate(labels):
+            want[(k, label)] = x[j]
+    got = {(r.step, r.bucket): r.orders for r in runs.delinquency_roll_forecast(spark, sf001)
+           .collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
