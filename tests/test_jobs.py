@@ -383,3 +383,16 @@ def test_roll_forecast_matches_direct_iteration(spark, sf001):
            .collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_command_line_writes_result(sf0001):
+    import subprocess
+    import sys
+    out = f"{scratch()}/result"
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "creditlens", "manager_borrowers", sf0001, "--output", out],
+        cwd=scratch(), env={**os.environ, "PYTHONPATH": root}, capture_output=True, text=True,
+        timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "manager_borrowers: wrote" in done.stdout
