@@ -36,35 +36,41 @@ from creditlens.streaming import jobs as streams
 
 
 def manager_overdue_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue customers of chosen managers, one user-level roll-up per customer."""
     t = SourceTables(spark, source_dir)
     return customers.manager_overdue_users(
         t.credit_grants, t.user_managers, t.repayments, t.managers, RUN.overdue_user_managers)
 
 
 def manager_overdue_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue orders of the customers of chosen managers."""
     t = SourceTables(spark, source_dir)
     return customers.manager_overdue_orders(
         t.credit_grants, t.user_managers, t.repayments, t.managers, RUN.overdue_order_managers)
 
 
 def manager_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every borrower of one manager with lateness, repaid lateness and balances."""
     t = SourceTables(spark, source_dir)
     return customers.manager_borrowers(
         t.user_profiles, t.repayments, t.managers, RUN.borrower_manager)
 
 
 def manager_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of one manager authorised in the last eight days, today included."""
     t = SourceTables(spark, source_dir)
     return customers.manager_new_customers(
         t.user_managers, t.user_profiles, RUN.new_customer_manager, RUN.today)
 
 
 def customer_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every manager link of one customer, unchanged."""
     t = SourceTables(spark, source_dir)
     return customers.customer_manager(t.user_managers, RUN.lookup_user)
 
 
 def overdue_customers_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export of overdue offline worker customers: wider layout, two more auto sub-types."""
     t = SourceTables(spark, source_dir)
     return customers.overdue_customers_export(
         t.credit_applications, t.user_profiles, t.repayments, t.managers, RUN.now)
@@ -93,6 +99,7 @@ def manager_risk_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def manager_risk_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The manager delinquency table (unrounded), one row per distinct 14-column key."""
     t = SourceTables(spark, source_dir)
     return manager_risk.manager_risk(
         t.user_profiles, t.credit_applications, t.repayments, t.managers,
@@ -100,106 +107,135 @@ def manager_risk_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def manager_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borrowers with money outstanding per organisation, segment and manager."""
     t = SourceTables(spark, source_dir)
     return manager_risk.manager_roster(
         t.user_profiles, t.credit_applications, t.repayments, t.managers)
 
 
 def weekly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of the last week: applications, approvals (state exactly 350), and the summed
+    principal and outstanding of the applicants, rounded to whole units, sorted by day."""
     t = SourceTables(spark, source_dir)
     return funnel.weekly_funnel(t.credit_applications, t.order_snapshots, RUN.now)
 
 
 def weekly_funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shorter funnel: applications, the number of distinct approval outcomes (approved or not,
+    so 1 or 2) and unrounded principal per day, unsorted."""
     t = SourceTables(spark, source_dir)
     return funnel.weekly_funnel_summary(t.credit_applications, t.order_snapshots, RUN.now)
 
 
 def auto_loan_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved auto-loan users per product with exposure, matured balances and delinquency."""
     t = SourceTables(spark, source_dir)
     return portfolio.auto_loan_portfolio(
         t.credit_applications, t.credit_limits, t.order_snapshots, RUN.now, RUN.as_of)
 
 
 def product_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved positive-amount orders of real users for one product, each joined on order id
+    to its order-level repayment roll-up and on user to every sales-region row of the user."""
     t = SourceTables(spark, source_dir)
     return enrich.order_detail_units(
         enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
 
 
 def product_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved positive-amount orders of real users for one product, each joined on order id
+    to its order-level repayment roll-up and on user to every sales-region row of the user."""
     t = SourceTables(spark, source_dir)
     return products.product_delinquency(
         enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
 
 
 def product_orders_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One month's approved orders with region, lateness and balances, sorted by order day."""
     t = SourceTables(spark, source_dir)
     return products.product_orders_by_region(t.loan_orders, t.repayments, t.user_regions)
 
 
 def product_orders_by_region_whole_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One month's approved orders with region, lateness and balances, sorted by order day."""
     t = SourceTables(spark, source_dir)
     return products.product_orders_by_region(
         t.loan_orders, t.repayments, t.user_regions, whole_end_day=True)
 
 
 def product_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved positive-amount orders of real users for one product, each joined on order id
+    to its order-level repayment roll-up and on user to every sales-region row of the user."""
     t = SourceTables(spark, source_dir)
     return products.product_monthly_volume(
         enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
 
 
 def product_monthly_volume_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, borrowers and amount lent per product and zero-padded month, for booked orders
+    of real users (no region or repayment join)."""
     t = SourceTables(spark, source_dir)
     return products.product_monthly_volume_all(t.loan_orders)
 
 
 def payload_feature_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every log row with its three- and twelve-month multi-lender tokens."""
     t = SourceTables(spark, source_dir)
     return multilender.payload_features(t.decision_logs)
 
 
 def multi_lender_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user, the largest token of ``feature`` logged in the date range."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_by_user(t.decision_logs)
 
 
 def multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distribution of users' multi-lender counts from ``start`` through today."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_monthly(t.decision_logs, RUN.now)
 
 
 def multi_lender_monthly_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distribution of users' multi-lender counts from ``start`` through today."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_monthly(
         t.decision_logs, RUN.now, numeric_max=True, pad_month=True)
 
 
 def multi_lender_3mon_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distribution of users' multi-lender counts from ``start`` through today."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_monthly(
         t.decision_logs, RUN.now, feature=policy.FEATURE_3MON)
 
 
 def approved_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per approved real applicant: the largest sub-type and the earliest time."""
     t = SourceTables(spark, source_dir)
     return cohorts.approved_applicants(t.credit_applications)
 
 
 def user_repayment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per key group, the worst current and repaid lateness, summed principal and outstanding
+    cents, and the earliest due date and booking time."""
     t = SourceTables(spark, source_dir)
     return rollups.repayment_rollup_units(
         rollups.repayment_rollup(t.repayments, ["user_id"]), ["user_id"])
 
 
 def order_repayment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per key group, the worst current and repaid lateness, summed principal and outstanding
+    cents, and the earliest due date and booking time."""
     t = SourceTables(spark, source_dir)
     keys = ["user_id", "order_id"]
     return rollups.repayment_rollup_units(rollups.repayment_rollup(t.repayments, keys), keys)
 
 
 def user_snapshot_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user on one snapshot day: worst lateness, outstanding, principal in total, general
+    and special-purpose (a NULL order type is in neither split), and the earliest next due
+    date."""
     t = SourceTables(spark, source_dir)
     return rollups.snapshot_rollup_units(rollups.snapshot_rollup(t.order_snapshots, RUN.today))
 
@@ -218,6 +254,7 @@ def repeated_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose key is missing from the table that should hold it, per check."""
     return quality.orphan_check(_all(SourceTables(spark, source_dir)))
 
 
@@ -238,156 +275,194 @@ def repayments_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_manager_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users whose managers differ between profiles (ids above 0) and manager links."""
     t = SourceTables(spark, source_dir)
     return quality.profile_manager_conflicts(t.user_profiles, t.user_managers)
 
 
 def region_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked orders per product whose user has no region row, or several."""
     t = SourceTables(spark, source_dir)
     return quality.region_coverage_gaps(t.loan_orders, t.user_regions)
 
 
 def snapshot_day_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load one day of the order snapshot into a store partitioned by ``snapshot_date``,
+    replacing only that day. Repeated source rows are stored as often as they occur. Returns
+    the stored rows of that day."""
     t = SourceTables(spark, source_dir)
     return loads.snapshot_day_load(t.order_snapshots, RUN.snapshot_load_day,
                                    store_dir(spark, "order_snapshots"))
 
 
 def decision_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load decision records with ``lo <= log_date <= hi`` into a store partitioned by
+    ``log_date``, replacing those days; a replayed record (an identical row) is stored once.
+    Late arrivals are stored under the day they landed. Returns the stored rows of the range."""
     t = SourceTables(spark, source_dir)
     lo, hi = RUN.log_load_range
     return loads.decision_log_append(t.decision_logs, lo, hi, store_dir(spark, "decision_logs"))
 
 
 def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and store the manager delinquency table and the overdue customer list."""
     return jobs.weekly_refresh(SourceTables(spark, source_dir))
 
 
 def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every report and store each result as table ``prefix + report name``, replacing
+    earlier output. Returns each report's stored row count."""
     return jobs.run_reports(SourceTables(spark, source_dir), RUN)
 
 
 def delinquency_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-level delinquency of booked loans of real users per sales region."""
     t = SourceTables(spark, source_dir)
     return analytics.delinquency_by_region(t.loan_orders, t.repayments, t.user_regions)
 
 
 def delinquency_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borrower delinquency per customer segment ('other' for unknown user types)."""
     t = SourceTables(spark, source_dir)
     return analytics.delinquency_by_segment(t.user_profiles, t.repayments)
 
 
 def delinquency_by_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency of each manager's linked customers; users without instalments count only in
+    ``users``. A user linked to two managers counts for both."""
     t = SourceTables(spark, source_dir)
     return analytics.delinquency_by_manager(t.user_managers, t.repayments)
 
 
 def top_overdue_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` managers whose customers owe the most 30-day overdue principal."""
     t = SourceTables(spark, source_dir)
     return analytics.top_overdue_managers(t.user_managers, t.repayments, t.managers)
 
 
 def approval_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily funnel per sub-type and channel: distinct applications, applicants, approvals."""
     t = SourceTables(spark, source_dir)
     return analytics.approval_funnel_daily(t.credit_applications)
 
 
 def snapshot_day_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user, outstanding on two snapshot days (distinct rows) and the change."""
     t = SourceTables(spark, source_dir)
     return analytics.snapshot_day_change(t.order_snapshots)
 
 
 def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order roll rates between lateness buckets from ``prev`` to ``day``."""
     t = SourceTables(spark, source_dir)
     return analytics.roll_rate_matrix(t.order_snapshots)
 
 
 def delinquency_roll_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per lateness bucket projected ``steps`` days ahead with the observed roll rates."""
     t = SourceTables(spark, source_dir)
     return analytics.delinquency_roll_forecast(t.order_snapshots)
 
 
 def dpd_bucket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, borrowers and balances per lateness bucket on each snapshot day."""
     t = SourceTables(spark, source_dir)
     return analytics.dpd_bucket_distribution(t.order_snapshots)
 
 
 def vintage_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per origination month: booked loans, principal, and the share ever 30+ days late."""
     t = SourceTables(spark, source_dir)
     return analytics.vintage_delinquency(t.loan_orders, t.repayments)
 
 
 def multi_lender_vs_overdue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day overdue rate of borrowers by their largest logged twelve-month count band."""
     t = SourceTables(spark, source_dir)
     return analytics.multi_lender_vs_overdue(t.decision_logs, t.repayments)
 
 
 def credit_utilisation_by_org(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit used against limits per sales business, district and center."""
     t = SourceTables(spark, source_dir)
     return analytics.credit_utilisation_by_org(t.user_profiles)
 
 
 def first_loan_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from each user's earliest base authorisation to the first booked loan."""
     t = SourceTables(spark, source_dir)
     return analytics.first_loan_lag(t.credit_limits, t.loan_orders)
 
 
 def application_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each application, the user's distinct applications in ``(t - days, t]``."""
     t = SourceTables(spark, source_dir)
     return analytics.application_velocity(t.credit_applications)
 
 
 def decision_scene_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily risk-engine volume per scene with replays, missing payloads and late arrivals."""
     t = SourceTables(spark, source_dir)
     return analytics.decision_scene_daily(t.decision_logs)
 
 
 def late_log_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log days that received records made on earlier days, with the delay."""
     t = SourceTables(spark, source_dir)
     return analytics.late_log_arrivals(t.decision_logs)
 
 
 def top_decision_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` users with the most decision records and their share of all rows."""
     t = SourceTables(spark, source_dir)
     return analytics.top_decision_users(t.decision_logs)
 
 
 def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outstanding instalment principal by days past due, per product."""
     t = SourceTables(spark, source_dir)
     return analytics.receivables_aging(t.repayments, t.loan_orders, RUN.today)
 
 
 def manager_tenure_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day overdue rate of customers by manager hire year and employment status."""
     t = SourceTables(spark, source_dir)
     return analytics.manager_tenure_delinquency(t.managers, t.user_managers, t.repayments)
 
 
 def payload_token_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per scene and month, how often the twelve-month token is present, numeric, negative,
+    textual or missing."""
     t = SourceTables(spark, source_dir)
     return analytics.payload_token_quality(t.decision_logs)
 
 
 def approx_daily_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct borrowers per order day and product of approved orders."""
     t = SourceTables(spark, source_dir)
     return approx.approx_daily_borrowers(t.loan_orders)
 
 
 def approx_monthly_log_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact rows and estimated distinct users per log month and scene."""
     t = SourceTables(spark, source_dir)
     return approx.approx_monthly_log_users(t.decision_logs)
 
 
 def outstanding_quantiles_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of borrower outstanding per segment."""
     t = SourceTables(spark, source_dir)
     return approx.outstanding_quantiles_by_segment(t.user_profiles, t.repayments)
 
 
 def heavy_decision_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users issuing at least ``min_share`` of all decision rows, without counting every user."""
     t = SourceTables(spark, source_dir)
     return approx.heavy_decision_users(t.decision_logs)
 
 
 def overdue_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on every labelled user and score all of them; higher means more likely bad."""
     t = SourceTables(spark, source_dir)
     return scoring.overdue_risk_score(
         t.user_profiles, t.credit_applications, t.credit_limits, t.credit_grants,
