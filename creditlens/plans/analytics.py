@@ -161,7 +161,8 @@ def snapshot_day_change(snapshots: DataFrame, day: dt.date = dt.date(2018, 12, 1
 
 
 def _order_transitions(snapshots: DataFrame, prev: dt.date, day: dt.date) -> DataFrame:
-    """Per order seen on both days: lateness bucket on each day and max outstanding on day."""
+    """Per order on either day: how many rows it has on each day, its lateness bucket on
+    each day (worst lateness of that day's rows) and its largest outstanding on ``day``."""
     d = F.col("snapshot_date")
     p, t = date_literal(prev), date_literal(day)
     per_order = snapshots.where(d.isin(p, t)).groupBy("order_id").agg(

@@ -43,18 +43,42 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
+CATALOG_PREFIX = "catalog:"
+
+
+def read_catalog_table(spark: SparkSession, database: str | None, name: str, *,
+                       verify: bool = False) -> DataFrame:
+    """Read source table ``name`` from the session catalog (in ``database`` when given),
+    keeping the declared columns in their declared order."""
+    declared = SCHEMAS[name]
+    df = spark.table(f"{database}.{name}" if database else name)
+    if verify:
+        check_schema(name, df.select(*declared.fieldNames()).schema, declared)
+    return df.select(*declared.fieldNames())
+
+
 class SourceTables:
-    """Lazy, cached access to the source tables of one directory, by table name."""
+    """Lazy, cached access to the source tables, by table name.
+
+    ``source`` is a folder holding one Parquet dataset per table (``{source}/{name}.parquet``,
+    a file or a folder of part files, possibly partitioned by date), or ``catalog:DATABASE``
+    (``catalog:`` alone for the current database) to read catalog tables of those names.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, *, verify: bool = False):
+    def __init__(self, spark: SparkSession, source: str, *, verify: bool = False):
         self.spark = spark
-        self.source_dir = source_dir
+        self.source_dir = source
         self.verify = verify
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.source_dir, name, verify=self.verify)
+            if self.source_dir.startswith(CATALOG_PREFIX):
+                database = self.source_dir[len(CATALOG_PREFIX):] or None
+                frame = read_catalog_table(self.spark, database, name, verify=self.verify)
+            else:
+                frame = read_table(self.spark, self.source_dir, name, verify=self.verify)
+            self._frames[name] = frame
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -34,6 +34,7 @@ from creditlens.functions.columns import (
     units,
 )
 from creditlens.plans.multilender import count_distribution
+from creditlens.sources.tables import CATALOG_PREFIX
 
 
 def stream_table(spark: SparkSession, directory: str, schema: T.StructType,
@@ -51,12 +52,20 @@ def stream_table(spark: SparkSession, directory: str, schema: T.StructType,
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of one source table stored as ``{source_dir}/{table}.parquet``.
+    """A stream of one source table stored as ``{source_dir}/{table}.parquet``, or of the
+    catalog table of that name when ``source_dir`` is ``catalog:DATABASE``.
 
     When that path is a folder of part files (the usual layout) the stream watches the folder;
     when it is a single file, the stream watches ``source_dir`` for files of that name. The
     check lists the path's files only and reads no data.
     """
+    if source_dir.startswith(CATALOG_PREFIX):
+        database = source_dir[len(CATALOG_PREFIX):]
+        reader = spark.readStream
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.table(f"{database}.{table}" if database else table)
+        return stream.select(*schema.fieldNames())
     path = f"{source_dir.rstrip('/')}/{table}.parquet"
     files = spark.read.schema(schema).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")

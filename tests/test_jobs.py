@@ -396,3 +396,17 @@ def test_command_line_writes_result(sf0001):
         timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "manager_borrowers: wrote" in done.stdout
+
+
+def test_reports_read_catalog_tables(spark, sf0001):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lending_source")
+    for name in SCHEMAS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.mode("overwrite").saveAsTable(
+            f"lending_source.{name}")
+    from_catalog = sorted(rows_of(runs.manager_overdue_users(spark, "catalog:lending_source")))
+    from_folder = sorted(rows_of(runs.manager_overdue_users(spark, sf0001)))
+    assert from_catalog == from_folder
+    profile = runs.source_profile(spark, "catalog:lending_source")
+    assert profile.count() == sum(len(s.fields) for s in SCHEMAS.values())
+    streamed = sorted(rows_of(runs.stream_new_delinquent_orders(spark, "catalog:lending_source")))
+    assert streamed == sorted(rows_of(runs.stream_new_delinquent_orders(spark, sf0001)))
