@@ -49,3 +49,41 @@ DECISION_LOG_APPEND_SQL = """
 SELECT DISTINCT * FROM decision_logs
 WHERE log_date BETWEEN DATE '2018-04-01' AND DATE '2018-12-15'
 """
+
+
+# Join key of each source table for co-location: almost every report rolls up or joins on
+# the user, so user-keyed tables are bucketed by the user id.
+BUCKET_KEYS = {
+    "credit_applications": "user_id",
+    "credit_limits": "user_id",
+    "credit_grants": "user_id",
+    "user_profiles": "user_id",
+    "user_managers": "user_id",
+    "user_regions": "region_user_id",
+    "loan_orders": "user_id",
+    "repayments": "user_id",
+    "order_snapshots": "user_id",
+    "decision_logs": "user_id",
+    "managers": None,
+}
+
+
+def bucket_sources(tables, database: str, buckets: int) -> list[str]:
+    """Store every source table as a catalog table of ``database``, bucketed and sorted by its
+    user key into ``buckets`` buckets (the managers list as it is).
+
+    Reports reading ``catalog:DATABASE`` then roll up and join on the user without shuffling
+    either side: the bucketing of equal-sized tables satisfies the user clustering that
+    aggregations and sort-merge joins need. Each table is replaced as a whole. Returns the table
+    names written.
+    """
+    spark: SparkSession = tables.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    written = []
+    for name, key in BUCKET_KEYS.items():
+        writer = tables[name].write.mode("overwrite").format("parquet")
+        if key:
+            writer = writer.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(f"{database}.{name}")
+        written.append(f"{database}.{name}")
+    return written

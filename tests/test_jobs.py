@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 import shutil
 import tempfile
 
@@ -410,3 +411,14 @@ def test_reports_read_catalog_tables(spark, sf0001):
     assert profile.count() == sum(len(s.fields) for s in SCHEMAS.values())
     streamed = sorted(rows_of(runs.stream_new_delinquent_orders(spark, "catalog:lending_source")))
     assert streamed == sorted(rows_of(runs.stream_new_delinquent_orders(spark, sf0001)))
+
+
+def test_bucketed_sources_avoid_shuffles(spark, sf0001):
+    t = SourceTables(spark, sf0001)
+    loads.bucket_sources(t, "lending_bucketed", 4)
+    for name in ("user_repayment_rollup", "manager_risk_dedup", "delinquency_by_segment"):
+        plain = getattr(runs, name)(spark, sf0001)
+        bucketed = getattr(runs, name)(spark, "catalog:lending_bucketed")
+        assert Counter(rows_of(bucketed)) == Counter(rows_of(plain)), name
+        shuffles = _plan(bucketed).count("Exchange hashpartitioning")
+        assert shuffles < _plan(plain).count("Exchange hashpartitioning"), name
