@@ -10,9 +10,10 @@ way that makes a replayed batch harmless:
 - the deduplicated log and the delinquency alerts are appended only for keys the sink does not
   yet hold (an anti join against the sink's own earlier batches).
 
-So a restart from the checkpoint neither loses nor repeats rows. No watermark is set: rows for
-earlier days still count whatever their delay, at the cost of state that grows with the number
-of distinct keys (a RocksDB state store suits large deployments).
+So a restart from the checkpoint neither loses nor repeats rows. By default no watermark is set:
+rows for earlier days still count whatever their delay, at the cost of state that grows with
+the number of distinct keys (a RocksDB state store suits large deployments). The day-keyed jobs
+accept ``state_days`` to bound their state with an event-time watermark instead.
 """
 
 from __future__ import annotations
@@ -163,22 +164,35 @@ def read_multi_lender_monthly(spark: SparkSession, sink: str) -> DataFrame:
 # Daily applications ---------------------------------------------------------------------
 
 
+def _with_day_watermark(stream: DataFrame, day: F.Column, state_days: int | None) -> DataFrame:
+    """Add the event day ``_event``; with ``state_days`` also a watermark that many days behind
+    the latest day seen, which lets Spark drop state of older days (and ignore rows for them)."""
+    out = stream.withColumn("_event", day.cast("timestamp"))
+    return out.withWatermark("_event", f"{state_days} days") if state_days is not None else out
+
+
 def start_daily_applications(stream: DataFrame, sink: str, checkpoint: str,
-                             available_now: bool = True) -> list[StreamingQuery]:
+                             available_now: bool = True,
+                             state_days: int | None = None) -> list[StreamingQuery]:
     """Running daily distinct applications and approvals, and distinct applicants.
 
     Two stateful queries: one deduplicates application ids, one (day, user) pairs; each
-    counts per day in update mode.
+    counts per day in update mode. By default every late row counts, so the state keeps every
+    key seen; ``state_days`` bounds it to recent days, at the cost of ignoring rows that arrive
+    later than that.
     """
-    day = F.to_date("created_at").alias("day")
-    apps = (stream.dropDuplicates(["application_id"])
-            .groupBy(day)
+    day = F.to_date("created_at")
+    rows = _with_day_watermark(stream.withColumn("day", day), day, state_days)
+    apps = (rows.dropDuplicates(["application_id", "_event"])
+            .groupBy("day", "_event")
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.count(F.when(F.col("state") == policy.APPROVED_STATE, F.lit(1)))
-                 .alias("approvals")))
-    users = (stream.where(F.col("user_id").isNotNull())
-             .select(day, "user_id").dropDuplicates(["day", "user_id"])
-             .groupBy("day").agg(F.count(F.lit(1)).alias("applicants")))
+                 .alias("approvals"))
+            .drop("_event"))
+    users = (rows.where(F.col("user_id").isNotNull())
+             .dropDuplicates(["day", "user_id", "_event"])
+             .groupBy("day", "_event").agg(F.count(F.lit(1)).alias("applicants"))
+             .drop("_event"))
     return [
         _start(apps, f"{checkpoint}/applications",
                lambda b, i: _write_batch(b, f"{sink}/applications", i),
@@ -259,11 +273,18 @@ def read_new_delinquent_orders(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_decision_velocity(stream: DataFrame, sink: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Running distinct records per (user, log day), stored per batch."""
-    counts = (stream.where(F.col("user_id").isNotNull())
-              .dropDuplicates(["user_id", "log_date", "record_id"])
-              .groupBy("user_id", "log_date").agg(F.count(F.lit(1)).alias("records")))
+                            available_now: bool = True,
+                            state_days: int | None = None) -> StreamingQuery:
+    """Running distinct records per (user, log day), stored per batch.
+
+    ``state_days`` optionally bounds the state to recent log days (rows for older days are
+    then ignored); by default every row counts whatever its delay.
+    """
+    rows = _with_day_watermark(stream.where(F.col("user_id").isNotNull()), F.col("log_date"),
+                               state_days)
+    counts = (rows.dropDuplicates(["user_id", "log_date", "record_id", "_event"])
+              .groupBy("user_id", "log_date", "_event").agg(F.count(F.lit(1)).alias("records"))
+              .drop("_event"))
     return _start(counts, checkpoint, lambda b, i: _write_batch(b, sink, i),
                   available_now=available_now)
 

@@ -422,3 +422,26 @@ def test_bucketed_sources_avoid_shuffles(spark, sf0001):
         assert Counter(rows_of(bucketed)) == Counter(rows_of(plain)), name
         shuffles = _plan(bucketed).count("Exchange hashpartitioning")
         assert shuffles < _plan(plain).count("Exchange hashpartitioning"), name
+
+
+def test_bounded_state_streams_match_on_timely_data(spark, sf0001):
+    landing = _landing_with_copies(sf0001, "decision_logs", 1)
+    run = scratch()
+    src = streams.stream_table(spark, landing, SCHEMAS["decision_logs"], "*.parquet")
+    streams.start_decision_velocity(src, f"{run}/sink", f"{run}/ckpt",
+                                    state_days=7).awaitTermination()
+    got = Counter(rows_of(streams.read_decision_velocity_alerts(spark, f"{run}/sink",
+                                                                threshold=1)))
+    run2 = scratch()
+    streams.start_decision_velocity(src, f"{run2}/sink", f"{run2}/ckpt").awaitTermination()
+    want = Counter(rows_of(streams.read_decision_velocity_alerts(spark, f"{run2}/sink",
+                                                                 threshold=1)))
+    assert got == want and sum(want.values()) > 0
+    apps = _landing_with_copies(sf0001, "credit_applications", 1)
+    run3 = scratch()
+    for q in streams.start_daily_applications(
+            streams.stream_table(spark, apps, SCHEMAS["credit_applications"], "*.parquet"),
+            f"{run3}/sink", f"{run3}/ckpt", state_days=7):
+        q.awaitTermination()
+    assert Counter(rows_of(streams.read_daily_applications(spark, f"{run3}/sink"))) == Counter(
+        rows_of(runs.stream_daily_applications(spark, sf0001)))
