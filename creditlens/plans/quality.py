@@ -18,40 +18,31 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _long_values(df: DataFrame, table_name: str) -> DataFrame:
-    """(table, column, value as text) for every cell of ``df``."""
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values of every column of one table.
+
+    One aggregation per table computes all of them on the typed values (no text conversion):
+    Spark expands each row once per distinct count and counts distinct values per column with
+    partial aggregation before the shuffle. The figures are then stacked into one row per
+    column. An empty table gives zeros.
+    """
     cols = df.columns
-    as_text = df.select([F.col(c).cast("string").alias(c.lower()) for c in cols])
-    return as_text.unpivot([], [c.lower() for c in cols], "column_name", "value").select(
-        F.lit(table_name).alias("table_name"), "column_name", "value")
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}")]
+    stacked = ", ".join(f"'{c.lower()}', _rows - _n{i}, _d{i}" for i, c in enumerate(cols))
+    return df.agg(*aggs).selectExpr(
+        f"'{table_name}' AS table_name",
+        f"stack({len(cols)}, {stacked}) AS (column_name, nulls, distinct_values)",
+        "_rows AS rows",
+    ).select("table_name", "column_name", F.col("rows").cast("bigint"),
+             F.col("nulls").cast("bigint"), F.col("distinct_values").cast("bigint"))
 
 
 def source_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every column of every table given.
-
-    All tables are unpivoted to (table, column, value-as-text) cells and counted per distinct
-    cell value, with partial aggregation before the shuffle; a second, small aggregation gives
-    the per-column figures. Two shuffles serve every column of every table, instead of one
-    distinct aggregate per column. The text form of a value is exact and one-to-one for the
-    source types (integers, dates, timestamps, strings). Columns of an empty table are
-    reported with zeros.
-    """
-    cells = _union_all([_long_values(df, name) for name, df in tables.items()])
-    per_value = cells.groupBy("table_name", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
-        F.count("value").alias("distinct_values"),
-    )
-    first = next(iter(tables.values()))
-    names = first.sparkSession.createDataFrame(
-        [(name, c.lower()) for name, df in tables.items() for c in df.columns],
-        "table_name string, column_name string")
-    return names.join(per_column, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-          for c in ("rows", "nulls", "distinct_values")])
+    """Rows, NULLs and distinct non-NULL values of every column of every table given; text is
+    compared exactly, so case, blanks and Unicode form matter."""
+    return _union_all([column_profile(df, name) for name, df in tables.items()])
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
