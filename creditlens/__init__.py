@@ -14,7 +14,7 @@ Layout:
 - ``plans``: the reports, data-quality checks and portfolio analytics.
 - ``streaming``: Structured Streaming versions of the incremental jobs.
 - ``runs``: one function per report taking ``(spark, source_dir)`` with the pinned
-  parameters of a scheduled run.
+  parameters of a scheduled run; ``python -m creditlens QUERY SOURCE_DIR`` runs one of them.
 """
 
 __all__ = ["policy"]
