@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditlens import policy
 from creditlens.functions.columns import real_user, units
 from creditlens.operators.cohorts import time_window
+from creditlens.operators.joins import restrict_to_keys
 from creditlens.operators.rollups import repayment_rollup
 
 
@@ -60,8 +61,11 @@ def product_order_detail(
         & time_window("created_at", since, until, before)
         & real_user("user_id")
     ).select("order_id", "user_id", F.to_date("created_at").alias("day"))
+    # Only instalments of the product's orders can join; when those orders are few enough to
+    # broadcast, the other products' instalments are dropped before the roll-up.
+    wanted = restrict_to_keys(repayments, booked, "order_id")
     rollup = repayment_rollup(
-        repayments, ("user_id", "order_id"), since=since, until=until, before=before
+        wanted, ("user_id", "order_id"), since=since, until=until, before=before
     ).select(
         F.col("order_id").alias("_r_order_id"),
         "days_overdue",
