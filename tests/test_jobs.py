@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for
+from conftest import data_root, duck_for
 from helpers import rows_of
 
 from creditlens import runs
@@ -134,7 +134,9 @@ def test_application_velocity_matches_brute_force(spark):
     assert got == want
 
 
-def test_roll_forecast_keeps_total(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_roll_forecast_keeps_total(spark, dataset):
+    sf001 = f"{data_root()}/{dataset}"
     rows = runs.delinquency_roll_forecast(spark, sf001).collect()
     by_step = {}
     for r in rows:
@@ -147,7 +149,9 @@ def test_roll_forecast_keeps_total(spark, sf001):
     assert all(abs(total - on_day) < 1e-6 for total in by_step.values())
 
 
-def test_approximate_distinct_within_bounds(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approximate_distinct_within_bounds(spark, dataset):
+    sf001 = f"{data_root()}/{dataset}"
     con = duck_for(sf001)
     exact = dict(((d, p), n) for d, p, n in con.execute(
         "SELECT CAST(created_at AS DATE), product_id, count(DISTINCT user_id) FROM loan_orders "
@@ -164,7 +168,9 @@ def test_approximate_distinct_within_bounds(spark, sf001):
     assert sum(errs) / len(errs) <= 0.03
 
 
-def test_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, dataset):
+    sf001 = f"{data_root()}/{dataset}"
     con = duck_for(sf001)
     sql = """
     WITH p AS (SELECT DISTINCT CASE WHEN user_type IN (0,1,3) THEN 'student'
@@ -189,7 +195,9 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert ranks and min(abs(x - rank) for x in ranks) <= tol
 
 
-def test_heavy_users(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_heavy_users(spark, dataset):
+    sf001 = f"{data_root()}/{dataset}"
     con = duck_for(sf001)
     n = con.execute("SELECT count(*) FROM decision_logs").fetchone()[0]
     exact = dict(con.execute("SELECT user_id, count(*) FROM decision_logs "
