@@ -136,13 +136,13 @@ def test_application_velocity_matches_brute_force(spark):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_roll_forecast_keeps_total(spark, dataset):
-    sf001 = f"{data_root()}/{dataset}"
-    rows = runs.delinquency_roll_forecast(spark, sf001).collect()
+    source = f"{data_root()}/{dataset}"
+    rows = runs.delinquency_roll_forecast(spark, source).collect()
     by_step = {}
     for r in rows:
         by_step.setdefault(r.step, 0.0)
         by_step[r.step] += r.orders
-    on_day = duck_for(sf001).execute(
+    on_day = duck_for(source).execute(
         "SELECT count(DISTINCT order_id) FROM order_snapshots "
         "WHERE snapshot_date = DATE '2018-12-15'").fetchone()[0]
     assert len(by_step) == 30
@@ -151,13 +151,13 @@ def test_roll_forecast_keeps_total(spark, dataset):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_approximate_distinct_within_bounds(spark, dataset):
-    sf001 = f"{data_root()}/{dataset}"
-    con = duck_for(sf001)
+    source = f"{data_root()}/{dataset}"
+    con = duck_for(source)
     exact = dict(((d, p), n) for d, p, n in con.execute(
         "SELECT CAST(created_at AS DATE), product_id, count(DISTINCT user_id) FROM loan_orders "
         "WHERE state >= 350 GROUP BY 1, 2").fetchall())
     got = {(r.day, r.product_id): r.borrowers for r in
-           runs.approx_daily_borrowers(spark, sf001).collect()}
+           runs.approx_daily_borrowers(spark, source).collect()}
     assert set(got) == set(exact)
     errs = []
     for k, n in exact.items():
@@ -170,8 +170,8 @@ def test_approximate_distinct_within_bounds(spark, dataset):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_quantiles_within_rank_error(spark, dataset):
-    sf001 = f"{data_root()}/{dataset}"
-    con = duck_for(sf001)
+    source = f"{data_root()}/{dataset}"
+    con = duck_for(source)
     sql = """
     WITH p AS (SELECT DISTINCT CASE WHEN user_type IN (0,1,3) THEN 'student'
                  WHEN user_type = 240 THEN 'vocational' WHEN user_type IN (220,230) THEN 'worker'
@@ -183,7 +183,7 @@ def test_quantiles_within_rank_error(spark, dataset):
     values = {}
     for seg, o in con.execute(sql).fetchall():
         values.setdefault(seg, []).append(o)
-    for r in runs.outstanding_quantiles_by_segment(spark, sf001).collect():
+    for r in runs.outstanding_quantiles_by_segment(spark, source).collect():
         vals = sorted(values[r.segment])
         n = len(vals)
         assert r.borrowers == n
@@ -197,12 +197,12 @@ def test_quantiles_within_rank_error(spark, dataset):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_heavy_users(spark, dataset):
-    sf001 = f"{data_root()}/{dataset}"
-    con = duck_for(sf001)
+    source = f"{data_root()}/{dataset}"
+    con = duck_for(source)
     n = con.execute("SELECT count(*) FROM decision_logs").fetchone()[0]
     exact = dict(con.execute("SELECT user_id, count(*) FROM decision_logs "
                              "WHERE user_id IS NOT NULL GROUP BY 1").fetchall())
-    got = {r.user_id: r.rows_estimate for r in runs.heavy_decision_users(spark, sf001).collect()}
+    got = {r.user_id: r.rows_estimate for r in runs.heavy_decision_users(spark, source).collect()}
     for u, c in exact.items():
         if c >= 0.01 * n:
             assert u in got
