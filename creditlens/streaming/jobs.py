@@ -13,7 +13,8 @@ way that makes a replayed batch harmless:
 So a restart from the checkpoint neither loses nor repeats rows. By default no watermark is set:
 rows for earlier days still count whatever their delay, at the cost of state that grows with
 the number of distinct keys (a RocksDB state store suits large deployments). The day-keyed jobs
-accept ``state_days`` to bound their state with an event-time watermark instead.
+and the monthly distribution accept ``state_days`` to bound their state with an event-time
+watermark instead.
 """
 
 from __future__ import annotations
@@ -96,6 +97,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _with_day_watermark(stream: DataFrame, day: F.Column, state_days: int | None) -> DataFrame:
+    """Add the event day ``_event``; with ``state_days`` also a watermark that many days behind
+    the latest day seen, which lets Spark drop state of older days (and ignore rows for them)."""
+    out = stream.withColumn("_event", day.cast("timestamp"))
+    return out.withWatermark("_event", f"{state_days} days") if state_days is not None else out
+
+
 # Deduplicated decision log --------------------------------------------------------------
 
 
@@ -138,15 +146,23 @@ def start_multi_lender_monthly(stream: DataFrame, sink: str, checkpoint: str,
                                now: dt.datetime, start: dt.date = dt.date(2018, 4, 1),
                                scene: int = policy.MULTI_LENDER_SCENE,
                                feature: str = policy.FEATURE_12MON,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True,
+                               state_days: int | None = None) -> StreamingQuery:
     """Keep the per-user, per-month largest token (text order) as streaming state; every
-    batch's updated keys are stored under the batch id."""
+    batch's updated keys are stored under the batch id.
+
+    ``state_days`` optionally drops the state of a month once the log has moved that many days
+    past the month's first day (later rows for it are then ignored); by default every row
+    counts.
+    """
     rows = stream.where(
         (F.col("scene") == scene)
         & F.col("log_date").between(date_literal(start), date_literal(now.date()))
-    ).select("user_id", month_label(F.col("log_date")).alias("month"),
+    ).select("user_id", "log_date", month_label(F.col("log_date")).alias("month"),
              payload_token("payload", feature).alias("t"))
-    per_user = rows.groupBy("user_id", "month").agg(F.max("t").alias("value"))
+    rows = _with_day_watermark(rows, F.trunc("log_date", "month"), state_days)
+    per_user = rows.groupBy("user_id", "month", "_event").agg(
+        F.max("t").alias("value")).drop("_event")
     return _start(per_user, checkpoint, lambda b, i: _write_batch(b, sink, i),
                   available_now=available_now)
 
@@ -164,13 +180,6 @@ def read_multi_lender_monthly(spark: SparkSession, sink: str) -> DataFrame:
 # Daily applications ---------------------------------------------------------------------
 
 
-def _with_day_watermark(stream: DataFrame, day: F.Column, state_days: int | None) -> DataFrame:
-    """Add the event day ``_event``; with ``state_days`` also a watermark that many days behind
-    the latest day seen, which lets Spark drop state of older days (and ignore rows for them)."""
-    out = stream.withColumn("_event", day.cast("timestamp"))
-    return out.withWatermark("_event", f"{state_days} days") if state_days is not None else out
-
-
 def start_daily_applications(stream: DataFrame, sink: str, checkpoint: str,
                              available_now: bool = True,
                              state_days: int | None = None) -> list[StreamingQuery]:

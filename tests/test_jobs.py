@@ -464,3 +464,14 @@ def test_restriction_broadcasts_only_small_key_sets(spark, sf0001):
     large = restrict_to_keys(t.repayments, cohort, "user_id", max_keys=0)
     assert "LeftSemi" not in _plan(large)
     assert large.count() == t.repayments.count()
+
+
+def test_bounded_monthly_stream_matches_on_timely_data(spark, sf0001):
+    landing = _landing_with_copies(sf0001, "decision_logs", 1)
+    run = scratch()
+    src = streams.stream_table(spark, landing, SCHEMAS["decision_logs"], "*.parquet")
+    streams.start_multi_lender_monthly(src, f"{run}/sink", f"{run}/ckpt",
+                                       dt.datetime(2018, 12, 15, 9),
+                                       state_days=62).awaitTermination()
+    got = Counter(rows_of(streams.read_multi_lender_monthly(spark, f"{run}/sink")))
+    assert got == Counter(rows_of(runs.multi_lender_monthly(spark, sf0001)))
