@@ -19,6 +19,7 @@ from creditlens.plans import building_blocks
 
 
 def find_query(name: str):
+    """The run or building block of that name."""
     for module in (runs, building_blocks):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -27,6 +28,7 @@ def find_query(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the query and write or print its result."""
     parser = argparse.ArgumentParser(prog="python -m creditlens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("query")

@@ -38,6 +38,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
 
 
 def booked_orders(orders: DataFrame, real_users_only: bool = True) -> DataFrame:
+    """Approved orders with a positive amount, of real users only unless asked otherwise."""
     cond = (F.col("state") >= policy.APPROVED_STATE) & (F.col("total_amount") > 0)
     if real_users_only:
         cond = cond & real_user("user_id")
@@ -292,6 +293,7 @@ def vintage_delinquency(orders: DataFrame, repayments: DataFrame) -> DataFrame:
 
 
 def multi_lender_band(ml: F.Column) -> F.Column:
+    """Band of a largest multi-lender count: 'none' (0 or less), '1-3', '4-6', '7-9', '10+'."""
     return (F.when(ml <= 0, F.lit("none")).when(ml <= 3, F.lit("1-3"))
             .when(ml <= 6, F.lit("4-6")).when(ml <= 9, F.lit("7-9")).otherwise(F.lit("10+")))
 
@@ -430,6 +432,7 @@ def top_decision_users(logs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def aging_bucket(age: F.Column) -> F.Column:
+    """Bucket of days past due: not yet due, then 1-30, 31-60, 61-90, 91-180, 181+."""
     expr = None
     for label, upper in policy.AGING_BUCKETS:
         expr = F.when(age <= upper, F.lit(label)) if expr is None else expr.when(
@@ -715,7 +718,8 @@ FROM r GROUP BY 1, 2
 """
 
 MANAGER_TENURE_DELINQUENCY_SQL = f"""
-SELECT CAST(year(m.hire_date) AS INTEGER) AS hire_year, m.employed, count(DISTINCT l.manager_id) AS managers,
+SELECT CAST(year(m.hire_date) AS INTEGER) AS hire_year, m.employed,
+       count(DISTINCT l.manager_id) AS managers,
        count(DISTINCT CASE WHEN r.oc > 0 THEN l.user_id END) AS borrowers,
        count(DISTINCT CASE WHEN r.days_overdue >= 30 THEN l.user_id END) AS overdue_users_30,
        CAST(count(DISTINCT CASE WHEN r.days_overdue >= 30 THEN l.user_id END) AS DOUBLE)

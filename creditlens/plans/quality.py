@@ -67,6 +67,7 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def repeated_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Repeated rows and repeated first-column keys of every table given."""
     return _union_all([repeated_rows(df, name) for name, df in tables.items()])
 
 
@@ -210,6 +211,7 @@ FROM {table}
 
 
 def source_profile_sql() -> str:
+    """SQL of the column profile of the eleven source tables."""
     parts = [SOURCE_PROFILE_SQL_TEMPLATE.format(table=t, column=f.name)
              for t, schema in SCHEMAS.items() for f in schema.fields]
     return " UNION ALL ".join(parts)

@@ -99,6 +99,7 @@ def training_rows(profiles: DataFrame, applications: DataFrame, limits: DataFram
 
 
 def feature_columns(df: DataFrame) -> list[str]:
+    """The feature columns of a feature or training frame."""
     return [c for c in df.columns if c.startswith("f_")]
 
 

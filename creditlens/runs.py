@@ -250,6 +250,7 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated rows and repeated first-column keys of every source table."""
     return quality.repeated_rows_report(_all(SourceTables(spark, source_dir)))
 
 
@@ -488,6 +489,7 @@ def stream_decision_log_dedupe(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stream_multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the decision log through the monthly multi-lender job and read the distribution."""
     run = _stream_run_dir(spark, "multi_lender_monthly")
     src = streams.table_stream(spark, source_dir, "decision_logs", SCHEMAS["decision_logs"])
     _await(streams.start_multi_lender_monthly(src, f"{run}/sink", f"{run}/checkpoint",
@@ -496,6 +498,7 @@ def stream_multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_daily_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the applications through the daily counts job and read the counts."""
     run = _stream_run_dir(spark, "daily_applications")
     src = streams.table_stream(spark, source_dir, "credit_applications",
                                SCHEMAS["credit_applications"])
@@ -504,6 +507,7 @@ def stream_daily_applications(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def stream_new_delinquent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order snapshots through the 30+ delinquency alerts job and read the alerts."""
     run = _stream_run_dir(spark, "new_delinquent_orders")
     src = streams.table_stream(spark, source_dir, "order_snapshots", SCHEMAS["order_snapshots"])
     _await(streams.start_new_delinquent_orders(src, f"{run}/sink", f"{run}/checkpoint"))
@@ -511,6 +515,8 @@ def stream_new_delinquent_orders(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_decision_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the decision log through the velocity job and read the users reaching 50 records
+    a day."""
     run = _stream_run_dir(spark, "decision_velocity")
     src = streams.table_stream(spark, source_dir, "decision_logs", SCHEMAS["decision_logs"])
     _await(streams.start_decision_velocity(src, f"{run}/sink", f"{run}/checkpoint"))

@@ -134,6 +134,7 @@ def start_decision_log_dedupe(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def read_decision_log_dedupe(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The deduplicated records stored by the dedupe stream."""
     if _read_or_none(spark, sink) is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
@@ -213,6 +214,7 @@ def start_daily_applications(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def read_daily_applications(spark: SparkSession, sink: str) -> DataFrame:
+    """Daily counts from the stored updates: the latest (largest) figure of each day."""
     stored = _read_or_none(spark, f"{sink}/applications")
     if stored is None:
         return spark.createDataFrame(
@@ -270,6 +272,7 @@ def start_new_delinquent_orders(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def read_new_delinquent_orders(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts stored by the delinquency stream, one per order."""
     stored = _read_or_none(spark, sink)
     if stored is None:
         return spark.createDataFrame(
