@@ -4,7 +4,8 @@
 
 QUERY is a function of :mod:`creditlens.runs` (the reports and jobs with the pinned run
 parameters) or of :mod:`creditlens.plans.building_blocks`. The result is written as Parquet to
-PATH when given; otherwise its row count and first rows are printed.
+PATH when given (a path that already exists is left alone and the run fails); otherwise its row
+count and first rows are printed.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("query")
     parser.add_argument("source_dir")
-    parser.add_argument("--output", help="write the result as Parquet here (replacing it)")
+    parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
     query = find_query(args.query)
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
              .config("spark.ui.enabled", "false").getOrCreate())
     df = query(spark, args.source_dir)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.mode("errorifexists").parquet(args.output)
         print(f"{args.query}: wrote {spark.read.parquet(args.output).count()} rows to {args.output}")
     else:
         print(f"{args.query}: {df.count()} rows")
