@@ -8,13 +8,14 @@ while partitions outside the load stay as they were.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import date_literal
 from creditlens.sources.schemas import SCHEMAS
-from creditlens.sources.store import read_store, replace_partitions
+from creditlens.sources.store import read_store, replace_partitions, store_dir
 
 
 def snapshot_day_load(snapshots: DataFrame, day: dt.date, location: str) -> DataFrame:
@@ -74,14 +75,17 @@ def bucket_sources(tables, database: str, buckets: int) -> list[str]:
 
     Reports reading ``catalog:DATABASE`` then roll up and join on the user without shuffling
     either side: the bucketing of equal-sized tables satisfies the user clustering that
-    aggregations and sort-merge joins need. Each table is replaced as a whole. Returns the table
-    names written.
+    aggregations and sort-merge joins need. Each table is written to a fresh version folder and
+    registered over it, replacing the earlier registration; earlier folders are kept. Returns
+    the table names written.
     """
     spark: SparkSession = tables.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    version = uuid.uuid4().hex
     written = []
     for name, key in BUCKET_KEYS.items():
-        writer = tables[name].write.mode("overwrite").format("parquet")
+        location = f"{store_dir(spark, 'bucketed')}/{database}/{name}/version={version}"
+        writer = tables[name].write.mode("overwrite").format("parquet").option("path", location)
         if key:
             writer = writer.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(f"{database}.{name}")
