@@ -420,7 +420,11 @@ def late_log_arrivals(logs: DataFrame) -> DataFrame:
 
 
 def top_decision_users(logs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` users with the most decision records and their share of all rows."""
+    """The ``k`` users with the most decision records and their share of all rows.
+
+    Each partition keeps its own top ``k`` before they are merged, so no global sort of all
+    users takes place; the rank is numbered over the at most ``k`` rows that remain.
+    """
     total = logs.agg(F.count(F.lit(1))).scalar()
     per_user = logs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"))
