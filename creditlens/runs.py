@@ -93,7 +93,8 @@ def manager_risk_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def manager_risk_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the stored table from ``source_dir``, then export it from storage."""
+    """Rebuild the stored manager delinquency table from the sources, then export it from
+    storage behind an export envelope."""
     manager_risk_build(spark, source_dir)
     return manager_risk.manager_risk_export(spark.table(manager_risk.TABLE_NAME), RUN.now)
 
@@ -143,29 +144,30 @@ def product_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approved positive-amount orders of real users for one product, each joined on order id
-    to its order-level repayment roll-up and on user to every sales-region row of the user."""
+    """One row of overdue rates, by order count and by amount, for the tracked product since
+    its launch."""
     t = SourceTables(spark, source_dir)
     return products.product_delinquency(
         enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
 
 
 def product_orders_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One month's approved orders with region, lateness and balances, sorted by order day."""
+    """July 2018's approved orders of the tracked product with region, lateness and balances,
+    up to 31 July midnight, sorted by day."""
     t = SourceTables(spark, source_dir)
     return products.product_orders_by_region(t.loan_orders, t.repayments, t.user_regions)
 
 
 def product_orders_by_region_whole_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One month's approved orders with region, lateness and balances, sorted by order day."""
+    """The same July 2018 order list, counting the whole of 31 July."""
     t = SourceTables(spark, source_dir)
     return products.product_orders_by_region(
         t.loan_orders, t.repayments, t.user_regions, whole_end_day=True)
 
 
 def product_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approved positive-amount orders of real users for one product, each joined on order id
-    to its order-level repayment roll-up and on user to every sales-region row of the user."""
+    """Principal lent per unpadded month label for the tracked product, sorted by the label as
+    text."""
     t = SourceTables(spark, source_dir)
     return products.product_monthly_volume(
         enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
@@ -185,26 +187,28 @@ def payload_feature_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def multi_lender_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per user, the largest token of ``feature`` logged in the date range."""
+    """Per user, the largest three-month multi-lender token logged in November 2017, in text
+    order."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_by_user(t.decision_logs)
 
 
 def multi_lender_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly distribution of users' multi-lender counts from ``start`` through today."""
+    """Monthly distribution of users' twelve-month multi-lender counts since April 2018, by
+    unpadded month label."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_monthly(t.decision_logs, RUN.now)
 
 
 def multi_lender_monthly_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly distribution of users' multi-lender counts from ``start`` through today."""
+    """The twelve-month distribution with numeric per-user maxima and zero-padded months."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_monthly(
         t.decision_logs, RUN.now, numeric_max=True, pad_month=True)
 
 
 def multi_lender_3mon_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly distribution of users' multi-lender counts from ``start`` through today."""
+    """The monthly distribution for the three-month multi-lender count."""
     t = SourceTables(spark, source_dir)
     return multilender.multi_lender_monthly(
         t.decision_logs, RUN.now, feature=policy.FEATURE_3MON)
@@ -217,25 +221,24 @@ def approved_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_repayment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per key group, the worst current and repaid lateness, summed principal and outstanding
-    cents, and the earliest due date and booking time."""
+    """Per user: worst current and repaid lateness, principal, outstanding, earliest due date
+    and booking time."""
     t = SourceTables(spark, source_dir)
     return rollups.repayment_rollup_units(
         rollups.repayment_rollup(t.repayments, ["user_id"]), ["user_id"])
 
 
 def order_repayment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per key group, the worst current and repaid lateness, summed principal and outstanding
-    cents, and the earliest due date and booking time."""
+    """Per user and order: worst current and repaid lateness, principal, outstanding, earliest
+    due date and booking time."""
     t = SourceTables(spark, source_dir)
     keys = ["user_id", "order_id"]
     return rollups.repayment_rollup_units(rollups.repayment_rollup(t.repayments, keys), keys)
 
 
 def user_snapshot_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per user on one snapshot day: worst lateness, outstanding, principal in total, general
-    and special-purpose (a NULL order type is in neither split), and the earliest next due
-    date."""
+    """Per user on today's snapshot: worst lateness, outstanding, principal in total, general
+    and special-purpose, earliest next due date."""
     t = SourceTables(spark, source_dir)
     return rollups.snapshot_rollup_units(rollups.snapshot_rollup(t.order_snapshots, RUN.today))
 
@@ -288,31 +291,30 @@ def region_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def snapshot_day_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load one day of the order snapshot into a store partitioned by ``snapshot_date``,
-    replacing only that day. Repeated source rows are stored as often as they occur. Returns
-    the stored rows of that day."""
+    """Load 14 December 2018 of the order snapshot into a store partitioned by day, replacing
+    only that day; returns the stored rows of the day."""
     t = SourceTables(spark, source_dir)
     return loads.snapshot_day_load(t.order_snapshots, RUN.snapshot_load_day,
                                    store_dir(spark, "order_snapshots"))
 
 
 def decision_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load decision records with ``lo <= log_date <= hi`` into a store partitioned by
-    ``log_date``, replacing those days; a replayed record (an identical row) is stored once.
-    Late arrivals are stored under the day they landed. Returns the stored rows of the range."""
+    """Load decision records of April to 15 December 2018 into a store partitioned by log day,
+    replacing those days and storing replays once; returns the stored rows."""
     t = SourceTables(spark, source_dir)
     lo, hi = RUN.log_load_range
     return loads.decision_log_append(t.decision_logs, lo, hi, store_dir(spark, "decision_logs"))
 
 
 def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and store the manager delinquency table and the overdue customer list."""
+    """Rebuild and store the manager delinquency table and the overdue customer list; return
+    their row counts."""
     return jobs.weekly_refresh(SourceTables(spark, source_dir))
 
 
 def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run every report and store each result as table ``prefix + report name``, replacing
-    earlier output. Returns each report's stored row count."""
+    """Run the eighteen reports, store each under its own name and return each stored row
+    count."""
     return jobs.run_reports(SourceTables(spark, source_dir), RUN)
 
 
@@ -329,14 +331,14 @@ def delinquency_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delinquency_by_manager(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delinquency of each manager's linked customers; users without instalments count only in
-    ``users``. A user linked to two managers counts for both."""
+    """Delinquency of each manager's linked customers: users, active borrowers, 30-day overdue
+    users and amounts, overdue rate."""
     t = SourceTables(spark, source_dir)
     return analytics.delinquency_by_manager(t.user_managers, t.repayments)
 
 
 def top_overdue_managers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``k`` managers whose customers owe the most 30-day overdue principal."""
+    """The twenty managers whose customers owe the most 30-day overdue principal."""
     t = SourceTables(spark, source_dir)
     return analytics.top_overdue_managers(t.user_managers, t.repayments, t.managers)
 
@@ -354,13 +356,14 @@ def snapshot_day_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order roll rates between lateness buckets from ``prev`` to ``day``."""
+    """Order roll rates between lateness buckets from 14 to 15 December 2018."""
     t = SourceTables(spark, source_dir)
     return analytics.roll_rate_matrix(t.order_snapshots)
 
 
 def delinquency_roll_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders per lateness bucket projected ``steps`` days ahead with the observed roll rates."""
+    """Orders per lateness bucket projected 30 days ahead with the observed day-to-day roll
+    rates."""
     t = SourceTables(spark, source_dir)
     return analytics.delinquency_roll_forecast(t.order_snapshots)
 
@@ -396,7 +399,7 @@ def first_loan_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def application_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each application, the user's distinct applications in ``(t - days, t]``."""
+    """For each application, the user's distinct applications in the trailing 30 days."""
     t = SourceTables(spark, source_dir)
     return analytics.application_velocity(t.credit_applications)
 
@@ -414,7 +417,7 @@ def late_log_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_decision_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``k`` users with the most decision records and their share of all rows."""
+    """The ten users with the most decision records and their share of all rows."""
     t = SourceTables(spark, source_dir)
     return analytics.top_decision_users(t.decision_logs)
 
@@ -457,13 +460,13 @@ def outstanding_quantiles_by_segment(spark: SparkSession, source_dir: str) -> Da
 
 
 def heavy_decision_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users issuing at least ``min_share`` of all decision rows, without counting every user."""
+    """Users issuing at least 1% of all decision records, found without counting every user."""
     t = SourceTables(spark, source_dir)
     return approx.heavy_decision_users(t.decision_logs)
 
 
 def overdue_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on every labelled user and score all of them; higher means more likely bad."""
+    """Score each labelled borrower's chance of being 30 or more days overdue."""
     t = SourceTables(spark, source_dir)
     return scoring.overdue_risk_score(
         t.user_profiles, t.credit_applications, t.credit_limits, t.credit_grants,
@@ -481,7 +484,7 @@ def _await(queries) -> None:
 
 
 def stream_decision_log_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the decision log through the dedupe job until all files are read."""
+    """Stream the decision log through the dedupe job and read the records stored once each."""
     run = _stream_run_dir(spark, "decision_log_dedupe")
     src = streams.table_stream(spark, source_dir, "decision_logs", SCHEMAS["decision_logs"])
     _await(streams.start_decision_log_dedupe(src, f"{run}/sink", f"{run}/checkpoint"))
