@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.llm import quality
+from creditlens.llm import contamination, quality
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules for every document."""
     return quality.quality_report(table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return contamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
