@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.llm import contamination, quality
+from creditlens.llm import contamination, near, quality
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return contamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document among similar ones."""
+    return near.similar_documents(table(spark, folder, "documents"))
