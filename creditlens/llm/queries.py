@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditlens.llm import contamination, near, quality
+from creditlens.llm import contamination, language, near, quality, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(parts: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+#: Domains and paths to block or allow; the longest that fits a URL decides.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules for every document."""
     return quality.quality_report(table(spark, folder, "documents"))
@@ -24,3 +34,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document among similar ones."""
     return near.similar_documents(table(spark, folder, "documents"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three of four folds; the last is held out."""
+    documents = table(spark, folder, "documents")
+    found = language.identify(documents, language.fit(documents.where(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or else by the language models."""
+    return urls.judge(table(spark, folder, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four of five folds; the last is held out."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.fit(documents.where(fold(5) != 0), labels.where(fold(5) != 0))
+    return toxicity.score(documents, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")

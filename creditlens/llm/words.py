@@ -31,8 +31,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
-def hashed(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of lower-cased UTF-8, a block of whole words at a time."""
+def hashed(buffer: bytes, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of lower-cased UTF-8, a block of whole words at a time.
+
+    After each word come the hashes of its first `heads` bytes, under the same start.
+    """
     data, starts, hashes, lo = np.frombuffer(buffer, np.uint8), [], [], 0
     while lo < len(data):
         hi = lo + BLOCK
@@ -44,17 +47,18 @@ def hashed(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
         first, end = edges[::2], edges[1::2]
         up, down = powers(len(part) + 1)
         sums = np.concatenate(([np.uint64(0)], np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:-1])))
-        starts.append(first + lo)
-        hashes.append(mix((sums[end] - sums[first]) * down[first]))
+        ends = np.stack([end, *(np.minimum(first + n, end) for n in heads)], axis=1)
+        starts.append(np.repeat(first + lo, 1 + len(heads)))
+        hashes.append(mix((sums[ends] - sums[first, None]) * down[first, None]).ravel())
         lo = hi
     if not starts:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def word_hashes(texts: list[str | None], chars: int = 4 << 20) -> Iterator[np.ndarray]:
+def word_hashes(texts: list[str | None], heads: tuple[int, ...] = (), chars: int = 4 << 20) -> Iterator[np.ndarray]:
     """For each text the hashes of its words, in order; none for null. Words are lower-cased runs
-    of ASCII letters, digits and characters beyond ASCII. Works on about `chars` characters at once."""
+    of ASCII letters, digits and characters beyond ASCII. `heads` adds their beginnings. Works on about `chars` characters at once."""
     at = 0
     while at < len(texts):
         group, held = [], 0
@@ -62,7 +66,7 @@ def word_hashes(texts: list[str | None], chars: int = 4 << 20) -> Iterator[np.nd
             group.append((texts[at] or "").lower().encode("utf-8", "replace"))
             held += len(texts[at] or "")
             at += 1
-        starts, hashes = hashed(b"\n".join(group) + b"\n")
+        starts, hashes = hashed(b"\n".join(group) + b"\n", heads)
         ends = np.cumsum([len(g) + 1 for g in group])
         yield from np.split(hashes, np.searchsorted(starts, ends)[:-1])
 
