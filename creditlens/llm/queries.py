@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import contamination, language, near, quality, toxicity, urls
+from creditlens.llm import contamination, credentials, language, near, pieces, quality, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +56,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     model = toxicity.fit(documents.where(fold(5) != 0), labels.where(fold(5) != 0))
     return toxicity.score(documents, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by kind, and where they stand."""
+    documents = table(spark, folder, "documents")
+    found = credentials.scan(documents, credentials.learn(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s["kind"] != "learned")
+    return found.select(
+        "doc_id", *[number(k) for k in ("assign", "access", "hex")],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """A tokenizer model's file, from the folder or else from the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives its text again."""
+    model = read_model()
+    back = pieces.decode(pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return back.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
