@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import contamination, credentials, language, near, pieces, quality, toxicity, urls
+from creditlens.llm import contamination, credentials, html, language, near, pieces, quality, toxicity, urls, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,16 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     model = read_model()
     back = pieces.decode(pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model), model)
     return back.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to archives and reports on every record as read back from them."""
+    pages = table(spark, folder, "pages")
+    archives = warc.archive_folder(pages)
+    return warc.fetch(warc.write(pages, archives), archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, and its length in code points."""
+    return html.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
