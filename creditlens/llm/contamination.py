@@ -80,7 +80,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
         return F.struct(F.size(words).alias("n_words"), found.alias("found"))
 
     none = F.struct(F.size(tokens(F.col("text"))).alias("n_words"), F.lit(None).alias("found"))
-    joined = documents.join(settled(placed, "alignments"), "doc_id", "left").select("doc_id", F.when(
+    # Alignments grow with the corpus: no broadcast.
+    joined = documents.join(settled(placed, "alignments").hint("merge"), "doc_id", "left").select("doc_id", F.when(
         F.col("met").isNull(), none).otherwise(let(tokens(F.col("text")), matches)).alias("m"))
     found = F.coalesce(F.col("m.found"), F.array())
     items = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda c: F.transform(
@@ -97,4 +98,4 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no window of an item; columns as they were."""
     hit = contamination(documents, benchmark, size).where("contaminated").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    return documents.join(hit.hint("merge"), "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])

@@ -5,6 +5,9 @@ minimum hashes, cut into trees of an LSH forest: classes that share a prefix of
 candidates. Prefixes start at full depth and are shortened until the forest's expected recall at the
 threshold reaches the target. Within a prefix every class is tied to the smallest one only; the
 connected candidates are then brought together and compared exactly, large sets of them in blocks.
+
+Candidates grow with the corpus, so joins with them ask for a merge join: one plan at every size, and
+no broadcast without a bound.
 """
 
 from __future__ import annotations
@@ -142,7 +145,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, size: int =
 
     members = classes.select("id", F.explode("prefixes").alias("prefix"))
     leaders = members.groupBy("prefix").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    candidates = members.join(leaders, "prefix").where("id > leader").select(
+    candidates = members.join(leaders.hint("merge"), "prefix").where("id > leader").select(
         F.col("id").alias("a"), F.col("leader").alias("b"))
     near = components(candidates).join(classes.select("id", "chars", "copies"), "id")
     near = settled(near, "candidates")
@@ -152,7 +155,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, size: int =
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("id", "copies", "root", "block", F.least("block", "other").alias("i"),
                       F.greatest("block", "other").alias("j")))
-    links = settled(placed.join(documents.withColumnRenamed("doc_id", "id"), "id").groupBy("root", "i", "j").applyInPandas(
+    links = settled(placed.hint("merge").join(documents.withColumnRenamed("doc_id", "id"), "id").groupBy("root", "i", "j").applyInPandas(
         lambda g: compare(g, size, threshold), "id long, links long, root long"), "links")
     groups = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     of_class = (classes.select("words", "id", "copies")
@@ -167,4 +170,4 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, size: int =
 def keep_one_of_each(documents: DataFrame, **how) -> DataFrame:
     """The documents without near duplicates of smaller doc_id; columns as they were."""
     repeated = similar_documents(documents, **how).where("class_id < doc_id").select("doc_id")
-    return documents.join(repeated, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    return documents.join(repeated.hint("merge"), "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])

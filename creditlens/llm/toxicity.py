@@ -48,13 +48,14 @@ def whole_words(texts: list[str]) -> Iterator[np.ndarray]:
     return (buckets_of(w) for w in word_hashes(texts))
 
 
-def voters(training: DataFrame, labels: DataFrame, lexicons: Sequence[str], least: int = 5) -> np.ndarray:
+def voters(training: DataFrame, labels: DataFrame, lexicons: Sequence[str], sample: int, least: int = 5) -> np.ndarray:
     """A row of bits per bucket: which voters fire on it.
 
     Besides the given lexicons, ten are learned: the words that labelled toxic texts hold far more
     often than clean ones, dealt out in turn.
     """
-    known = training.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(sample)
+    known = training.join(F.broadcast(chosen), "doc_id")
     counts = bucket_counts(known.select(F.col("toxic").cast("string").alias("label"), "text"), word_buckets, 1 << BITS)
     size = {r[0]: r[1] for r in known.groupBy(F.col("toxic").cast("string")).count().collect()}
     fires = np.zeros(1 << BITS, np.int64)
@@ -104,10 +105,10 @@ def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICO
         sample: int = 20_000) -> tuple[np.ndarray, float]:
     """Weights per word bucket and the intercept.
 
-    Voters vote on every training text. The classifier alone is fitted on a bounded sample of them,
-    about `sample` texts chosen by a hash of their ids.
+    Voters vote on every training text. Only two things see a bounded sample, chosen by a hash of the
+    ids: words are learned from at most `sample` labels, and the classifier from about as many texts.
     """
-    fires = voters(training, labels, lexicons)
+    fires = voters(training, labels, lexicons, sample)
     names = len(lexicons) + LEARNED_VOTERS
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
