@@ -84,7 +84,10 @@ ORPHAN_CHECKS = (
 
 
 def orphan_check(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows whose key is missing from the table that should hold it, per check."""
+    """Rows whose key is missing from the table that should hold it, per check.
+
+    Rows are counted per key before the join, so a key with very many rows is one row there.
+    """
     frames = []
     for name, child, ccol, parent, pcol, positive in ORPHAN_CHECKS:
         values = tables[child].select(F.col(ccol).alias("k")).where(F.col("k").isNotNull())
@@ -92,19 +95,14 @@ def orphan_check(tables: Mapping[str, DataFrame]) -> DataFrame:
             values = values.where(F.col("k") > 0)
         known = tables[parent].select(F.col(pcol).alias("k")).where(
             F.col("k").isNotNull()).distinct().withColumn("_known", F.lit(1))
-        flagged = values.join(known, "k", "left")
+        keys = values.groupBy("k").agg(F.count("*").alias("n")).join(known, "k", "left")
         orphan = F.col("_known").isNull()
-        frames.append(
-            entity_measures(flagged, [], "k", counts={"orphan_keys": orphan},
-                            sums={"rows_checked": F.lit(1).cast("bigint"),
-                                  "orphan_rows": F.when(orphan, F.lit(1)).cast("bigint")})
-            .select(
-                F.lit(name).alias("check_name"),
-                F.coalesce("rows_checked", F.lit(0)).cast("bigint").alias("rows_checked"),
-                F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.col("orphan_keys").cast("bigint").alias("orphan_keys"),
-            )
-        )
+        frames.append(keys.agg(
+            F.lit(name).alias("check_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_checked"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"),
+        ))
     return _union_all(frames)
 
 

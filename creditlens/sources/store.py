@@ -1,13 +1,14 @@
 """Where reports and loads write: catalog tables, date-partitioned stores, shared scratch.
 
 Report tables are written as a new version folder and then the catalog table is pointed at it,
-so readers never see a half-written table and a re-run after an interrupted one simply writes
-another version. Earlier version folders are left in place for the operator's retention policy;
+so readers never see half-written files (for a moment during the swap they find no table), and a
+re-run after an interrupted one simply writes another version. Earlier version folders are left in place for the operator's retention policy;
 this module deletes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,21 +53,21 @@ def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     """Store ``df`` as catalog table ``name``, replacing any earlier contents.
 
     Works when the table does not exist yet. The rows go to a fresh version folder first; only
-    a complete write is then registered under the name. Returns the stored table.
+    a complete write is then registered under the name. An earlier managed table, whose files a
+    drop would delete, is renamed instead. Returns the stored table.
     """
     spark = df.sparkSession
     base = (root or store_dir(spark, name)).rstrip("/")
-    location = f"{base}/version={uuid.uuid4().hex}"
+    version = uuid.uuid4().hex
+    location = f"{base}/version={version}"
     df.write.mode("errorifexists").parquet(location)
     if spark.catalog.tableExists(name):
         table = spark.catalog.getTable(name)
         if (table.tableType or "").upper() == "EXTERNAL":
             spark.sql(f"DROP TABLE {name}")
-            spark.catalog.createTable(name, path=location, source="parquet")
         else:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
+            spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{version}")
+    spark.catalog.createTable(name, path=location, source="parquet")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -94,6 +95,11 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str) -> None
     )
 
 
+def replace_day(df: DataFrame, location: str, partition_col: str, day: dt.date) -> None:
+    """Write ``df`` as the only contents of one day's partition, which ends up empty if ``df`` is."""
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{location}/{partition_col}={day:%Y-%m-%d}")
+
+
 def read_store(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned store with its declared schema (partition column included)."""
     return spark.read.schema(schema).parquet(location)

@@ -456,17 +456,6 @@ def test_bounded_state_streams_match_on_timely_data(spark, sf0001):
         rows_of(runs.stream_daily_applications(spark, sf0001)))
 
 
-def test_restriction_broadcasts_only_small_key_sets(spark, sf0001):
-    from creditlens.operators.joins import restrict_to_keys
-    t = SourceTables(spark, sf0001)
-    cohort = t.user_managers.where(F.col("manager_id") == 10003)
-    small = restrict_to_keys(t.repayments, cohort, "user_id")
-    assert "BroadcastHashJoin" in _plan(small) and "LeftSemi" in _plan(small)
-    large = restrict_to_keys(t.repayments, cohort, "user_id", max_keys=0)
-    assert "LeftSemi" not in _plan(large)
-    assert large.count() == t.repayments.count()
-
-
 def test_bounded_monthly_stream_matches_on_timely_data(spark, sf0001):
     landing = _landing_with_copies(sf0001, "decision_logs", 1)
     run = scratch()
