@@ -125,36 +125,3 @@ def run_reports(t: SourceTables, run: RunParameters = DEFAULT_RUN,
         list(pool.map(store, first))
         list(pool.map(store, later))
     return _row_counts(t.spark, [(n, prefix + n) for n, _ in builders], "report")
-
-
-def _count_sql(label: str, parts: list[tuple[str, str]]) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS {label}, count(*) AS rows FROM ({sql}) q{i}"
-        for i, (name, sql) in enumerate(parts))
-
-
-WEEKLY_REFRESH_SQL = _count_sql("table_name", [
-    ("manager_risk", manager_risk.MANAGER_RISK_SQL),
-    ("overdue_customers", customers.OVERDUE_CUSTOMERS_SQL),
-])
-
-RUN_REPORTS_SQL = _count_sql("report", [
-    ("auto_loan_portfolio", portfolio.AUTO_LOAN_PORTFOLIO_SQL),
-    ("weekly_funnel", funnel.WEEKLY_FUNNEL_SQL),
-    ("manager_risk_build", manager_risk.MANAGER_RISK_SQL),
-    ("manager_risk_export", manager_risk.MANAGER_RISK_EXPORT_SQL),
-    ("overdue_customers_build", customers.OVERDUE_CUSTOMERS_SQL),
-    ("overdue_customers_export", customers.OVERDUE_CUSTOMERS_EXPORT_SQL),
-    ("manager_overdue_orders", customers.MANAGER_OVERDUE_ORDERS_SQL),
-    ("manager_overdue_users", customers.MANAGER_OVERDUE_USERS_SQL),
-    ("manager_borrowers", customers.MANAGER_BORROWERS_SQL),
-    ("product_delinquency", products.PRODUCT_DELINQUENCY_SQL),
-    ("weekly_funnel_summary", funnel.WEEKLY_FUNNEL_SUMMARY_SQL),
-    ("manager_new_customers", customers.MANAGER_NEW_CUSTOMERS_SQL),
-    ("customer_manager", customers.CUSTOMER_MANAGER_SQL),
-    ("multi_lender_by_user", multilender.MULTI_LENDER_BY_USER_SQL),
-    ("multi_lender_monthly", multilender.MULTI_LENDER_MONTHLY_SQL),
-    ("manager_roster", manager_risk.MANAGER_ROSTER_SQL),
-    ("product_orders_by_region", products.PRODUCT_ORDERS_BY_REGION_SQL),
-    ("product_monthly_volume", products.PRODUCT_MONTHLY_VOLUME_SQL),
-])

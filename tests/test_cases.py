@@ -20,7 +20,7 @@ from creditlens.operators.cohorts import approved_applicants, exclude_test_users
 from creditlens.operators.enrich import attach_manager, product_order_detail
 from creditlens.operators.measures import entity_measures
 from creditlens.operators.rollups import repayment_rollup, snapshot_rollup
-from creditlens.plans import customers, funnel, manager_risk, multilender, portfolio, products
+from creditlens.plans import customers, funnel, manager_risk, multilender, portfolio, products, quality
 from creditlens.sources.schemas import SCHEMAS
 
 D = dt.date
@@ -200,6 +200,53 @@ def test_new_customers_window_includes_today(spark):
     assert got == [2, 3, 4]
 
 
+def test_reports_on_chosen_managers(spark):
+    """Two grants (one repeated) double a customer's rows; midnight of the first day counts, the day
+    before does not; unknown managers keep their rows; NULL users and lateness drop out."""
+    since = D(2018, 3, 1)
+    grants = frame(spark, "credit_grants", [
+        dict(user_id=1, auth_at=TS(2018, 3, 1)), dict(user_id=1, auth_at=TS(2018, 3, 1)),
+        dict(user_id=2, auth_at=TS(2018, 2, 28, 23, 59)), dict(user_id=3, auth_at=TS(2018, 4, 1)),
+        dict(user_id=None, auth_at=TS(2018, 4, 1)), dict(user_id=4, auth_at=None)])
+    links = frame(spark, "user_managers", [dict(user_id=u, manager_id=m) for u, m in (
+        (1, 5), (2, 5), (3, 6), (3, 7), (4, 5), (8, None))])
+    loan = dict(installment_no=1, due_date=D(2018, 5, 1), principal_cents=1050, outstanding_cents=50)
+    reps = frame(spark, "repayments", [
+        dict(loan, user_id=1, order_id=10, created_at=TS(2018, 3, 1), days_overdue=3),
+        dict(loan, user_id=1, order_id=11, created_at=TS(2018, 3, 2), days_overdue=0),
+        dict(loan, user_id=1, order_id=12, created_at=TS(2018, 2, 28), days_overdue=9),
+        dict(loan, user_id=3, order_id=13, created_at=TS(2018, 4, 2), days_overdue=None),
+        dict(loan, user_id=2, order_id=14, created_at=TS(2018, 4, 2), days_overdue=8)])
+    managers = frame(spark, "managers", [dict(manager_id=6, manager_name="M")])
+    orders = customers.manager_overdue_orders(grants, links, reps, managers, [5, 6], since).collect()
+    assert [(r.manager_id, r.manager_name, r.user_id, r.order_id, r.days_overdue, r.principal, r.outstanding)
+            for r in orders] == [(5, None, 1, 10, 3, 10.5, 0.5)] * 2
+    users = customers.manager_overdue_users(grants, links, reps, managers, [5, 6], since).collect()
+    assert [(r.user_id, r.first_created_at, r.days_overdue, r.principal) for r in users] == [
+        (1, TS(2018, 3, 1), 3, 21.0)] * 2
+    profiles = frame(spark, "user_profiles", [
+        dict(user_id=1, manager_id=5, base_auth_at=TS(2017, 10, 1)), dict(user_id=2, manager_id=5, base_auth_at=TS(2017, 9, 30)),
+        dict(user_id=3, manager_id=5, base_auth_at=None), dict(user_id=2, manager_id=6, base_auth_at=TS(2018, 1, 1))])
+    mine = customers.manager_borrowers(profiles, reps, managers, 5, D(2017, 10, 1), since).collect()
+    assert [(r.user_id, r.days_overdue, r.outstanding) for r in mine] == [(1, 3, 1.0)]
+    assert sorted(r.manager_id for r in customers.customer_manager(links, 3).collect()) == [6, 7]
+
+
+def test_orphans_of_every_check(spark):
+    tables = {name: frame(spark, name, []) for name in SCHEMAS}
+    rep = dict(user_id=1, created_at=TS(2018, 1, 1))
+    tables |= {
+        "loan_orders": frame(spark, "loan_orders", [dict(order_id=1, user_id=1), dict(order_id=2, user_id=9), dict(order_id=3)]),
+        "repayments": frame(spark, "repayments", [dict(rep, order_id=o) for o in (1, 7, 7, 8, None)]),
+        "order_snapshots": frame(spark, "order_snapshots", [dict(order_id=2)]),
+        "user_profiles": frame(spark, "user_profiles", [dict(user_id=1, manager_id=m) for m in (0, 5, 6, 6)]),
+        "user_managers": frame(spark, "user_managers", [dict(user_id=1, manager_id=m) for m in (0, 5, None)]),
+        "managers": frame(spark, "managers", [dict(manager_id=5)] * 2)}
+    got = {r.check_name: tuple(r)[1:] for r in quality.orphan_check(tables).collect()}
+    assert got == {"repayment_order": (4, 3, 2), "snapshot_order": (1, 0, 0), "profile_manager": (3, 2, 1),
+                   "link_manager": (2, 1, 1), "order_user": (2, 1, 1), "log_user": (0, 0, 0)}
+
+
 def _risk_inputs(spark):
     profiles = frame(spark, "user_profiles", [
         dict(user_id=u, manager_id=1, user_type=220, base_auth_at=TS(2018, 1, 1),
@@ -314,6 +361,13 @@ def test_rebuilding_table_twice(spark):
     assert spark.table("risk_twice").count() == len(first)
 
 
+def test_rebuilding_over_a_managed_table(spark):
+    spark.createDataFrame([(1, "old")], "id int, note string").write.saveAsTable("risk_managed")
+    built = manager_risk.build_manager_risk(*_risk_inputs(spark), name="risk_managed")
+    assert "note" not in spark.table("risk_managed").columns
+    assert built.where("manager_id = 1").count() > 0
+
+
 def test_overdue_thresholds_nest(spark, sf001):
     from creditlens import runs
     for r in runs.manager_risk_build(spark, sf001).collect():

@@ -56,6 +56,18 @@ def test_decision_log_append_rerun_stores_once(spark, sf001):
         F.col("log_date").between(lo, hi)).distinct().count()
 
 
+def test_loads_clear_days_that_the_source_has_lost(spark, sf001):
+    root, day, other = scratch(), dt.date(2018, 12, 14), dt.date(2018, 12, 13)
+    snaps, logs = SourceTables(spark, sf001).order_snapshots, SourceTables(spark, sf001).decision_logs
+    loads.snapshot_day_load(snaps, other, f"{root}/s")
+    loads.snapshot_day_load(snaps, day, f"{root}/s")
+    assert loads.snapshot_day_load(snaps.where(F.col("snapshot_date") != day), day, f"{root}/s").count() == 0
+    assert spark.read.parquet(f"{root}/s").where(F.col("snapshot_date") == other).count() > 0
+    loads.decision_log_append(logs, other, day, f"{root}/l")
+    left = loads.decision_log_append(logs.where(F.col("log_date") != day), other, day, f"{root}/l")
+    assert left.count() == logs.where(F.col("log_date") == other).distinct().count() > 0
+
+
 def test_weekly_refresh_counts(spark, sf001):
     got = {r.table_name: r.rows for r in runs.weekly_refresh(spark, sf001).collect()}
     assert got["manager_risk"] == runs.manager_risk_build(spark, sf001).count()
