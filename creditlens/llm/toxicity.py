@@ -102,11 +102,11 @@ def repeats(votes: np.ndarray, share: np.ndarray) -> np.ndarray:
 
 
 def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICONS,
-        sample: int = 20_000) -> tuple[np.ndarray, float]:
+        sample: int = 20_000, texts: int = 5_000) -> tuple[np.ndarray, float]:
     """Weights per word bucket and the intercept.
 
     Voters vote on every training text. Only two things see a bounded sample, chosen by a hash of the
-    ids: words are learned from at most `sample` labels, and the classifier from about as many texts.
+    ids: words are learned from at most `sample` labels, and the classifier from about `texts` texts.
     """
     fires = voters(training, labels, lexicons, sample)
     names = len(lexicons) + LEARNED_VOTERS
@@ -127,10 +127,10 @@ def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICO
             yield pd.DataFrame({"words": found, "toxic": [
                 chance.get(int(np.bitwise_or.reduce(fires[b], initial=0)), 0.0) for b in found]})
 
-    share = min(1.0, sample / float(patterns["count"].sum()))
+    share = min(1.0, texts / float(patterns["count"].sum()))
     chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = chosen.select("doc_id", "text").mapInPandas(examples, "words array<long>, toxic double").toPandas()
-    return regress([np.asarray(w, np.int64) for w in rows.words], rows.toxic.to_numpy())
+    rows = chosen.select("doc_id", "text").mapInPandas(examples, "words array<int>, toxic double").toPandas()
+    return regress([np.asarray(w, np.int32) for w in rows.words], rows.toxic.to_numpy())
 
 
 def regress(texts: list[np.ndarray], target: np.ndarray, features: int = 2000, rounds: int = 300,
@@ -139,7 +139,7 @@ def regress(texts: list[np.ndarray], target: np.ndarray, features: int = 2000, r
     weights = np.zeros(1 << BITS, np.float32)
     if not len(texts):
         return weights, -2.0
-    row, word = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
+    row, word = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts]), np.concatenate(texts)
     seen, toxic = np.bincount(word, minlength=1 << BITS), np.bincount(word, target[row], 1 << BITS)
     mean = target.mean()
     tells = np.where(seen >= 5, np.abs(toxic - seen * mean) / np.sqrt(seen + 1), 0)
