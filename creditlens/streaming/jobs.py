@@ -1,31 +1,29 @@
 """Structured Streaming versions of the incremental jobs.
 
-Each job reads a source table as a stream of appended files, keeps its running state in
-Spark's state store (checkpointed), and persists every micro-batch with ``foreachBatch`` in a
-way that makes a replayed batch harmless:
-
-- aggregates in update mode are written to a folder named after the batch id, overwritten on a
-  replay, and read back by taking the latest (largest) value per key, which is correct because
-  every emitted figure only grows;
-- the deduplicated log and the delinquency alerts are appended only for keys the sink does not
-  yet hold (an anti join against the sink's own earlier batches).
-
-So a restart from the checkpoint neither loses nor repeats rows. By default no watermark is set:
-rows for earlier days still count whatever their delay, at the cost of state that grows with
-the number of distinct keys (a RocksDB state store suits large deployments). The day-keyed jobs
-and the monthly distribution accept ``state_days`` to bound their state with an event-time
-watermark instead.
+Each job reads a source table as a stream of appended files and persists every micro-batch with
+``foreachBatch`` in a way that makes a replayed batch harmless:
+
+- the daily applications, the delinquency alerts and the decision velocity store what a batch adds
+  (distinct keys, or one roll-up per order and day) in a folder named after the batch id, which a
+  replay overwrites; reading reduces all batches together, so the result does not depend on how
+  rows were spread over batches, and nothing is kept in streaming state;
+- the monthly distribution keeps one value per user and month in Spark's state store and stores
+  the updated ones per batch; reading takes the largest per key;
+- the deduplicated log appends only records that its sink does not hold yet.
+
+So a restart from the checkpoint neither loses nor repeats rows, and a row counts however late it
+arrives.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from creditlens import policy
 from creditlens.functions.columns import (
@@ -76,12 +74,10 @@ def table_stream(spark: SparkSession, source_dir: str, table: str, schema: T.Str
     return stream_table(spark, path, schema, None, max_files_per_trigger)
 
 
-def _start(df: DataFrame, checkpoint: str, batch_fn, output_mode: str = "update",
-           available_now: bool = True, name: str | None = None) -> StreamingQuery:
+def _start(df: DataFrame, checkpoint: str, batch_fn, output_mode: str = "append",
+           available_now: bool = True) -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).option(
         "checkpointLocation", checkpoint).foreachBatch(batch_fn)
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -90,18 +86,14 @@ def _write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored(spark: SparkSession, sink: str, schema: T.StructType | str) -> DataFrame:
+    """The rows stored in ``sink``: none when no batch has been written yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _with_day_watermark(stream: DataFrame, day: F.Column, state_days: int | None) -> DataFrame:
-    """Add the event day ``_event``; with ``state_days`` also a watermark that many days behind
-    the latest day seen, which lets Spark drop state of older days (and ignore rows for them)."""
-    out = stream.withColumn("_event", day.cast("timestamp"))
-    return out.withWatermark("_event", f"{state_days} days") if state_days is not None else out
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # Deduplicated decision log --------------------------------------------------------------
@@ -114,30 +106,24 @@ def start_decision_log_dedupe(stream: DataFrame, sink: str, checkpoint: str,
     Replays are identical rows, so a record is identified by (log_date, record_id); a batch
     appends only records absent from the partitions of its own log dates.
     """
-    spark = stream.sparkSession
-    fields = stream.columns
+    fields, schema = stream.columns, stream.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct()
-        days = [r[0] for r in rows.select("log_date").distinct().collect()]
+        days = [r[0] for r in batch.select("log_date").distinct().collect()]
         if not days:
             return
-        existing = _read_or_none(spark, sink)
-        if existing is not None:
-            held = existing.where(F.col("log_date").isin(days)).select("log_date", "record_id")
-            rows = rows.join(held, ["log_date", "record_id"], "left_anti")
+        held = _stored(batch.sparkSession, sink, schema).where(F.col("log_date").isin(days))
+        keys = ["log_date", "record_id"]
+        rows = batch.dropDuplicates(keys).join(held.select(*keys), keys, "left_anti")
         (rows.select(*fields).hint("rebalance", "log_date")
          .write.mode("append").partitionBy("log_date").parquet(sink))
 
-    return _start(stream, checkpoint, write, output_mode="append",
-                  available_now=available_now)
+    return _start(stream, checkpoint, write, available_now=available_now)
 
 
 def read_decision_log_dedupe(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """The deduplicated records stored by the dedupe stream."""
-    if _read_or_none(spark, sink) is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
+    return _stored(spark, sink, schema).select(*schema.fieldNames())
 
 
 # Monthly multi-lender distribution ------------------------------------------------------
@@ -147,32 +133,21 @@ def start_multi_lender_monthly(stream: DataFrame, sink: str, checkpoint: str,
                                now: dt.datetime, start: dt.date = dt.date(2018, 4, 1),
                                scene: int = policy.MULTI_LENDER_SCENE,
                                feature: str = policy.FEATURE_12MON,
-                               available_now: bool = True,
-                               state_days: int | None = None) -> StreamingQuery:
+                               available_now: bool = True) -> StreamingQuery:
     """Keep the per-user, per-month largest token (text order) as streaming state; every
-    batch's updated keys are stored under the batch id.
-
-    ``state_days`` optionally drops the state of a month once the log has moved that many days
-    past the month's first day (later rows for it are then ignored); by default every row
-    counts.
-    """
-    rows = stream.where(
+    batch's updated keys are stored under the batch id."""
+    per_user = stream.where(
         (F.col("scene") == scene)
         & F.col("log_date").between(date_literal(start), date_literal(now.date()))
-    ).select("user_id", "log_date", month_label(F.col("log_date")).alias("month"),
-             payload_token("payload", feature).alias("t"))
-    rows = _with_day_watermark(rows, F.trunc("log_date", "month"), state_days)
-    per_user = rows.groupBy("user_id", "month", "_event").agg(
-        F.max("t").alias("value")).drop("_event")
-    return _start(per_user, checkpoint, lambda b, i: _write_batch(b, sink, i),
-                  available_now=available_now)
+    ).groupBy("user_id", month_label(F.col("log_date")).alias("month")).agg(
+        F.max(payload_token("payload", feature)).alias("value"))
+    return _start(per_user, checkpoint, lambda b, i: _write_batch(b, sink, i), "update",
+                  available_now)
 
 
 def read_multi_lender_monthly(spark: SparkSession, sink: str) -> DataFrame:
     """The monthly distribution from the stored per-user maxima."""
-    stored = _read_or_none(spark, sink)
-    if stored is None:
-        stored = spark.createDataFrame([], "user_id bigint, month string, value string")
+    stored = _stored(spark, sink, "user_id bigint, month string, value string")
     per_user = stored.groupBy("user_id", "month").agg(F.max("value").alias("value")).select(
         "user_id", "month", token_number(F.col("value")).alias("v"))
     return count_distribution(per_user)
@@ -182,133 +157,77 @@ def read_multi_lender_monthly(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_daily_applications(stream: DataFrame, sink: str, checkpoint: str,
-                             available_now: bool = True,
-                             state_days: int | None = None) -> list[StreamingQuery]:
-    """Running daily distinct applications and approvals, and distinct applicants.
-
-    Two stateful queries: one deduplicates application ids, one (day, user) pairs; each
-    counts per day in update mode. By default every late row counts, so the state keeps every
-    key seen; ``state_days`` bounds it to recent days, at the cost of ignoring rows that arrive
-    later than that.
-    """
-    day = F.to_date("created_at")
-    rows = _with_day_watermark(stream.withColumn("day", day), day, state_days)
-    apps = (rows.dropDuplicates(["application_id", "_event"])
-            .groupBy("day", "_event")
-            .agg(F.count(F.lit(1)).alias("applications"),
-                 F.count(F.when(F.col("state") == policy.APPROVED_STATE, F.lit(1)))
-                 .alias("approvals"))
-            .drop("_event"))
-    users = (rows.where(F.col("user_id").isNotNull())
-             .dropDuplicates(["day", "user_id", "_event"])
-             .groupBy("day", "_event").agg(F.count(F.lit(1)).alias("applicants"))
-             .drop("_event"))
-    return [
-        _start(apps, f"{checkpoint}/applications",
-               lambda b, i: _write_batch(b, f"{sink}/applications", i),
-               available_now=available_now),
-        _start(users, f"{checkpoint}/applicants",
-               lambda b, i: _write_batch(b, f"{sink}/applicants", i),
-               available_now=available_now),
-    ]
+                             available_now: bool = True) -> StreamingQuery:
+    """Store the distinct applications of each batch with their day, applicant and outcome."""
+    keys = stream.select(
+        F.to_date("created_at").alias("day"), "application_id", "user_id",
+        F.coalesce(F.col("state") == policy.APPROVED_STATE, F.lit(False)).alias("approved"))
+    return _start(keys, checkpoint, lambda b, i: _write_batch(b.distinct(), sink, i),
+                  available_now=available_now)
 
 
 def read_daily_applications(spark: SparkSession, sink: str) -> DataFrame:
-    """Daily counts from the stored updates: the latest (largest) figure of each day."""
-    stored = _read_or_none(spark, f"{sink}/applications")
-    if stored is None:
-        return spark.createDataFrame(
-            [], "day date, applications bigint, approvals bigint, applicants bigint")
-    apps = stored.groupBy("day").agg(
-        F.max("applications").alias("applications"), F.max("approvals").alias("approvals"))
-    users = _read_or_none(spark, f"{sink}/applicants")
-    if users is None:
-        return apps.select("day", "applications", "approvals",
-                           F.lit(0).cast("bigint").alias("applicants"))
-    users = users.groupBy("day").agg(F.max("applicants").alias("applicants"))
-    return apps.join(users, "day", "left").select(
-        "day", "applications", "approvals",
-        F.coalesce("applicants", F.lit(0)).cast("bigint").alias("applicants"))
+    """Distinct applications, approvals and applicants per day over all stored batches."""
+    stored = _stored(spark, sink,
+                     "day date, application_id bigint, user_id bigint, approved boolean")
+    return stored.groupBy("day").agg(
+        F.count_distinct("application_id").alias("applications"),
+        F.count_distinct(F.when(F.col("approved"), F.col("application_id"))).alias("approvals"),
+        F.count_distinct("user_id").alias("applicants"))
 
 
 # New 30+ delinquent orders --------------------------------------------------------------
 
-ALERT_COLUMNS = ("order_id", "first_date", "user_id", "days_overdue", "outstanding")
-
 
 def start_new_delinquent_orders(stream: DataFrame, sink: str, checkpoint: str,
-                                threshold: int = 30,
                                 available_now: bool = True) -> StreamingQuery:
-    """Alert once per order when a snapshot first shows it ``threshold`` or more days late.
+    """Store one roll-up per order and snapshot day of each batch.
 
-    Per batch, orders are reduced to their earliest qualifying snapshot day (with the largest
-    lateness and outstanding and the smallest user id of that day); orders already alerted by an
-    earlier batch are dropped; the batch is stored under its id, so a replay rewrites the same
-    alerts.
+    Days on which an order is not late are stored too: a later batch may bring the row of the same
+    day that makes it late, and an alert covers all rows of its day.
     """
-    spark = stream.sparkSession
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("order_id", "snapshot_date").agg(
-            F.max(F.when(F.col("days_overdue") >= threshold, F.lit(1))).alias("_hit"),
-            F.max("days_overdue").alias("days_overdue"),
-            F.max("outstanding_cents").alias("outstanding_cents"),
-            F.min("user_id").alias("user_id"))
-        first = per_day.where(F.col("_hit") == 1).groupBy("order_id").agg(
-            F.min(F.struct("snapshot_date", "user_id", "days_overdue", "outstanding_cents"))
-            .alias("f"))
-        alerts = first.select(
-            "order_id", F.col("f.snapshot_date").alias("first_date"),
-            F.col("f.user_id").alias("user_id"), F.col("f.days_overdue").alias("days_overdue"),
-            units(F.col("f.outstanding_cents")).alias("outstanding"))
-        earlier = _read_or_none(spark, sink)
-        if earlier is not None:
-            seen = earlier.where(F.col("batch_id") < batch_id).select("order_id")
-            alerts = alerts.join(seen, "order_id", "left_anti")
-        _write_batch(alerts, sink, batch_id)
-
-    return _start(stream, checkpoint, write, output_mode="append",
-                  available_now=available_now)
+        _write_batch(_order_days(batch), sink, batch_id)
+
+    return _start(stream, checkpoint, write, available_now=available_now)
 
 
-def read_new_delinquent_orders(spark: SparkSession, sink: str) -> DataFrame:
-    """The alerts stored by the delinquency stream, one per order."""
-    stored = _read_or_none(spark, sink)
-    if stored is None:
-        return spark.createDataFrame(
-            [], "order_id bigint, first_date date, user_id bigint, days_overdue int, "
-                "outstanding double")
-    return stored.select(*ALERT_COLUMNS)
+def _order_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id", "snapshot_date").agg(
+        F.min("user_id").alias("user_id"), F.max("days_overdue").alias("days_overdue"),
+        F.max("outstanding_cents").alias("outstanding_cents"))
+
+
+def read_new_delinquent_orders(spark: SparkSession, sink: str, threshold: int = 30) -> DataFrame:
+    """One alert per order: the first snapshot day that shows it ``threshold`` or more days late,
+    with that day's largest lateness and outstanding and its smallest user id."""
+    stored = _stored(spark, sink, "order_id bigint, snapshot_date date, user_id bigint, "
+                                  "days_overdue int, outstanding_cents bigint")
+    first = _order_days(stored).where(F.col("days_overdue") >= threshold).groupBy("order_id").agg(
+        F.min(F.struct("snapshot_date", "user_id", "days_overdue", "outstanding_cents")).alias("f"))
+    return first.select(
+        "order_id", F.col("f.snapshot_date").alias("first_date"), F.col("f.user_id").alias("user_id"),
+        F.col("f.days_overdue").alias("days_overdue"),
+        units(F.col("f.outstanding_cents")).alias("outstanding"))
 
 
 # Decision velocity alerts ---------------------------------------------------------------
 
 
 def start_decision_velocity(stream: DataFrame, sink: str, checkpoint: str,
-                            available_now: bool = True,
-                            state_days: int | None = None) -> StreamingQuery:
-    """Running distinct records per (user, log day), stored per batch.
-
-    ``state_days`` optionally bounds the state to recent log days (rows for older days are
-    then ignored); by default every row counts whatever its delay.
-    """
-    rows = _with_day_watermark(stream.where(F.col("user_id").isNotNull()), F.col("log_date"),
-                               state_days)
-    counts = (rows.dropDuplicates(["user_id", "log_date", "record_id", "_event"])
-              .groupBy("user_id", "log_date", "_event").agg(F.count(F.lit(1)).alias("records"))
-              .drop("_event"))
-    return _start(counts, checkpoint, lambda b, i: _write_batch(b, sink, i),
+                            available_now: bool = True) -> StreamingQuery:
+    """Store the distinct records of each batch with their user and log day."""
+    keys = stream.where(F.col("user_id").isNotNull()).select("user_id", "log_date", "record_id")
+    return _start(keys, checkpoint, lambda b, i: _write_batch(b.distinct(), sink, i),
                   available_now=available_now)
 
 
 def read_decision_velocity_alerts(spark: SparkSession, sink: str,
                                   threshold: int = 50) -> DataFrame:
     """Users whose distinct records on one log day reach ``threshold``."""
-    stored = _read_or_none(spark, sink)
-    if stored is None:
-        return spark.createDataFrame([], "user_id bigint, log_date date, records bigint")
-    return stored.groupBy("user_id", "log_date").agg(F.max("records").alias("records")).where(
-        F.col("records") >= threshold)
+    stored = _stored(spark, sink, "user_id bigint, log_date date, record_id bigint")
+    return stored.groupBy("user_id", "log_date").agg(
+        F.count_distinct("record_id").alias("records")).where(F.col("records") >= threshold)
 
 
 DECISION_LOG_DEDUPE_SQL = "SELECT DISTINCT * FROM decision_logs"

@@ -122,10 +122,9 @@ def test_stream_daily_counts_restart(spark, sf0001):
     for name in ("a", "b"):
         if name == "b":
             shutil.copy(f"{sf0001}/credit_applications.parquet", f"{landing}/b.parquet")
-        for q in streams.start_daily_applications(
-                streams.stream_table(spark, landing, schema, "*.parquet"), f"{run}/sink",
-                f"{run}/ckpt"):
-            q.awaitTermination()
+        streams.start_daily_applications(
+            streams.stream_table(spark, landing, schema, "*.parquet"), f"{run}/sink",
+            f"{run}/ckpt").awaitTermination()
     got = sorted(rows_of(streams.read_daily_applications(spark, f"{run}/sink")))
     want = sorted(rows_of(runs.stream_daily_applications(spark, sf0001)))
     assert got == want
@@ -445,35 +444,51 @@ def test_bucketed_sources_avoid_shuffles(spark, sf0001):
         assert shuffles < _plan(plain).count("Exchange hashpartitioning"), name
 
 
-def test_bounded_state_streams_match_on_timely_data(spark, sf0001):
-    landing = _landing_with_copies(sf0001, "decision_logs", 1)
-    run = scratch()
-    src = streams.stream_table(spark, landing, SCHEMAS["decision_logs"], "*.parquet")
-    streams.start_decision_velocity(src, f"{run}/sink", f"{run}/ckpt",
-                                    state_days=7).awaitTermination()
-    got = Counter(rows_of(streams.read_decision_velocity_alerts(spark, f"{run}/sink",
-                                                                threshold=1)))
-    run2 = scratch()
-    streams.start_decision_velocity(src, f"{run2}/sink", f"{run2}/ckpt").awaitTermination()
-    want = Counter(rows_of(streams.read_decision_velocity_alerts(spark, f"{run2}/sink",
-                                                                 threshold=1)))
-    assert got == want and sum(want.values()) > 0
-    apps = _landing_with_copies(sf0001, "credit_applications", 1)
-    run3 = scratch()
-    for q in streams.start_daily_applications(
-            streams.stream_table(spark, apps, SCHEMAS["credit_applications"], "*.parquet"),
-            f"{run3}/sink", f"{run3}/ckpt", state_days=7):
-        q.awaitTermination()
-    assert Counter(rows_of(streams.read_daily_applications(spark, f"{run3}/sink"))) == Counter(
-        rows_of(runs.stream_daily_applications(spark, sf0001)))
-
-
-def test_bounded_monthly_stream_matches_on_timely_data(spark, sf0001):
-    landing = _landing_with_copies(sf0001, "decision_logs", 1)
-    run = scratch()
-    src = streams.stream_table(spark, landing, SCHEMAS["decision_logs"], "*.parquet")
-    streams.start_multi_lender_monthly(src, f"{run}/sink", f"{run}/ckpt",
-                                       dt.datetime(2018, 12, 15, 9),
-                                       state_days=62).awaitTermination()
-    got = Counter(rows_of(streams.read_multi_lender_monthly(spark, f"{run}/sink")))
-    assert got == Counter(rows_of(runs.multi_lender_monthly(spark, sf0001)))
+@pytest.mark.parametrize(("name", "table", "now"), [
+    ("multi_lender_monthly", "decision_logs", [dt.datetime(2018, 12, 15, 9)]),
+    ("daily_applications", "credit_applications", []),
+    ("new_delinquent_orders", "order_snapshots", []),
+    ("decision_velocity", "decision_logs", []),
+])
+def test_streams_do_not_depend_on_arrival_order(spark, sf0001, name, table, now):
+    """Rows dealt over several batches in any order, with a restart, give the one-batch result."""
+    landing, run, schema = f"{scratch()}/landing", scratch(), SCHEMAS[table]
+    rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    for lo in (0, 2):
+        for part in (lo, lo + 1):
+            rows.where(F.pmod(F.hash(*rows.columns, F.lit(part // 4)), F.lit(4)) == part).coalesce(
+                1).write.mode("append").parquet(landing)
+        source = streams.stream_table(spark, landing, schema, "*.parquet", max_files_per_trigger=1)
+        getattr(streams, f"start_{name}")(source, f"{run}/sink", f"{run}/ckpt", *now).awaitTermination()
+    read = f"read_{name}" + ("_alerts" if name == "decision_velocity" else "")
+    got = getattr(streams, read)(spark, f"{run}/sink")
+    job = f"stream_{name}" + ("_alerts" if name == "decision_velocity" else "")
+    assert Counter(rows_of(got)) == Counter(rows_of(getattr(runs, job)(spark, sf0001)))
+
+
+def test_late_rows_correct_an_alert(spark):
+    """A later batch brings an earlier late day, and another row of that day."""
+    landing, run, day = f"{scratch()}/landing", scratch(), dt.date(2018, 12, 10)
+    schema = SCHEMAS["order_snapshots"]
+    batches = [[(1, day, 7, 40, 500), (2, day, 8, 29, 100)],
+               [(1, day - dt.timedelta(1), 7, 31, 900), (2, day, 6, 30, 50)],
+               [(1, day - dt.timedelta(1), 9, 3, 1200), (3, day, 5, None, None)]]
+    names = ["order_id", "snapshot_date", "user_id", "days_overdue", "outstanding_cents"]
+    for batch in batches:
+        rows = [tuple(dict(zip(names, r, strict=True)).get(f) for f in schema.fieldNames()) for r in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        streams.start_new_delinquent_orders(
+            streams.stream_table(spark, landing, schema, "*.parquet"), f"{run}/sink",
+            f"{run}/ckpt").awaitTermination()
+    assert sorted(rows_of(streams.read_new_delinquent_orders(spark, f"{run}/sink"))) == [
+        (1, day - dt.timedelta(1), 7, 31, 12.0), (2, day, 6, 30, 1.0)]
+
+
+def test_streams_raise_on_unreadable_sinks(spark):
+    """Only a missing sink means that nothing is stored yet."""
+    folder = scratch()
+    assert streams.read_daily_applications(spark, f"{folder}/none").count() == 0
+    with open(f"{folder}/part-0.parquet", "wb") as fh:
+        fh.write(b"not parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        streams.read_daily_applications(spark, folder).count()
