@@ -153,12 +153,11 @@ def snapshot_day_change(snapshots: DataFrame, day: dt.date = dt.date(2018, 12, 1
         "order_id", "snapshot_date", "user_id", "outstanding_cents").distinct()
     out = F.col("outstanding_cents")
     per_user = rows.groupBy("user_id").agg(
-        units(F.sum(F.when(d == date_literal(prev), out))).alias("outstanding_prev"),
-        units(F.sum(F.when(d == date_literal(day), out))).alias("outstanding_day"),
-    )
-    return per_user.withColumn(
-        "change", F.coalesce("outstanding_day", F.lit(0.0))
-        - F.coalesce("outstanding_prev", F.lit(0.0)))
+        F.sum(F.when(d == date_literal(prev), out)).alias("prev"),
+        F.sum(F.when(d == date_literal(day), out)).alias("day"))
+    return per_user.select(
+        "user_id", units("prev").alias("outstanding_prev"), units("day").alias("outstanding_day"),
+        units(F.coalesce("day", F.lit(0)) - F.coalesce("prev", F.lit(0))).alias("change"))
 
 
 def _order_transitions(snapshots: DataFrame, prev: dt.date, day: dt.date) -> DataFrame:
@@ -466,15 +465,12 @@ def manager_tenure_delinquency(managers: DataFrame, links: DataFrame,
     pairs = links.select("manager_id", "user_id").distinct()
     joined = (pairs.join(mgr, pairs["manager_id"] == mgr["_mid"], "inner")
               .join(repayment_rollup(repayments, ["user_id"]), "user_id", "inner"))
-    keys = ["hire_year", "employed"]
-    users = entity_measures(joined, keys, "user_id",
-                            counts={"borrowers": F.col("outstanding_cents") > 0,
-                                    "overdue_users_30": F.col("days_overdue") >= 30})
-    mgrs = joined.groupBy(*keys).agg(F.count_distinct("manager_id").alias("managers"))
-    return join_on_keys(mgrs, users, keys).select(
-        "hire_year", "employed", "managers", "borrowers", "overdue_users_30",
-        F.try_divide(F.col("overdue_users_30"), F.col("borrowers")).cast("double")
-        .alias("overdue_rate_30"))
+    return joined.groupBy("hire_year", "employed").agg(
+        F.count_distinct("manager_id").alias("managers"),
+        F.count_distinct(F.when(F.col("outstanding_cents") > 0, F.col("user_id"))).alias("borrowers"),
+        F.count_distinct(F.when(F.col("days_overdue") >= 30, F.col("user_id")))
+        .alias("overdue_users_30"),
+    ).withColumn("overdue_rate_30", F.try_divide("overdue_users_30", "borrowers").cast("double"))
 
 
 def payload_token_quality(logs: DataFrame) -> DataFrame:

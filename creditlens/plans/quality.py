@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from creditlens.operators.measures import entity_measures
 from creditlens.sources.schemas import SCHEMAS
@@ -18,10 +19,17 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _short(df: DataFrame, column: str) -> Column:
+    """The column, or for text its SHA-256, so that long payloads are compared without being
+    shuffled."""
+    value = F.col(column)
+    return F.sha2(value, 256) if df.schema[column].dataType == StringType() else value
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every column of one table.
 
-    One aggregation per table computes all of them on the typed values (no text conversion):
+    One aggregation per table computes all of them on the typed values:
     Spark expands each row once per distinct count and counts distinct values per column with
     partial aggregation before the shuffle. The figures are then stacked into one row per
     column. An empty table gives zeros.
@@ -29,7 +37,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}")]
+        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(_short(df, c)).alias(f"_d{i}")]
     stacked = ", ".join(f"'{c.lower()}', _rows - _n{i}, _d{i}" for i, c in enumerate(cols))
     return df.agg(*aggs).selectExpr(
         f"'{table_name}' AS table_name",
@@ -49,7 +57,7 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct whole rows (NULLs equal), repeated rows, and first-column values that
     occur in more than one row."""
     first = df.columns[0]
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+    whole = df.groupBy(*[_short(df, c).alias(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
