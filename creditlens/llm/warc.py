@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from creditlens.llm.native import settled, shared_folder
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
+FRAMES_A_TASK = 64
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -148,7 +149,10 @@ def fetch(index: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
                                                   "refers_to", "payload"]).astype({"refers_to": "Int64"})
 
-    return index.groupBy("path", "frame").agg(F.collect_list("start").alias("starts")).mapInPandas(
+    # The index is small beside the frames it leads to, so its own size must not set the number of tasks.
+    tasks = -(-index.select("path", "frame").distinct().count() // FRAMES_A_TASK)
+    return index.repartition(max(tasks, 1), "path", "frame").groupBy("path", "frame").agg(
+        F.collect_list("start").alias("starts")).mapInPandas(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, payload binary")
 
