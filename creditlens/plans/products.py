@@ -15,22 +15,42 @@ from creditlens.operators.measures import entity_measures
 THRESHOLDS = (1, 7, 30)
 
 
-def product_delinquency(detail: DataFrame) -> DataFrame:
-    """One row of overdue rates, by order count and by amount, from the order detail.
+REGION_KEYS = ("day", "business", "district", "center")
 
-    Orders are counted distinctly within each (day, business, district, center) group and the
-    groups are then added up, so an order whose user has two region rows counts twice. Rates
-    use unrounded sums; amounts are rounded to whole units. Empty input gives one NULL row.
-    """
+
+def _region_measures(detail: DataFrame) -> DataFrame:
+    """Distinct orders and summed cents per (day, business, district, center) of the detail."""
     out = F.col("outstanding_cents")
     late = F.col("days_overdue")
     counts = {"orders": None, "active_orders": out > 0}
     counts.update({f"overdue_orders_{n}": late >= n for n in THRESHOLDS})
     sums = {"principal_cents": F.col("principal_cents"), "outstanding_cents": out}
     sums.update({f"overdue_cents_{n}": F.when(late >= n, out) for n in THRESHOLDS})
-    groups = entity_measures(detail, ["day", "business", "district", "center"], "order_id",
-                             counts=counts, sums=sums)
-    total = groups.agg(*[F.sum(c).alias(c) for c in [*counts, *sums]])
+    return entity_measures(detail, list(REGION_KEYS), "order_id", counts=counts, sums=sums)
+
+
+def product_delinquency_by_region(detail: DataFrame) -> DataFrame:
+    """Overdue orders and amounts per order day and sales region, from the order detail.
+
+    An order whose user has two regions counts in both. Amounts are unrounded units, NULL where
+    no row contributes.
+    """
+    return _region_measures(detail).select(
+        *REGION_KEYS, "orders", "active_orders", *[f"overdue_orders_{n}" for n in THRESHOLDS],
+        units("principal_cents").alias("principal"),
+        units("outstanding_cents").alias("outstanding"),
+        *[units(f"overdue_cents_{n}").alias(f"overdue_amount_{n}") for n in THRESHOLDS])
+
+
+def product_delinquency(detail: DataFrame) -> DataFrame:
+    """One row of overdue rates, by order count and by amount, from the order detail.
+
+    Orders are counted distinctly within each (day, business, district, center) group and the
+    groups are then added up, so an order whose user has two region rows counts twice. Rates
+    use unrounded sums; amounts are rounded to whole units. Empty input gives one NULL row.
+    """
+    groups = _region_measures(detail)
+    total = groups.agg(*[F.sum(c).alias(c) for c in groups.columns if c not in REGION_KEYS])
     cols = [F.col("orders"), F.col("active_orders")]
     for n in THRESHOLDS:
         cols += [F.col(f"overdue_orders_{n}"),

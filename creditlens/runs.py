@@ -17,8 +17,10 @@ from creditlens.operators import cohorts, enrich, rollups
 from creditlens.plans import (
     analytics,
     approx,
+    customer_records,
     customers,
     funnel,
+    history,
     jobs,
     loads,
     manager_risk,
@@ -473,6 +475,58 @@ def overdue_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
         t.user_managers, t.user_regions, t.decision_logs, t.repayments)
 
 
+def product_delinquency_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue orders and amounts of the tracked product per order day and sales region."""
+    t = SourceTables(spark, source_dir)
+    return products.product_delinquency_by_region(
+        enrich.product_order_detail(t.loan_orders, t.repayments, t.user_regions))
+
+
+def manager_roster_overdue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The manager roster's borrowers who are at least one day late."""
+    t = SourceTables(spark, source_dir)
+    return manager_risk.manager_roster(
+        t.user_profiles, t.credit_applications, t.repayments, t.managers, overdue_only=True)
+
+
+def weekly_funnel_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weekly funnel with each applicant counted once a day."""
+    t = SourceTables(spark, source_dir)
+    return funnel.weekly_funnel(t.credit_applications, t.order_snapshots, RUN.now, once_a_day=True)
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the stored customer table, one row per customer, and return the stored rows."""
+    t = SourceTables(spark, source_dir)
+    return replace_table(customer_records.customer_master(
+        t.user_profiles, t.credit_applications, t.loan_orders, t.repayments), "customer_master")
+
+
+def application_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of the applicant at the moment of each credit application."""
+    t = SourceTables(spark, source_dir)
+    return customer_records.application_context(
+        t.credit_applications, t.decision_logs, t.loan_orders, t.repayments)
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the stored history of loan orders, one row per unchanged period, and return it."""
+    t = SourceTables(spark, source_dir)
+    return replace_table(history.order_history(t.order_snapshots), history.ORDER_HISTORY_TABLE)
+
+
+def delinquency_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end debt and delinquency per product, rebuilt from instalments."""
+    t = SourceTables(spark, source_dir)
+    return history.delinquency_history(t.repayments, t.loan_orders, RUN.today)
+
+
+def balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders on which today's snapshot and the instalments disagree, per failed check."""
+    t = SourceTables(spark, source_dir)
+    return history.balance_reconciliation(t.order_snapshots, t.repayments, RUN.today)
+
+
 def _stream_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a stream job under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/streams/{name}/{uuid.uuid4().hex}"
