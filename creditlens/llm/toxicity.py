@@ -48,14 +48,18 @@ def whole_words(texts: list[str]) -> Iterator[np.ndarray]:
     return (buckets_of(w) for w in word_hashes(texts))
 
 
-def voters(training: DataFrame, labels: DataFrame, lexicons: Sequence[str], sample: int, least: int = 5) -> np.ndarray:
+def labelled(training: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """The training texts with a label (doc_id, text, toxic), at most `sample`, chosen by a hash of the ids."""
+    chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(sample)
+    return training.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def voters(known: DataFrame, lexicons: Sequence[str], least: int = 5) -> np.ndarray:
     """A row of bits per bucket: which voters fire on it.
 
     Besides the given lexicons, ten are learned: the words that labelled toxic texts hold far more
     often than clean ones, dealt out in turn.
     """
-    chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(sample)
-    known = training.join(F.broadcast(chosen), "doc_id")
     counts = bucket_counts(known.select(F.col("toxic").cast("string").alias("label"), "text"), word_buckets, 1 << BITS)
     size = {r[0]: r[1] for r in known.groupBy(F.col("toxic").cast("string")).count().collect()}
     fires = np.zeros(1 << BITS, np.int64)
@@ -103,12 +107,14 @@ def repeats(votes: np.ndarray, share: np.ndarray) -> np.ndarray:
 
 def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICONS,
         sample: int = 20_000, texts: int = 5_000) -> tuple[np.ndarray, float]:
-    """Weights per word bucket and the intercept.
+    """Weights per word bucket and the intercept, set so that a score of a half separates best.
 
-    Voters vote on every training text. Only two things see a bounded sample, chosen by a hash of the
-    ids: words are learned from at most `sample` labels, and the classifier from about `texts` texts.
+    Voters vote on every training text. Only these see a bounded sample, chosen by a hash of the ids:
+    words and the intercept are learned from at most `sample` labels, and the classifier from about
+    `texts` texts.
     """
-    fires = voters(training, labels, lexicons, sample)
+    known = labelled(training, labels, sample)
+    fires = voters(known, lexicons)
     names = len(lexicons) + LEARNED_VOTERS
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,7 +136,23 @@ def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICO
     share = min(1.0, texts / float(patterns["count"].sum()))
     chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = chosen.select("doc_id", "text").mapInPandas(examples, "words array<int>, toxic double").toPandas()
-    return regress([np.asarray(w, np.int32) for w in rows.words], rows.toxic.to_numpy())
+    weights, bias = regress([np.asarray(w, np.int32) for w in rows.words], rows.toxic.to_numpy())
+    scored = score(known, (weights, bias)).join(known.select("doc_id", "toxic"), "doc_id").select("score", "toxic").toPandas()
+    return weights, bias - best_cut(scored.score.to_numpy(float), scored.toxic.to_numpy(int))
+
+
+def best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
+    """The log-odds that part labelled texts with the fewest errors; 0 without labels of both kinds."""
+    if len(np.unique(toxic)) < 2:
+        return 0.0
+    order = np.argsort(scores, kind="stable")
+    odds = np.log(scores[order] / (1 - scores[order]))
+    # Cutting below text i misses the toxic ones before it and alarms at the clean ones from it on.
+    toxic = toxic[order]
+    errors = np.cumsum(np.append(0, toxic)) + np.cumsum(np.append(0, 1 - toxic[::-1]))[::-1]
+    errors = np.where(np.append(True, np.append(np.diff(odds) > 1e-9, True)), errors, len(odds) + 1)[1:-1]
+    cut = int(np.argmin(errors)) + 1
+    return float((odds[cut - 1] + odds[cut]) / 2)
 
 
 def regress(texts: list[np.ndarray], target: np.ndarray, features: int = 2000, rounds: int = 300,
