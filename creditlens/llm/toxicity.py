@@ -8,7 +8,7 @@ the words then learns those probabilities and scores all texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -106,12 +106,13 @@ def repeats(votes: np.ndarray, share: np.ndarray) -> np.ndarray:
 
 
 def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICONS,
-        sample: int = 20_000, texts: int = 5_000) -> tuple[np.ndarray, float]:
+        sample: int = 20_000) -> tuple[np.ndarray, float]:
     """Weights per word bucket and the intercept, set so that a score of a half separates best.
 
-    Voters vote on every training text. Only these see a bounded sample, chosen by a hash of the ids:
-    words and the intercept are learned from at most `sample` labels, and the classifier from about
-    `texts` texts.
+    Voters vote on every training text, and the classifier's words are chosen by counts over all of
+    them. Only these see a bounded sample, chosen by a hash of the ids: the voters' words and the
+    intercept are learned from at most `sample` labels, and the classifier's weights from about as
+    many texts.
     """
     known = labelled(training, labels, sample)
     fires = voters(known, lexicons)
@@ -127,16 +128,23 @@ def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICO
     bits = (patterns.votes.to_numpy()[:, None] >> np.arange(names)) & 1
     chance = dict(zip(patterns.votes, label_model(bits.astype(float), patterns["count"].to_numpy(float)), strict=True))
 
+    def judged(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, float]]:
+        for b in word_buckets(list(batch.text)):
+            yield b, chance.get(int(np.bitwise_or.reduce(fires[b], initial=0)), 0.0)
+
+    words = telling_words(training, judged, float(np.average(patterns.votes.map(chance), weights=patterns["count"])))
+    place = np.full(1 << BITS, -1, np.int32)
+    place[words] = np.arange(len(words))
+
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(word_buckets(list(batch.text)))
-            yield pd.DataFrame({"words": found, "toxic": [
-                chance.get(int(np.bitwise_or.reduce(fires[b], initial=0)), 0.0) for b in found]})
+            yield pd.DataFrame([(at[at >= 0], p) for at, p in ((place[b], p) for b, p in judged(batch))], columns=["words", "toxic"])
 
-    share = min(1.0, texts / float(patterns["count"].sum()))
+    share = min(1.0, sample / float(patterns["count"].sum()))
     chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = chosen.select("doc_id", "text").mapInPandas(examples, "words array<int>, toxic double").toPandas()
-    weights, bias = regress([np.asarray(w, np.int32) for w in rows.words], rows.toxic.to_numpy())
+    weights = np.zeros(1 << BITS, np.float32)
+    weights[words], bias = regress([np.asarray(w, np.int32) for w in rows.words], rows.toxic.to_numpy(), len(words))
     scored = score(known, (weights, bias)).join(known.select("doc_id", "toxic"), "doc_id").select("score", "toxic").toPandas()
     return weights, bias - best_cut(scored.score.to_numpy(float), scored.toxic.to_numpy(int))
 
@@ -155,30 +163,46 @@ def best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float((odds[cut - 1] + odds[cut]) / 2)
 
 
-def regress(texts: list[np.ndarray], target: np.ndarray, features: int = 2000, rounds: int = 300,
+def telling_words(training: DataFrame, judged: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, float]]], mean: float,
+                  features: int = 2000) -> np.ndarray:
+    """The word buckets that tell most about a text's probability of being toxic, `mean` on average.
+
+    Every training text counts. Tasks add up their texts first, so the driver receives one row per
+    bucket at most; probabilities are added as whole numbers, whose sum does not depend on the order.
+    """
+    unit = 1 << 20
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, toxic = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
+        for batch in batches:
+            for b, p in judged(batch):
+                seen[b] += 1
+                toxic[b] += round(p * unit)
+        there = np.flatnonzero(seen)
+        yield pd.DataFrame({"word": there, "seen": seen[there], "toxic": toxic[there]})
+
+    sums = (training.select("doc_id", "text").mapInPandas(add_up, "word long, seen long, toxic long")
+            .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).where("seen >= 5")
+            .toPandas().sort_values("word"))
+    tells = np.abs(sums.toxic / unit - sums.seen * mean) / np.sqrt(sums.seen + 1)
+    return np.sort(sums.word.to_numpy()[np.argsort(-tells.to_numpy(), kind="stable")[:features]])
+
+
+def regress(texts: list[np.ndarray], target: np.ndarray, features: int, rounds: int = 300,
             decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression of the target on the words that tell most about it, by gradient descent."""
-    weights = np.zeros(1 << BITS, np.float32)
+    """Logistic regression of the target on the features, numbered from 0, by gradient descent."""
     if not len(texts):
-        return weights, -2.0
+        return np.zeros(features), -2.0
     row, word = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts]), np.concatenate(texts)
-    seen, toxic = np.bincount(word, minlength=1 << BITS), np.bincount(word, target[row], 1 << BITS)
     mean = target.mean()
-    tells = np.where(seen >= 5, np.abs(toxic - seen * mean) / np.sqrt(seen + 1), 0)
-    chosen = np.sort(np.argsort(-tells, kind="stable")[:features])
-    at = np.full(1 << BITS, -1)
-    at[chosen] = np.arange(len(chosen))
-    keep = at[word] >= 0
-    row, word = row[keep], at[word[keep]]
-    w, bias, step = np.zeros(len(chosen)), np.log((mean + 1e-3) / (1 - mean + 1e-3)), np.full(len(chosen) + 1, 1e-6)
+    w, bias, step = np.zeros(features), np.log((mean + 1e-3) / (1 - mean + 1e-3)), np.full(features + 1, 1e-6)
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, w[word], len(texts)), -30, 30))) - target
-        slope = np.append(np.bincount(word, error[row], len(chosen)) / len(texts) + decay * w, error.mean())
+        slope = np.append(np.bincount(word, error[row], features) / len(texts) + decay * w, error.mean())
         step += slope**2
         change = 0.5 * slope / np.sqrt(step)
         w, bias = w - change[:-1], bias - change[-1]
-    weights[chosen] = w
-    return weights, float(bias)
+    return w, float(bias)
 
 
 def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
