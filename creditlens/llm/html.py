@@ -21,17 +21,35 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class, id or role that mark what surrounds the text.
-MARKED = re.compile(
-    r"""(?i)\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|"""
-    r"""notice|newsletter|popup|modal|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|header|comments?|replies|"""
-    r"""disqus|share|social|related|complementary|contentinfo)(?![a-z])""")
+#: Classes, ids and roles of what surrounds the text. Whole names only: "no-sidebar" marks the text itself.
+MARKS = set("""
+    ad ads advert adverts advertisement sponsored promo banner ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper
+    cookie cookies consent notice cookie-banner cookie-bar cookie-consent cookie-notice newsletter newsletter-signup popup modal
+    menu nav navbar navigation main-menu main-nav main-navigation nav-menu site-nav site-navigation breadcrumb breadcrumbs
+    sidebar footer header page-footer site-footer site-header
+    comment comments replies disqus disqus-thread comment-list comments-area comments-section
+    share social related share-buttons share-links social-icons social-links social-share related-articles related-links related-posts
+    complementary contentinfo""".split())
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+BLOCKS = set("""address article aside blockquote body center details dialog dir div dl dd dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr
+    ul""".split())
+LISTS, ROWS = {"ul", "ol", "menu", "dir"}, {"tr", "tbody", "thead", "tfoot"}
+#: Elements that may lack an end tag: the tags that end them, and the elements that shield such tags within them.
+IMPLIED = {"p": (BLOCKS, set()), "li": ({"li"}, LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+           "td": ({"td", "th"} | ROWS, {"table"}), "th": ({"td", "th"} | ROWS, {"table"}), "tr": (ROWS, {"table"})}
+
+
+def marked(attributes: str) -> bool:
+    """Whether a class, the id or the role is one of the marks."""
+    return any(m[1].lower() in ("class", "id", "role") and not MARKS.isdisjoint(
+        (m[2] or m[3] or m[4] or "").lower().replace("_", "-").split()) for m in ATTRIBUTE.finditer(attributes))
 
 
 def main_text(html: str | None) -> str:
     """The blocks of the main text, one per line; white space within a block is one space."""
     html, found, rest = html or "", [], []  # blocks inside an article, and all others
-    at, inside, skipped, depth, block = 0, 0, "", 0, []
+    at, inside, skipped, depth, within, block = 0, 0, "", 0, 0, []  # within: articles open in what is skipped
 
     def flush() -> None:
         if text := " ".join(unescape("".join(block)).split()):
@@ -48,14 +66,19 @@ def main_text(html: str | None) -> str:
             end = next((m for m in RAW.finditer(html, at) if m[1].lower() == name), None)
             at = end.end() if end else len(html)
         elif skipped:
-            if name in ("article", "main") and not tag[1] and not inside:  # something before it was never closed
-                skipped, inside = "", 1
-            elif name == skipped:
-                depth += -1 if tag[1] else 1
-                skipped = skipped if depth else ""
-        elif not tag[1] and name not in VOID and (name in DROPPED or MARKED.search(tag[3])) and name not in ("body", "html", "article", "main"):
+            step = -1 if tag[1] else 1
+            ends, shields = IMPLIED.get(skipped, ((), (skipped,)))
+            if name in shields:
+                depth += step
+            if name in ("article", "main"):
+                within += step
+            # The article around it ends, or one begins after something that was never closed.
+            out = name in ("article", "main") and (within < 0 if inside else not tag[1])
+            if out or not depth or (depth == 1 and name in ends):
+                skipped, at = "", tag.start()  # the tag counts for what follows
+        elif not tag[1] and name not in VOID and (name in DROPPED or marked(tag[3])) and name not in ("body", "html", "article", "main"):
             flush()
-            skipped, depth = name, 1
+            skipped, depth, within = name, 1, 0
         elif name in ("article", "main"):
             flush()
             inside = max(0, inside + (-1 if tag[1] else 1))
