@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.native import let, settled
+from creditlens.llm.native import keyed, let, settled
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -57,18 +57,13 @@ def covered(spans: Column) -> Column:
         F.greatest(a["reach"], s["end"]).alias("reach")))["n"]
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Per document: n_words, n_hit (words inside an item's window), n_items, items_sha256 (of the
-    comma-joined item ids, sorted as text) and contaminated.
-
-    Null and empty texts have no words and are clean. Repeated items count once per id; items
-    without words match nothing. Reads `doc_id` and `text`, `item_id` and `text` only.
-    """
-    documents = documents.select("doc_id", "text")
+def contaminated_rows(rows: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """`contamination` of the rows (key, row), with their keys."""
+    documents = rows.select("key", "row.doc_id", "row.text")
     anchors = settled(prefix_tokens(documents, settled(item_windows(benchmark, size), "windows")), "anchors")
-    placed = (documents.select("doc_id", F.posexplode(tokens(F.col("text"))).alias("at", "word"))
+    placed = (documents.select("key", F.posexplode(tokens(F.col("text"))).alias("at", "word"))
               .join(anchors, "word")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("met")))
+              .groupBy("key").agg(F.collect_list(F.struct("at", "windows")).alias("met")))
 
     def matches(words: Column) -> Column:
         aligned = F.flatten(F.transform(F.col("met"), lambda m: F.filter(
@@ -81,21 +76,33 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
 
     none = F.struct(F.size(tokens(F.col("text"))).alias("n_words"), F.lit(None).alias("found"))
     # Alignments grow with the corpus: no broadcast.
-    joined = documents.join(settled(placed, "alignments").hint("merge"), "doc_id", "left").select("doc_id", F.when(
+    joined = documents.join(settled(placed, "alignments").hint("merge"), "key", "left").select("key", "doc_id", F.when(
         F.col("met").isNull(), none).otherwise(let(tokens(F.col("text")), matches)).alias("m"))
     found = F.coalesce(F.col("m.found"), F.array())
     items = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda c: F.transform(
         c["items"], lambda i: i.cast("string"))))))
     hits = joined.select(
-        "doc_id", F.col("m.n_words").cast("long").alias("n_words"),
+        "key", "doc_id", F.col("m.n_words").cast("long").alias("n_words"),
         covered(F.transform(found, lambda c: F.struct(c["start"], c["end"]))).cast("long").alias("n_hit"),
         items.alias("items"))
-    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    return hits.select("key", "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """Per document: n_words, n_hit (words inside an item's window), n_items, items_sha256 (of the
+    comma-joined item ids, sorted as text) and contaminated.
+
+    Null and empty texts have no words and are clean. Repeated items count once per id; items
+    without words match nothing. Reads `doc_id`, which may be null or repeat, and `text`, `item_id`
+    and `text` only.
+    """
+    return contaminated_rows(keyed(documents.select("doc_id", "text")), benchmark, size).drop("key")
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no window of an item; columns as they were."""
-    hit = contamination(documents, benchmark, size).where("contaminated").select("doc_id")
-    return documents.join(hit.hint("merge"), "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    rows = keyed(documents)
+    hit = contaminated_rows(rows, benchmark, size).where("contaminated").select("key")
+    return rows.join(hit.hint("merge"), "key", "left_anti").select("row.*")

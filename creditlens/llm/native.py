@@ -32,3 +32,11 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_folder(df)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(df: DataFrame) -> DataFrame:
+    """Every row of `df` under a `key` of its own, unique and never null; its columns are in `row`.
+
+    The keys are written down with the rows, so they stay the same however often the table is read.
+    """
+    return settled(df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")

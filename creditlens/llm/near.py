@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.native import settled
+from creditlens.llm.native import keyed, settled
 from creditlens.llm.words import BASE, mix, shingles, word_hashes
 
 BLOCK_TEXTS, BLOCK_CHARS = 1024, 8 << 20
@@ -49,18 +49,22 @@ def forest_prefixes(sets: np.ndarray, trees: int, depth: int) -> np.ndarray:
     return out
 
 
-def signatures(documents: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
+def signatures(rows: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, text, words in zip(batch.doc_id, batch.text, word_hashes(list(batch.text)), strict=True):
+            out = []
+            for key, unnamed, doc, text, words in zip(batch.key, batch.unnamed, batch.doc_id, batch.text,
+                                                      word_hashes(list(batch.text)), strict=True):
                 if len(words):
-                    key = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
-                    rows.append((doc, key, len(text), forest_prefixes(shingles(words, size), trees, depth).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "words", "chars", "prefixes"])
+                    same = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
+                    prefixes = forest_prefixes(shingles(words, size), trees, depth).view(np.int64)
+                    out.append((key, unnamed, doc, same, len(text), prefixes))
+            yield pd.DataFrame(out, columns=["key", "unnamed", "doc_id", "words", "chars", "prefixes"])
 
-    return documents.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, words binary, chars long, prefixes array<long>")
+    # A null id would turn the others of its batch into inexact numbers.
+    return rows.select("key", F.col("row.doc_id").isNull().alias("unnamed"), F.coalesce("row.doc_id", F.lit(0)).alias("doc_id"),
+                       "row.text").mapInPandas(
+        sign, "key long, unnamed boolean, doc_id long, words binary, chars long, prefixes array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -127,21 +131,18 @@ def compare(group: pd.DataFrame, size: int, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"id": group.id, "links": linked @ group.copies.to_numpy(), "root": group.id.to_numpy()[root]})
 
 
-def similar_documents(documents: DataFrame, threshold: float = 0.8, size: int = 5, trees: int = 48,
-                      recall: float = 0.9995) -> DataFrame:
-    """One row per document: doc_id, class_id, n_links, n_copies.
+def similar_rows(rows: DataFrame, threshold: float = 0.8, size: int = 5, trees: int = 48,
+                 recall: float = 0.9995) -> DataFrame:
+    """key, first, n_links and n_copies of the rows (key, row) that are similar to others.
 
-    `class_id` is the smallest doc_id among the documents connected by links, `n_links` the number of
-    other documents whose shingle sets have a Jaccard similarity of at least `threshold`, copies
-    included, and `n_copies` how many documents have exactly its words. Null texts and texts without
-    words link to nothing. `doc_id` must be unique; other columns are ignored.
+    `first` is (unnamed, doc_id, key) of the row with the smallest doc_id among those connected; rows
+    without a doc_id come last.
     """
-    documents = documents.select("doc_id", "text")
-    signed = settled(signatures(documents, size, trees, prefix_depth(threshold, trees, recall)), "signatures")
+    signed = settled(signatures(rows, size, trees, prefix_depth(threshold, trees, recall)), "signatures")
     classes = settled(signed.groupBy("words").agg(
-        F.min(F.struct("doc_id", "chars", "prefixes")).alias("first"), F.count("*").alias("copies")).select(
-            "words", F.col("first.doc_id").alias("id"), F.col("first.chars").alias("chars"),
-            F.col("first.prefixes").alias("prefixes"), "copies"), "classes")
+        F.min(F.struct("unnamed", "doc_id", "key", "chars", "prefixes")).alias("least"), F.count("*").alias("copies")).select(
+            "words", F.col("least.key").alias("id"), F.struct("least.unnamed", "least.doc_id", "least.key").alias("first"),
+            F.col("least.chars").alias("chars"), F.col("least.prefixes").alias("prefixes"), "copies"), "classes")
 
     members = classes.select("id", F.explode("prefixes").alias("prefix"))
     leaders = members.groupBy("prefix").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
@@ -155,19 +156,39 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, size: int =
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("id", "copies", "root", "block", F.least("block", "other").alias("i"),
                       F.greatest("block", "other").alias("j")))
-    links = settled(placed.hint("merge").join(documents.withColumnRenamed("doc_id", "id"), "id").groupBy("root", "i", "j").applyInPandas(
+    links = settled(placed.hint("merge").join(rows.select(F.col("key").alias("id"), "row.text"), "id").groupBy("root", "i", "j").applyInPandas(
         lambda g: compare(g, size, threshold), "id long, links long, root long"), "links")
     groups = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    of_class = (classes.select("words", "id", "copies")
+    firsts = settled(groups.join(classes.select("id", "first").hint("merge"), "id").groupBy("root").agg(
+        F.min("first").alias("least")), "firsts")
+    of_class = (classes.select("words", "id", "first", "copies")
                 .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-                .join(groups, "id", "left").where("copies > 1 or links > 0"))
-    return (documents.select("doc_id").join(signed.select("doc_id", "words").join(of_class, "words"), "doc_id", "left")
-            .select("doc_id", F.coalesce("root", "id", "doc_id").alias("class_id"),
-                    F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-                    F.coalesce("copies", F.lit(1)).alias("n_copies")))
+                .join(groups.join(firsts.hint("merge"), "root").select("id", "least"), "id", "left")
+                .where("copies > 1 or links > 0"))
+    return signed.select("key", "words").join(of_class, "words").select(
+        "key", F.coalesce("least", "first").alias("first"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_copies"))
+
+
+def similar_documents(documents: DataFrame, **how) -> DataFrame:
+    """One row per document: doc_id, class_id, n_links, n_copies.
+
+    `class_id` is the smallest doc_id among the documents connected by links, `n_links` the number of
+    other documents whose shingle sets have a Jaccard similarity of at least the threshold, copies
+    included, and `n_copies` how many documents have exactly its words. Null texts and texts without
+    words link to nothing. Every row is a document of its own, also where its `doc_id` is null or
+    repeated; other columns are ignored.
+    """
+    rows = keyed(documents.select("doc_id", "text"))
+    first = F.col("first")
+    return rows.select("key", "row.doc_id").join(similar_rows(rows, **how), "key", "left").select(
+        "doc_id", F.when(first.isNull(), F.col("doc_id")).when(~first["unnamed"], first["doc_id"]).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
 
 def keep_one_of_each(documents: DataFrame, **how) -> DataFrame:
-    """The documents without near duplicates of smaller doc_id; columns as they were."""
-    repeated = similar_documents(documents, **how).where("class_id < doc_id").select("doc_id")
-    return documents.join(repeated.hint("merge"), "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    """The documents without near duplicates of smaller doc_id; columns as they were. Of rows that
+    share that doc_id, one stays."""
+    rows = keyed(documents)
+    repeated = similar_rows(rows, **how).where("first.key != key").select("key")
+    return rows.join(repeated.hint("merge"), "key", "left_anti").select("row.*")
