@@ -1,4 +1,4 @@
-"""Judges URLs by rules on host and path, and the rest by character language models.
+"""Judges URLs by rules on host and path, and the rest by character language models of the whole URL.
 
 Two models of variable order, one of accepted and one of rejected URLs, give each URL a difference
 in log-likelihood per character; a threshold calibrated on the labelled URLs turns it into a verdict.
@@ -17,7 +17,7 @@ from creditlens.llm.counts import bucket_counts
 
 ORDER, BITS = 5, 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Parts of a host or path that mark a URL as a rejected example for training.
+#: Parts that mark a URL, from its host to its end, as a rejected example for training.
 REJECTED = ("casino", "pills", "bets", "adult", "spam", "porn", "xxx", "viagra", "poker", "warez", "escort")
 
 
@@ -28,6 +28,11 @@ def parts(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, split, 1), UPPER, LOWER), F.regexp_extract(url, split, 2)
 
 
+def after_scheme(url: Column) -> Column:
+    """The URL from its host to its end, query and fragment included, in lower case; empty for null or where there is no ://."""
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://(.*)$", 1))
+
+
 def by_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]], value: int) -> Column:
     """Part `value` of the longest rule (domain and path, verdict) that fits, or null."""
     chosen = F.lit(None).cast("string")
@@ -65,12 +70,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], rejected: Sequence
     """Per page: page_id, host, path, rule, verdict, ratio.
 
     `ratio` is the difference in log-likelihood per character (above 0: more like accepted URLs), null
-    for a URL without host and path. Where no rule fits, a ratio below 0 blocks; without a ratio, or
+    for a URL with nothing after its scheme. Where no rule fits, a ratio below 0 blocks; without a ratio, or
     without examples of both kinds, the page is allowed. `url` may be null or repeat.
     """
     host, path = parts(F.col("url"))
-    split = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "text", F.concat("host", F.lower("path")))
+    split = pages.select("page_id", host.alias("host"), path.alias("path"), after_scheme(F.col("url")).alias("text"))
     bad = F.lit(False)
     for word in rejected:
         bad = bad | F.col("text").contains(word)
