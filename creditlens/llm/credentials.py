@@ -123,14 +123,38 @@ def learn(documents: DataFrame, sample: int = 300) -> list[Automaton]:
     return [Automaton(s) for s in samples if len(s) >= 20]
 
 
+def candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the strings that may be credentials, outside the spans taken, which are in order.
+
+    What a span leaves of a longer string counts on its own, without the character that joins the two.
+    """
+    i = 0
+    for m in CANDIDATE.finditer(text):
+        at, end = m.span()
+        while i < len(taken) and taken[i][1] <= at:
+            i += 1
+        if i == len(taken) or taken[i][0] >= end:
+            yield at, end
+            continue
+        parts, k = [], i
+        while k < len(taken) and taken[k][0] < end:
+            parts.append((at, taken[k][0]))
+            at = max(at, taken[k][1])
+            k += 1
+        for lo, hi in [*parts, (at, end)]:
+            lo += m.start() < lo < hi and text[lo] in "+/_=-"
+            hi -= lo < hi < end and text[hi - 1] in "+/_=-"
+            if lo < hi and CANDIDATE.fullmatch(text[lo:hi]):
+                yield lo, hi
+
+
 def spans(text: str | None, formats: list[Automaton]) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all credentials in the text, in order; those learned overlap no others."""
     text = text or ""
     found = [s[:3] for s in fixed(text)]
-    for m in CANDIDATE.finditer(text):
-        if any(f.score(m[0]) >= f.least for f in formats) and not any(s < m.end() and m.start() < e for s, _, e in found):
-            found.append((m.start(), 3, m.end()))
-    return sorted(found)
+    learned = [(lo, 3, hi) for lo, hi in candidates(text, [(s, e) for s, _, e in found])
+               if any(f.score(text[lo:hi]) >= f.least for f in formats)]
+    return sorted(found + learned)
 
 
 def scan(documents: DataFrame, formats: list[Automaton]) -> DataFrame:
