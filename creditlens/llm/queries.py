@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import contamination, credentials, html, language, near, pieces, quality, toxicity, urls, warc
+from creditlens.llm import (contamination, credentials, html, language, near, pieces, quality, search, shuffling,
+                            toxicity, urls, warc)
+from creditlens.llm.native import shared_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +101,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, and its length in code points."""
     return html.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffles all documents into eight shards, and tells the place of each."""
+    documents = table(spark, folder, "documents")
+    out = f"{shared_folder(documents)}/shuffled-{uuid.uuid4().hex}"
+    shuffling.write_shuffled(documents, out)
+    return shuffling.read_shards(spark, out, 8).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their words."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
