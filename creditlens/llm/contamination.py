@@ -4,7 +4,8 @@ A document is contaminated where ten consecutive words of an item (all words of
 occur in it. This is a set join with containment 1, so each window needs just one prefix token: its
 rarest word, counted over the whole corpus. Words of documents meet windows on that token alone;
 bounds on length and position drop alignments that would stick out of the document, and the rest
-are compared word by word.
+are compared word by word, where the document is read. Only hits are shuffled, under a hash of the
+text, so copies of a text are one and need no key.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.native import keyed, let, settled
+from creditlens.llm.native import let, settled
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -23,8 +24,14 @@ def tokens(text: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
+def text_key() -> list[Column]:
+    """Two independent hashes that stand for a text; null is as empty."""
+    text = F.coalesce("text", F.lit(""))
+    return [F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")]
+
+
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Each distinct window of item words, with the sorted ids of its items."""
+    """Each distinct window of item words, with the ids of its items."""
     def cut(words: Column) -> Column:
         last = F.greatest(F.size(words) - size, F.lit(0))
         return F.when(F.size(words) == 0, F.array().cast("array<array<string>>")).otherwise(
@@ -35,18 +42,16 @@ def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def prefix_tokens(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window under its rarest word: word -> array of (offset of the word, window, items)."""
-    vocabulary = settled(windows.select(F.explode("win").alias("word")).distinct(), "item-words")
-    seen = (documents.select(F.explode(tokens(F.col("text"))).alias("word"))
-            .join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("n")))
+    """Each window that may occur (win, items) with its rarest word and the offset of that."""
+    # The outer forms keep Spark from splitting each text once more to see whether it has any word.
+    seen = documents.select(F.explode_outer(tokens(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     # A window with a word that no document has can't occur: the inner join on its words drops it.
     ranked = windows.select("win", "items", F.posexplode("win").alias("offset", "word")).join(seen, "word")
     return (ranked.groupBy("win").agg(
                 F.min(F.struct("n", "word", "offset")).alias("rarest"), F.count("*").alias("present"),
                 F.first("items").alias("items"))
             .where(F.col("present") == F.size("win"))
-            .groupBy(F.col("rarest.word").alias("word"))
-            .agg(F.collect_list(F.struct(F.col("rarest.offset").alias("offset"), "win", "items")).alias("windows")))
+            .select("rarest.word", "rarest.offset", "win", "items"))
 
 
 def covered(spans: Column) -> Column:
@@ -57,37 +62,29 @@ def covered(spans: Column) -> Column:
         F.greatest(a["reach"], s["end"]).alias("reach")))["n"]
 
 
-def contaminated_rows(rows: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
-    """`contamination` of the rows (key, row), with their keys."""
-    documents = rows.select("key", "row.doc_id", "row.text")
-    anchors = settled(prefix_tokens(documents, settled(item_windows(benchmark, size), "windows")), "anchors")
-    placed = (documents.select("key", F.posexplode(tokens(F.col("text"))).alias("at", "word"))
-              .join(anchors, "word")
-              .groupBy("key").agg(F.collect_list(F.struct("at", "windows")).alias("met")))
-
-    def matches(words: Column) -> Column:
-        aligned = F.flatten(F.transform(F.col("met"), lambda m: F.filter(
-            F.transform(m["windows"], lambda w: F.struct(
-                (m["at"] - w["offset"]).alias("start"), (m["at"] - w["offset"] + F.size(w["win"])).alias("end"),
-                w["win"].alias("win"), w["items"].alias("items"))),
-            lambda c: (c["start"] >= 0) & (c["end"] <= F.size(words)))))
-        found = F.filter(aligned, lambda c: F.slice(words, c["start"] + 1, F.size(c["win"])) == c["win"])
-        return F.struct(F.size(words).alias("n_words"), found.alias("found"))
-
-    none = F.struct(F.size(tokens(F.col("text"))).alias("n_words"), F.lit(None).alias("found"))
-    # Alignments grow with the corpus: no broadcast.
-    joined = documents.join(settled(placed, "alignments").hint("merge"), "key", "left").select("key", "doc_id", F.when(
-        F.col("met").isNull(), none).otherwise(let(tokens(F.col("text")), matches)).alias("m"))
-    found = F.coalesce(F.col("m.found"), F.array())
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda c: F.transform(
-        c["items"], lambda i: i.cast("string"))))))
-    hits = joined.select(
-        "key", "doc_id", F.col("m.n_words").cast("long").alias("n_words"),
-        covered(F.transform(found, lambda c: F.struct(c["start"], c["end"]))).cast("long").alias("n_hit"),
-        items.alias("items"))
-    return hits.select("key", "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                       (F.col("n_hit") > 0).alias("contaminated"))
+def hits(documents: DataFrame, benchmark: DataFrame, size: int, most_chars: int = 32 << 20) -> DataFrame:
+    """text_a, text_b, spans and items of the distinct texts that hold a window of an item.
+
+    Every task gets the windows, in blocks of about `most_chars` characters; the texts are read once
+    for each block.
+    """
+    windows = settled(item_windows(benchmark, size), "windows")
+    anchors = settled(prefix_tokens(documents, windows), "anchors")
+    chars = anchors.agg(F.sum(F.length(F.array_join("win", " ")))).first()[0] or 0
+    blocks, start, end = 1 + chars // most_chars, F.col("at") - F.col("offset"), F.col("at") - F.col("offset") + F.size("win")
+    words = documents.select(*text_key(), tokens(F.col("text")).alias("words")).select(
+        "*", F.posexplode_outer("words").alias("at", "word"))
+    found = None
+    for block in range(blocks):
+        part = F.broadcast(anchors.where(F.pmod(F.xxhash64("win"), F.lit(blocks)) == block).withColumnRenamed("word", "anchor"))
+        met = words.join(part, (F.col("word") == F.col("anchor")) & (start >= 0) & (end <= F.size("words"))
+                         & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("win")) == F.col("win"))).select(
+            "text_a", "text_b", F.struct(start.alias("start"), end.alias("end")).alias("span"), F.xxhash64("win").alias("win"), "items")
+        found = met if found is None else found.unionByName(met)
+    # The items of a window are kept once for each text, however often the window is in it.
+    return found.groupBy("text_a", "text_b", "win").agg(F.collect_set("span").alias("spans"), F.first("items").alias("items")).groupBy(
+        "text_a", "text_b").agg(F.flatten(F.collect_list("spans")).alias("spans"),
+                                F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
@@ -98,11 +95,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
     without words match nothing. Reads `doc_id`, which may be null or repeat, and `text`, `item_id`
     and `text` only.
     """
-    return contaminated_rows(keyed(documents.select("doc_id", "text")), benchmark, size).drop("key")
+    found = hits(documents, benchmark, size).select(
+        "text_a", "text_b", covered(F.col("spans")).alias("n_hit"),
+        F.array_sort(F.transform("items", lambda i: i.cast("string"))).alias("items"))
+    found = settled(found.select("text_a", "text_b", "n_hit", F.size("items").alias("n_items"),
+                                 F.sha2(F.array_join("items", ","), 256).alias("items_sha256")), "hits")
+    texts = documents.select("doc_id", F.size(tokens(F.col("text"))).cast("long").alias("n_words"), *text_key())
+    return texts.join(found, ["text_a", "text_b"], "left").select(
+        "doc_id", "n_words", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_hit", "n_items")],
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no window of an item; columns as they were."""
-    rows = keyed(documents)
-    hit = contaminated_rows(rows, benchmark, size).where("contaminated").select("key")
-    return rows.join(hit.hint("merge"), "key", "left_anti").select("row.*")
+    found = settled(hits(documents, benchmark, size).select("text_a", "text_b"), "hits")
+    return documents.select(F.struct("*").alias("row"), *text_key()).join(found, ["text_a", "text_b"], "left_anti").select("row.*")

@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
+PART = 1 << 17
 
 
 class Suffixes:
@@ -68,7 +71,7 @@ class Suffixes:
 class Pieces:
     """A byte-pair SentencePiece model, from its serialised form."""
 
-    def __init__(self, model: bytes, keep_words: int = 300_000) -> None:
+    def __init__(self, model: bytes, keep_bytes: int = 32 << 20) -> None:
         self.model = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         every = range(sp.get_piece_size())
         self.texts = [sp.id_to_piece(i) for i in every]
@@ -92,7 +95,7 @@ class Pieces:
         apart = not any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in normal)
         self.word = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else "(?s).+")
         self.known: dict[str, bytes] = {}
-        self.keep_words = keep_words
+        self.keep_bytes, self.kept = keep_bytes, 0
 
     def code(self, text: str) -> np.ndarray:
         """1 and up for characters that pieces have, 0 for others."""
@@ -101,14 +104,16 @@ class Pieces:
         return np.where(self.alphabet[at] == points, at + 1, 0).astype(np.uint16)
 
     def edges(self, codes: np.ndarray) -> np.ndarray:
-        """For each position and length the piece that stands there, or -1."""
-        suffixes = Suffixes(codes, self.depth)
-        low, high = suffixes.find(self.codes, self.lengths)
-        n = high - low
-        piece = np.repeat(np.arange(len(n)), n)
-        at = suffixes.order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
-        table = np.full((len(codes), self.longest + 1), -1, np.int32)
-        table[at, self.lengths[piece]] = piece
+        """For each position and length the piece that stands there, or -1. Long texts are matched in
+        parts that overlap by the longest piece."""
+        table = np.full((len(codes), self.longest + 1), -1, np.min_scalar_type(-len(self.ids)))
+        for lo in range(0, len(codes), PART):
+            suffixes = Suffixes(codes[lo : lo + PART + self.longest], self.depth)
+            low, high = suffixes.find(self.codes, self.lengths)
+            n = high - low
+            piece = np.repeat(np.arange(len(n)), n)
+            at = suffixes.order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
+            table[lo + at, self.lengths[piece]] = piece
         return table
 
     def relax(self, table: np.ndarray, start: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,26 +138,36 @@ class Pieces:
         return start[order], end[order]
 
     def relax_long(self, table: np.ndarray, lo: int, hi: int) -> tuple[np.ndarray, np.ndarray]:
-        """The same for one long word, with a queue of pairs."""
-        end, before = {i: i + 1 for i in range(lo, hi)}, {i + 1: i for i in range(lo, hi)}
-        queue: list[tuple[int, int, int]] = []
-
-        def offer(left: int | None) -> None:
-            if left is not None and (stop := end.get(end[left])) and stop - left <= self.longest and (p := table[left, stop - left]) >= 0:
-                heapq.heappush(queue, (int(self.rank[p]), left, stop))
-
-        for i in range(lo, hi):
-            offer(i)
-        while queue:
-            _, left, stop = heapq.heappop(queue)
-            if left in end and end.get(end[left]) == stop:
-                middle = end[left]
-                del end[middle], before[middle]
-                end[left], before[stop] = stop, left
-                offer(before.get(left))
-                offer(left)
-        starts = np.array(sorted(end))
-        return starts, np.array([end[i] for i in starts.tolist()])
+        """The same for one long word, with a queue of pairs: first those of characters, in order, and
+        those of longer symbols as they arise. A pair is one number made of its rank, start and length."""
+        table = table[lo:hi]
+        end, before = array("i", range(1, hi - lo + 1)), array("i", range(-1, hi - lo))
+        first = np.flatnonzero(table[:-1, 2] >= 0)
+        pairs = np.sort((self.rank[table[first, 2]].astype(np.int64) << 40) | (first << 8) | 2)
+        ordered = (p for i in range(0, len(pairs), PART) for p in pairs[i : i + PART].tolist())
+        queue: list[int] = []
+
+        def offer(left: int) -> None:
+            if (middle := end[left]) < len(end) and (size := end[middle] - left) <= self.longest and (p := table[left, size]) >= 0:
+                heapq.heappush(queue, (int(self.rank[p]) << 40) | (left << 8) | size)
+
+        following = next(ordered, None)
+        while queue or following is not None:
+            if following is not None and (not queue or following < queue[0]):
+                pair, following = following, next(ordered, None)
+            else:
+                pair = heapq.heappop(queue)
+            left, size = (pair >> 8) & 0xFFFFFFFF, pair & 0xFF
+            if (middle := end[left]) and middle < len(end) and end[middle] == left + size:
+                end[left], end[middle] = left + size, 0  # no symbol starts in the middle any more
+                if left + size < len(end):
+                    before[left + size] = left
+                    offer(left)
+                if before[left] >= 0:
+                    offer(before[left])
+        ends = np.frombuffer(end, np.int32)
+        starts = np.flatnonzero(ends)
+        return starts + lo, ends[starts] + lo
 
     def learn(self, words: list[str]) -> None:
         """Encodes new words and remembers them."""
@@ -173,6 +188,7 @@ class Pieces:
         whole = np.minimum.reduceat(ids, low) >= 0
         for word, a, b, known in zip(words, low.tolist(), high.tolist(), whole.tolist(), strict=True):
             self.known[word] = raw[4 * a : 4 * b] if known else self.spell(word, ids[a:b].tolist(), (start[a:b] - start[a]).tolist())
+            self.kept += 200 + 4 * len(word) + len(self.known[word])
 
     def spell(self, word: str, ids: list[int], starts: list[int]) -> bytes:
         """The ids with each missing one (-1) replaced by those of its character's bytes."""
@@ -188,8 +204,9 @@ class Pieces:
                 group.append(self.word.findall(self.model.normalize(texts[at] or "")))
                 held += len(texts[at] or "")
                 at += 1
-            if len(self.known) > self.keep_words:
+            if self.kept > self.keep_bytes:
                 self.known.clear()
+                self.kept = 0
             new, size = [], 0
             for word in {w for words in group for w in words} - self.known.keys():
                 new.append(word)
@@ -206,8 +223,8 @@ class Pieces:
         return b"".join([self.written[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
-def with_column(df: DataFrame, name: str, kind: ArrayType | StringType) -> StructType:
-    return StructType([f for f in df.schema.fields if f.name != name] + [StructField(name, kind)])
+def with_column(schema: StructType, name: str, kind: ArrayType | StringType) -> StructType:
+    return StructType([f for f in schema.fields if f.name != name] + [StructField(name, kind)])
 
 
 def put(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -216,19 +233,34 @@ def put(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return batch.append_column(name, values)
 
 
-def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Adds (or replaces) column `ids`, the model's token ids of each text; null for null."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, chars: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about `chars` bytes of text each; one text is never cut."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        bounds = np.unique([0, *np.flatnonzero(np.diff(sizes // chars)) + 1, batch.num_rows])
+        for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            yield batch.slice(lo, hi - lo)
+
+
+def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Adds (or replaces) column `ids`, the model's token ids of each text; null for null. With
+    `decoded`, a column of that name gets the text that the ids stand for, in the same pass."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
-        for batch in batches:
+        for batch in slices(batches, text):
             texts = batch.column(text).to_pylist()
             parts = list(pieces.encode(texts))
             ends = np.cumsum([0] + [len(p) // 4 for p in parts]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)),
                                              mask=pa.array([t is None for t in texts], pa.bool_()))
-            yield put(batch, ids, lists)
+            batch = put(batch, ids, lists)
+            if decoded:
+                back = [None if t is None else pieces.decode(np.frombuffer(p, np.int32).tolist()) for t, p in zip(texts, parts, strict=True)]
+                batch = put(batch, decoded, pa.array(back, pa.string()))
+            yield batch
 
-    return documents.mapInArrow(run, with_column(documents, ids, ArrayType(IntegerType())))
+    schema = with_column(documents.schema, ids, ArrayType(IntegerType()))
+    return documents.mapInArrow(run, with_column(schema, decoded, StringType()) if decoded else schema)
 
 
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -238,4 +270,4 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "deco
         for batch in batches:
             yield put(batch, text, pa.array([None if x is None else pieces.decode(x) for x in batch.column(ids).to_pylist()], pa.string()))
 
-    return encoded.mapInArrow(run, with_column(encoded, text, StringType()))
+    return encoded.mapInArrow(run, with_column(encoded.schema, text, StringType()))

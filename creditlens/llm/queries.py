@@ -85,8 +85,7 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text again."""
-    model = read_model()
-    back = pieces.decode(pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    back = pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), read_model(), decoded="decoded")
     return back.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
 
 
