@@ -159,14 +159,13 @@ def spans(text: str | None, formats: list[Automaton]) -> list[tuple[int, int, in
 
 def scan(documents: DataFrame, formats: list[Automaton]) -> DataFrame:
     """Per document: doc_id and `found`, an array of (start, kind, end); offsets are in code points,
-    ends exclusive. Null and empty texts have none."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "found": [
-                [{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans(t, formats)] for t in batch.text]})
+    ends exclusive. Null and empty texts have none. Every row is a document of its own, also where its
+    doc_id is null or repeated."""
+    @F.pandas_udf("array<struct<start: int, kind: string, end: int>>")
+    def find(text: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans(t, formats)] for t in text], dtype=object)
 
-    return documents.select("doc_id", "text").mapInPandas(
-        find, "doc_id long, found array<struct<start: int, kind: string, end: int>>")
+    return documents.select("doc_id", find("text").alias("found"))
 
 
 def redact(documents: DataFrame, formats: list[Automaton], mark: str = "[SECRET]") -> DataFrame:

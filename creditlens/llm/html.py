@@ -7,11 +7,11 @@ without navigation, headers, footers, sidebars, adverts, notices, forms, scripts
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.S)
 RAW = re.compile(r"</(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>", re.I)
@@ -93,9 +93,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """Per page: page_id, url and text, which is empty for null html and pages without text."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": [main_text(h) for h in batch.html]})
+    """Per page: page_id, url and text, which is empty for null html and pages without text. Every row
+    is a page of its own, also where its page_id is null or repeated."""
+    @F.pandas_udf("string")
+    def text(html: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h) for h in html], dtype=object)
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, "page_id long, url string, text string")
+    return pages.select("page_id", "url", text("html").alias("text"))

@@ -8,7 +8,6 @@ the least total loss under the classifiers' margins.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from creditlens.llm.counts import bucket_counts
 
 BUCKETS = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 # Bytes of letters stay, anything else counts as a space.
 FOLD = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
@@ -63,7 +61,8 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarra
 
     Reads the text alone. Null texts, texts without a letter, and all texts under a model without
     languages get `und` with score 0. `evidence` caps how many sequences' worth of margin a long
-    text may claim, which keeps scores comparable.
+    text may claim, which keeps scores comparable. Every row is a document of its own, also where its
+    doc_id is null or repeated.
     """
     languages, codes, weights = model
 
@@ -79,12 +78,9 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarra
         close = len(order) > 1 and chance[order[0]] - chance[order[1]] < margin
         return languages[order[0]], float(chance[order[0]]), bool(close)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [decode(t) if t and languages and LETTER.search(t) else ("und", 0.0, True) for t in batch.text]
-            out = pd.DataFrame(found, columns=["lang_pred", "score", "ambiguous"])
-            out.insert(0, "doc_id", batch.doc_id.to_numpy())
-            yield out
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    def predict(text: pd.Series) -> pd.DataFrame:
+        found = [decode(t) if languages and any(map(str.isalpha, t or "")) else ("und", 0.0, True) for t in text]
+        return pd.DataFrame(found, columns=["lang_pred", "score", "ambiguous"])
 
-    return documents.select("doc_id", "text").mapInPandas(
-        predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    return documents.select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.llm.counts import bucket_counts
@@ -145,7 +145,7 @@ def fit(training: DataFrame, labels: DataFrame, lexicons: Sequence[str] = LEXICO
     rows = chosen.select("doc_id", "text").mapInPandas(examples, "words array<int>, toxic double").toPandas()
     weights = np.zeros(1 << BITS, np.float32)
     weights[words], bias = regress([np.asarray(w, np.int32) for w in rows.words], rows.toxic.to_numpy(), len(words))
-    scored = score(known, (weights, bias)).join(known.select("doc_id", "toxic"), "doc_id").select("score", "toxic").toPandas()
+    scored = known.select(chance_of((weights, bias))("text").alias("score"), "toxic").toPandas()
     return weights, bias - best_cut(scored.score.to_numpy(float), scored.toxic.to_numpy(int))
 
 
@@ -205,15 +205,21 @@ def regress(texts: list[np.ndarray], target: np.ndarray, features: int, rounds:
     return w, float(bias)
 
 
-def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """Per document: doc_id, score (0 to 1) and predicted (1 from a half on). Reads the text alone;
-    null and empty texts get the score of a text without telling words."""
+def chance_of(model: tuple[np.ndarray, float]) -> Callable[[str], Column]:
+    """A function of a text column: the probability that each text is toxic."""
     weights, bias = model
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            total = np.array([bias + float(weights[b].sum()) for b in word_buckets(list(batch.text))])
-            chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-            yield pd.DataFrame({"doc_id": batch.doc_id, "score": chance, "predicted": (chance >= 0.5).astype("int32")})
+    @F.pandas_udf("double")
+    def chance(text: pd.Series) -> pd.Series:
+        total = np.array([bias + float(weights[b].sum()) for b in word_buckets(list(text))])
+        return pd.Series(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+
+    return chance
 
-    return documents.select("doc_id", "text").mapInPandas(predict, "doc_id long, score double, predicted int")
+
+def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """Per document: doc_id, score (0 to 1) and predicted (1 from a half on). Reads the text alone;
+    null and empty texts get the score of a text without telling words. Every row is a document of its
+    own, also where its doc_id is null or repeated."""
+    return documents.select("doc_id", chance_of(model)("text").alias("score")).select(
+        "*", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -17,7 +17,7 @@ from creditlens.llm.counts import bucket_counts
 
 ORDER, BITS = 5, 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Parts that mark a URL, from its host to its end, as a rejected example for training.
+#: Words that mark a URL as a rejected example for training, where no better examples are given.
 REJECTED = ("casino", "pills", "bets", "adult", "spam", "porn", "xxx", "viagra", "poker", "warez", "escort")
 
 
@@ -66,41 +66,46 @@ def likelihood(found: np.ndarray, counts: np.ndarray, weight: float = 2.0) -> fl
     return float(np.log(chance).sum())
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], rejected: Sequence[str] = REJECTED) -> DataFrame:
+def word_examples(pages: DataFrame, rejected: Sequence[str] = REJECTED) -> DataFrame:
+    """(url, verdict) of all URLs: block those that hold one of the words, also in the plural, allow the others."""
+    words = F.split(after_scheme(F.col("url")), "[^a-z]+")
+    bad = F.arrays_overlap(words, F.array(*[F.lit(w + end) for w in rejected for end in ("", "s")]))
+    return pages.select("url", F.when(bad, "block").otherwise("allow").alias("verdict"))
+
+
+def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], examples: DataFrame | None = None) -> DataFrame:
     """Per page: page_id, host, path, rule, verdict, ratio.
 
+    The models learn from `examples` (url, verdict `allow` or `block`), by default the pages' own URLs
+    with labels from `word_examples`. One URL in four is kept out of training and calibrates the threshold.
+
     `ratio` is the difference in log-likelihood per character (above 0: more like accepted URLs), null
     for a URL with nothing after its scheme. Where no rule fits, a ratio below 0 blocks; without a ratio, or
-    without examples of both kinds, the page is allowed. `url` may be null or repeat.
+    without examples of both kinds, the page is allowed. `page_id` and `url` may be null or repeat.
     """
-    host, path = parts(F.col("url"))
-    split = pages.select("page_id", host.alias("host"), path.alias("path"), after_scheme(F.col("url")).alias("text"))
-    bad = F.lit(False)
-    for word in rejected:
-        bad = bad | F.col("text").contains(word)
-    labelled = split.where("text != ''").select(F.when(bad, "block").otherwise("allow").alias("label"), "text")
-    counts = bucket_counts(labelled, lambda texts: (g.ravel() for g in grams(texts)), 1 << BITS)
+    labelled = (word_examples(pages) if examples is None else examples).select(
+        F.col("verdict").alias("label"), after_scheme(F.col("url")).alias("text")).where("text != ''")
+    kept_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    counts = bucket_counts(labelled.where(~kept_out), lambda texts: (g.ravel() for g in grams(texts)), 1 << BITS)
     accepted, refused = counts.get("allow"), counts.get("block")
 
-    def ratio(text: str) -> float | None:
+    @F.pandas_udf("double")
+    def ratio(text: pd.Series) -> pd.Series:
+        return pd.Series([difference(t) for t in text], dtype=float)
+
+    def difference(text: str) -> float | None:
         if accepted is None or refused is None or not text:
             return None
         found = next(grams([text]))
         return (likelihood(found, accepted) - likelihood(found, refused)) / (found.shape[1] - 1)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(ratio=pd.array([ratio(t) for t in batch.text], "Float64"))
-
-    def scored(df: DataFrame) -> DataFrame:
-        return df.mapInPandas(score, df.schema.simpleString()[7:-1] + ",ratio:double")
-
     # The threshold lies midway between the low end of accepted and the high end of rejected examples.
-    ends = {r.label: r.ends for r in scored(labelled).groupBy("label").agg(
-        F.percentile_approx("ratio", [0.05, 0.95]).alias("ends")).collect()}
+    ends = {r.label: r.ends for r in labelled.where(kept_out).select("label", ratio("text").alias("ratio")).groupBy("label").agg(
+        F.percentile_approx("ratio", [0.05, 0.95]).alias("ends")).where("ends is not null").collect()}
     threshold = (ends["allow"][0] + ends["block"][1]) / 2 if len(ends) == 2 else 0.0
-    return scored(split).select(
+    host, path = parts(F.col("url"))
+    return pages.select("page_id", host.alias("host"), path.alias("path"),
+                        (ratio(after_scheme(F.col("url"))) - threshold).alias("ratio")).select(
         "page_id", "host", "path", by_rule(F.col("host"), F.col("path"), rules, 0).alias("rule"),
         F.coalesce(by_rule(F.col("host"), F.col("path"), rules, 1),
-                   F.when(F.col("ratio") < threshold, "block").otherwise("allow")).alias("verdict"),
-        (F.col("ratio") - threshold).alias("ratio"))
+                   F.when(F.col("ratio") < 0, "block").otherwise("allow")).alias("verdict"), "ratio")

@@ -27,7 +27,7 @@ FRAMES_A_TASK = 64
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One WARC record: a response with the payload, or a revisit with its HTTP header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -75,14 +75,16 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", fra
     """Writes a record per page (page_id, url, html) and returns the index.
 
     Index: page_id, path, frame, start (within the decompressed frame). Of pages with equal payloads
-    the one with the largest page_id is stored. Null html is an empty payload. Each attempt of a task
+    the one with the largest page_id is stored. Null html is an empty payload. Pages without page_id are
+    stored like others, and repeated ones each on their own. Each attempt of a task
     writes files of its own, and the index names those of the attempts that succeeded.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     twins = pages.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1")
     placed = pages.join(settled(twins.drop("n"), "twins"), "digest", "left").select(
-        "page_id", "url", "html", F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to"))
+        F.col("page_id").cast("string"), "url", "html",
+        F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept")).cast("string").alias("refers_to"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -112,7 +114,7 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", fra
                     name = f"{root}/{uuid.uuid4().hex}.warc.zst"
                     out = store.open_output_stream(name, compression=None)
                 index.append((page, name, len(frames), held))
-                frame.append(record(page, url, html.encode("utf-8"), None if pd.isna(kept) else int(kept), date))
+                frame.append(record(page or "", url, html.encode("utf-8"), kept, date))
                 held += len(frame[-1])
                 if held >= frame_bytes:
                     end_frame()
@@ -121,7 +123,8 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", fra
         if out is not None:
             yield end_file()
 
-    return settled(placed.mapInPandas(pack, "page_id long, path string, frame int, start long"), "archive-index")
+    return settled(placed.mapInPandas(pack, "page_id string, path string, frame int, start long").withColumn(
+        "page_id", F.col("page_id").cast("long")), "archive-index")
 
 
 def fetch(index: DataFrame, folder: str) -> DataFrame:
@@ -143,18 +146,18 @@ def fetch(index: DataFrame, folder: str) -> DataFrame:
                 for start in starts:
                     head, http, payload, _ = parse(data, start)
                     other = head.get("WARC-Refers-To")
-                    rows.append((int(head["WARC-Record-ID"][10:-1]), head.get("WARC-Target-URI"),
+                    rows.append((head["WARC-Record-ID"][10:-1] or None, head.get("WARC-Target-URI"),
                                  int(re.search(rb"Content-Length: (\d+)", http)[1]), head["WARC-Payload-Digest"][5:],
-                                 head["WARC-Type"], other and int(other[10:-1]), None if other else payload))
+                                 head["WARC-Type"], other and other[10:-1], None if other else payload))
                 yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
-                                                  "refers_to", "payload"]).astype({"refers_to": "Int64"})
+                                                  "refers_to", "payload"])
 
     # The index is small beside the frames it leads to, so its own size must not set the number of tasks.
     tasks = -(-index.select("path", "frame").distinct().count() // FRAMES_A_TASK)
     return index.repartition(max(tasks, 1), "path", "frame").groupBy("path", "frame").agg(
         F.collect_list("start").alias("starts")).mapInPandas(
-        read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-              "refers_to long, payload binary")
+        read, "page_id string, url string, payload_bytes long, payload_digest string, record_type string, "
+              "refers_to string, payload binary").withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
 
 
 def archive_folder(df: DataFrame) -> str:
