@@ -6,13 +6,12 @@ order instead: totals run within each range, and each range starts from the sum
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.sources.store import shared_dir
+from creditlens.sources.store import stored_once
 
 
 def sorted_ranges(rows: DataFrame, *order: str) -> DataFrame:
@@ -21,10 +20,8 @@ def sorted_ranges(rows: DataFrame, *order: str) -> DataFrame:
     They are written to the cluster's shared folder, as another run would draw other bounds. Rows that
     are equal in `order` may end up in several ranges, so that very common values are spread as well.
     """
-    folder = f"{shared_dir(rows.sparkSession)}/ranges-{uuid.uuid4().hex}"
     ranged = rows.withColumn("part", F.spark_partition_id()).repartitionByRange(*order, "part")
-    ranged.withColumn("part", F.spark_partition_id()).write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+    return stored_once(ranged.withColumn("part", F.spark_partition_id()), "ranges")
 
 
 def running_sums(ranges: DataFrame, by: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:

@@ -147,10 +147,8 @@ def snapshot_day_change(snapshots: DataFrame, day: dt.date = dt.date(2018, 12, 1
     per day, instead of two roll-ups and a full outer join.
     """
     d = F.col("snapshot_date")
-    # Rows sharing an order and a day are copies: distinct over these columns is distinct rows.
     rows = snapshots.where(d.isin(date_literal(day), date_literal(prev))
-                           & F.col("user_id").isNotNull()).select(
-        "order_id", "snapshot_date", "user_id", "outstanding_cents").distinct()
+                           & F.col("user_id").isNotNull()).distinct()
     out = F.col("outstanding_cents")
     per_user = rows.groupBy("user_id").agg(
         F.sum(F.when(d == date_literal(prev), out)).alias("prev"),
@@ -257,13 +255,9 @@ def delinquency_roll_forecast(snapshots: DataFrame, prev: dt.date = dt.date(2018
 
 
 def dpd_bucket_distribution(snapshots: DataFrame) -> DataFrame:
-    """Orders, borrowers and balances per lateness bucket on each snapshot day.
-
-    Counts distinct snapshot rows; rows sharing an order and a snapshot day are copies, so only
-    the columns used here take part in the de-duplication shuffle.
-    """
-    rows = snapshots.select("order_id", "snapshot_date", "user_id", "days_overdue",
-                            "outstanding_cents").distinct().withColumn("bucket", lateness_bucket())
+    """Orders, borrowers and balances per lateness bucket on each snapshot day, over distinct
+    snapshot rows."""
+    rows = snapshots.distinct().withColumn("bucket", lateness_bucket())
     keys = ["snapshot_date", "bucket"]
     orders = entity_measures(rows, keys, "order_id", counts={"orders": None},
                              sums={"out_c": F.col("outstanding_cents")})
@@ -402,11 +396,10 @@ def decision_scene_daily(logs: DataFrame) -> DataFrame:
 def late_log_arrivals(logs: DataFrame) -> DataFrame:
     """Log days that received records made on earlier days, with the delay.
 
-    Counts distinct log rows. Rows sharing a record id are copies of one record, so distinct
-    (record, log day, decision time) triples are the distinct rows, and the payload text
-    (up to kilobytes per row) is never shuffled.
+    Counts distinct log rows. Payloads (up to kilobytes each) are compared by their SHA-256, so the
+    text itself is never shuffled.
     """
-    rows = logs.select("record_id", "log_date", "logged_at").distinct()
+    rows = logs.withColumn("payload", F.sha2("payload", 256)).distinct()
     late = _is_late()
     return rows.groupBy("log_date").agg(
         count_where(late).alias("late_rows"),

@@ -15,7 +15,7 @@ def customer_master(profiles: DataFrame, applications: DataFrame, orders: DataFr
     """One row per customer found in any of the tables: profile, applications, orders and debt.
 
     Of several profile rows the one with the latest authorisation date counts, then the largest by
-    its columns in turn (NULL is lowest). Repeated applications and instalments count once.
+    its columns in turn (NULL is lowest). Repeated applications, orders and instalments count once.
 
     Every table is rolled up to the customer first; the four roll-ups are then stacked and merged,
     so a customer with very many rows is one row before the last shuffle.
@@ -25,7 +25,7 @@ def customer_master(profiles: DataFrame, applications: DataFrame, orders: DataFr
         F.max(F.struct(F.col("auth_date").alias("latest"), *profiles.columns)).alias("p"))
     applied = entity_measures(applications, ["user_id"], "application_id",
                               counts={"applications": None, "approved_applications": approved})
-    booked = orders.groupBy("user_id").agg(
+    booked = orders.distinct().groupBy("user_id").agg(
         F.count(F.when(approved & (F.col("total_amount") > 0), 1)).alias("orders"),
         F.min(F.when(approved & (F.col("total_amount") > 0), F.col("created_at"))).alias("first_order_at"))
     debt = repayments.distinct().groupBy("user_id").agg(
@@ -63,8 +63,9 @@ def application_context(applications: DataFrame, logs: DataFrame, orders: DataFr
     counts = logs.where((F.col("scene") == policy.MULTI_LENDER_SCENE) & F.col("logged_at").isNotNull()).select(
         "user_id", F.col("logged_at").alias("at"), F.lit(0).alias("place"), number.alias("number")).where(
         "number is not null").withColumn("known", F.struct("at", "number")).drop("number")
-    late = repayments.where("days_overdue >= 30 or repaid_days_overdue >= 30").select(
-        "user_id", "order_id", "installment_no", "due_date").distinct().select(
+    # An instalment that is listed with several due dates was late once, from the earliest on.
+    late = repayments.where("days_overdue >= 30 or repaid_days_overdue >= 30").groupBy(
+        "user_id", "order_id", "installment_no").agg(F.min("due_date").alias("due_date")).select(
         "user_id", F.date_add("due_date", 30).cast("timestamp_ntz").alias("at"), F.lit(0).alias("place"),
         F.lit(1).alias("late"))
     # At the same time, log records and lateness come before an application, and orders after it.

@@ -79,7 +79,7 @@ def delinquency_history(repayments: DataFrame, orders: DataFrame, as_of: dt.date
                              lambda d: F.last_day(d))
     report_days = F.concat(F.filter(month_ends, lambda d: (d <= F.col("end")) & (d < today)),
                            F.when(F.col("end") == today, F.array(today)).otherwise(F.array().cast("array<date>")))
-    products = orders.select("order_id", "product_id")
+    products = orders.select("order_id", "product_id").distinct()
     per_order = (owed.join(products, "order_id", "left")
                  .select("order_id", "product_id", "principal_cents", "due_date", F.explode(report_days).alias("report_day"))
                  .groupBy("order_id", "product_id", "report_day")

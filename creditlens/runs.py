@@ -17,8 +17,10 @@ from creditlens.operators import cohorts, enrich, rollups
 from creditlens.plans import (
     analytics,
     approx,
+    borrowers,
     customer_records,
     customers,
+    decisions,
     funnel,
     history,
     jobs,
@@ -28,6 +30,7 @@ from creditlens.plans import (
     portfolio,
     products,
     quality,
+    sampling,
     scoring,
 )
 from creditlens.policy import DEFAULT_RUN as RUN
@@ -35,6 +38,7 @@ from creditlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from creditlens.sources.store import replace_table, shared_dir, store_dir
 from creditlens.sources.tables import SourceTables
 from creditlens.streaming import jobs as streams
+from creditlens.streaming import missed_payments
 
 
 def manager_overdue_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,6 +531,67 @@ def balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.balance_reconciliation(t.order_snapshots, t.repayments, RUN.today)
 
 
+def time_to_first_30_late(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans not yet thirty days late, per product and month since booking."""
+    t = SourceTables(spark, source_dir)
+    return borrowers.time_to_first_30_late(t.loan_orders, t.repayments, RUN.today)
+
+
+def linked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of customers tied together by orders that name more than one of them."""
+    t = SourceTables(spark, source_dir)
+    return borrowers.linked_customers(t.loan_orders, t.repayments)
+
+
+def balance_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact rank of every borrower by money owed."""
+    return borrowers.balance_percentiles(SourceTables(spark, source_dir).repayments)
+
+
+def decision_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bursts of risk-engine decisions per user."""
+    return decisions.decision_sessions(SourceTables(spark, source_dir).decision_logs)
+
+
+def decision_volume_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a scene's daily volume moves to a new level."""
+    return decisions.decision_volume_shifts(SourceTables(spark, source_dir).decision_logs)
+
+
+def distinct_users_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a small summary of each day's users and estimates those of all ranges of months from it."""
+    summaries = decisions.store_user_summaries(SourceTables(spark, source_dir).decision_logs)
+    return decisions.distinct_users_any_range(summaries)
+
+
+def applicant_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's applicants differ from those of the month before."""
+    t = SourceTables(spark, source_dir)
+    context = customer_records.application_context(t.credit_applications, t.decision_logs, t.loan_orders, t.repayments)
+    return sampling.applicant_drift(t.credit_applications, context)
+
+
+def audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty booked orders of every product and sales district, the same on every run."""
+    t = SourceTables(spark, source_dir)
+    return sampling.audit_sample(t.loan_orders, t.user_regions)
+
+
+def lateness_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequent sequences of lateness before an order is first thirty days late."""
+    return sampling.lateness_paths(SourceTables(spark, source_dir).repayments, RUN.today)
+
+
+def stream_missed_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams due dates and payments through the alerts job and reads the instalments missed."""
+    run = _stream_run_dir(spark, "missed_payments")
+    events = missed_payments.payment_events(SourceTables(spark, source_dir).repayments, RUN.today)
+    events.write.parquet(f"{run}/events")
+    stream = streams.stream_table(spark, f"{run}/events", events.schema)
+    _await(missed_payments.start_missed_payments(stream, f"{run}/sink", f"{run}/checkpoint"))
+    return missed_payments.read_missed_payments(spark, f"{run}/sink")
+
+
 def _stream_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a stream job under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/streams/{name}/{uuid.uuid4().hex}"

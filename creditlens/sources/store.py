@@ -44,6 +44,17 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read again.
+
+    Its lineage ends there, so the loss of an executor costs no recomputation, and Spark plans with
+    the table's real size. The files stay, as checkpoints do, until the folder is cleared.
+    """
+    path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_dir(spark: SparkSession, name: str) -> str:
     """Default folder of a named store under the warehouse."""
     return f"{warehouse_dir(spark)}/creditlens_store/{name}"

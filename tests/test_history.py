@@ -6,24 +6,15 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from helpers import frame, plain
+
 from creditlens.operators.enrich import product_order_detail
 from creditlens.plans import customer_records, funnel, history, manager_risk, products
-from creditlens.sources.schemas import SCHEMAS
 from creditlens.sources.store import replace_table
 
 D, TS = dt.date, dt.datetime
 
 
-def frame(spark, table, rows):
-    """Rows given as dicts of the columns that matter; the rest are NULL."""
-    schema = SCHEMAS[table]
-    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
-
-
-def plain(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
-
-
 def test_customer_master_takes_one_profile_and_counts_once(spark):
     profiles = frame(spark, "user_profiles", [
         dict(user_id=1, manager_id=9, auth_date=D(2018, 1, 1), user_type=220),
@@ -35,7 +26,7 @@ def test_customer_master_takes_one_profile_and_counts_once(spark):
         dict(application_id=4, user_id=None, state=350)])
     orders = frame(spark, "loan_orders", [
         dict(order_id=1, user_id=2, state=350, total_amount=0, created_at=TS(2018, 1, 1)),
-        dict(order_id=2, user_id=2, state=360, total_amount=5, created_at=TS(2018, 3, 1))])
+        *[dict(order_id=2, user_id=2, state=360, total_amount=5, created_at=TS(2018, 3, 1))] * 2])  # a repeated row
     rep = dict(user_id=2, order_id=2, installment_no=1, outstanding_cents=250, days_overdue=3)
     reps = frame(spark, "repayments", [rep, rep, dict(rep, installment_no=2, days_overdue=None)])
     got = {r.user_id: r for r in customer_records.customer_master(profiles, apps, orders, reps).collect()}
@@ -62,7 +53,7 @@ def test_application_context_sees_only_what_came_before(spark):
     orders = frame(spark, "loan_orders", [dict(order_id=i, user_id=1, state=s, created_at=t) for i, s, t in (
         (1, 350, TS(2018, 4, 1)), (2, 350, at), (3, 300, TS(2018, 4, 1)))])
     late = dict(user_id=1, order_id=1, installment_no=1, due_date=D(2018, 4, 10), repaid_days_overdue=30)
-    reps = frame(spark, "repayments", [late, late, dict(late, installment_no=2, due_date=D(2018, 4, 11)),
+    reps = frame(spark, "repayments", [late, late, dict(late, due_date=D(2018, 4, 9)), dict(late, installment_no=2, due_date=D(2018, 4, 11)),
                                        dict(late, installment_no=3, repaid_days_overdue=29)])
     got = {r.application_id: tuple(r)[4:] for r in
            customer_records.application_context(apps, logs, orders, reps).collect()}
@@ -100,7 +91,7 @@ def test_delinquency_history_follows_instalments(spark):
         dict(owed, installment_no=2, outstanding_cents=1, due_date=D(2018, 12, 8)),
         dict(owed, order_id=7, installment_no=1, due_date=D(2019, 1, 30)),  # repaid early, on an unknown day
         dict(owed, order_id=8, installment_no=1, outstanding_cents=5, created_at=TS(2018, 12, 16))])
-    orders = frame(spark, "loan_orders", [dict(order_id=1, product_id=3)])
+    orders = frame(spark, "loan_orders", [dict(order_id=1, product_id=3)] * 2)  # a repeated row
     got = {(r.report_day, r.product_id): tuple(r)[2:] for r in
            history.delinquency_history(reps, orders, D(2018, 12, 15)).collect()}
     assert got == {
