@@ -1,9 +1,10 @@
 """Finds credentials in texts: by fixed formats, and by formats learned from the credentials found.
 
 For each kind of credential a probabilistic automaton is inferred: the found values form a prefix
-tree over classes of characters, and states whose outgoing and ending frequencies are statistically
-compatible are merged. Other strings that mix letters and digits are then scored by how likely an
-automaton is to write them.
+tree over classes of characters, and states at the same place of the string whose outgoing and ending
+frequencies are statistically compatible are merged. So an automaton keeps the lengths and the order
+that it has seen. Other strings that mix letters and digits are then scored by how likely an automaton
+is to write them, and names made of ordinary words are told apart by the letters that follow each other.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,16 @@ CLASSES = str.maketrans({c: k for k, chars in {
     for c in chars})
 
 
+#: a to z as 1 to 26, also from capitals; anything else is 0.
+LETTERS = np.array([c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 0 for c in range(256)])
+
+
+def letter_pairs(text: str) -> np.ndarray:
+    """Every two neighbours of the text that are both letters, as one number each."""
+    codes = LETTERS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+    return (codes[:-1] * 27 + codes[1:])[(codes[:-1] > 0) & (codes[1:] > 0)]
+
+
 def fixed(text: str) -> list[tuple[int, int, int, str]]:
     """(start, kind, end, value) of every credential in one of the fixed formats, in order."""
     found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -38,8 +50,10 @@ def fixed(text: str) -> list[tuple[int, int, int, str]]:
 class Automaton:
     """A probabilistic automaton over character classes, inferred from sample strings."""
 
-    def __init__(self, values: list[str], alpha: float = 0.05) -> None:
+    def __init__(self, values: list[str], pairs: np.ndarray | None = None, alpha: float = 0.05) -> None:
+        """`pairs` counts the letter pairs of ordinary text; without it every string is as unlike words."""
         self.next: list[dict[str, int]] = [{}]
+        self.depth = [0]
         self.used: list[dict[str, int]] = [{}]  # "" counts the strings that end here
         for value in values:
             state = 0
@@ -48,14 +62,19 @@ class Automaton:
                 if c not in self.next[state]:
                     self.next[state][c] = len(self.next)
                     self.next.append({})
+                    self.depth.append(self.depth[state] + 1)
                     self.used.append({})
                 state = self.next[state][c]
             self.used[state][""] = self.used[state].get("", 0) + 1
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
         self.merge()
         self.total = [sum(u.values()) for u in self.used]
-        scores = sorted(self.score(v) for v in values)
-        self.least = scores[len(scores) // 20] if scores else math.inf
+        self.usual = np.zeros(27 * 27)
+        if pairs is not None:
+            table = pairs.reshape(27, 27) + 1.0
+            self.usual = np.log(26 * table / table.sum(axis=1, keepdims=True)).ravel()
+        scores, wordy = sorted(self.score(v) for v in values), sorted(self.wordiness(v) for v in values)
+        self.least, self.most = (scores[len(scores) // 50], wordy[-1 - len(wordy) // 50]) if values else (math.inf, 0.0)
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether two states and all that follows them could have one distribution."""
@@ -76,7 +95,7 @@ class Automaton:
             for c, child in list(self.next[kept[at]].items()):
                 if child in kept:
                     continue
-                twin = next((k for k in kept if self.compatible(k, child)), None)
+                twin = next((k for k in kept if self.depth[k] == self.depth[child] and self.compatible(k, child)), None)
                 if twin is None:
                     kept.append(child)
                     continue
@@ -96,31 +115,52 @@ class Automaton:
                 at = next((i for i, k in enumerate(kept) if any(x not in kept for x in self.next[k].values())), at)
 
     def score(self, value: str) -> float:
-        """Mean log-likelihood per character, the end included; unseen steps cost much."""
+        """Mean log-likelihood per character, the end included. Unseen steps cost much, and a string that
+        ends where none did is none of this format."""
         state, total = 0, 0.0
         for c in [*value.translate(CLASSES), ""]:
+            ended = c in self.used[state]
             total += math.log(max(self.used[state].get(c, 0) / max(self.total[state], 1), 1e-4))
             state = self.next[state].get(c, 0)
-        return total / (len(value) + 1)
+        return total / (len(value) + 1) if ended else -math.inf
+
+    def wordiness(self, value: str) -> float:
+        """How much likelier the value's letters follow each other in ordinary words than by chance."""
+        found = letter_pairs(value)
+        return float(self.usual[found].mean()) if len(found) else 0.0
+
+    def accepts(self, value: str) -> bool:
+        """Whether the value is as likely, and as unlike words, as all but a few of the known ones."""
+        return self.score(value) >= self.least and self.wordiness(value) <= self.most
 
 
 def learn(documents: DataFrame, sample: int = 300) -> list[Automaton]:
     """An automaton per kind of credential in the documents.
 
-    All texts are searched; each automaton is inferred from at most `sample` distinct values of its
-    kind, those with the smallest hashes. Kinds with fewer than 20 values teach nothing.
+    All texts are searched, and the pairs of letters in all of them are counted. Each automaton is
+    inferred from at most `sample` distinct values of its kind, those with the smallest hashes. Kinds
+    with fewer than 20 values teach nothing.
     """
     def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = np.zeros(27 * 27, np.int64)
         for batch in batches:
-            yield pd.DataFrame([(k, v) for t in batch.text if t for _, k, _, v in fixed(t)], columns=["kind", "value"])
-
-    found = documents.select("text").mapInPandas(values, "kind int, value string").groupBy("kind", "value").agg(
-        F.xxhash64("value").alias("h")).persist()
+            texts = [t for t in batch.text if t]
+            for text in texts:
+                pairs += np.bincount(letter_pairs(text), minlength=len(pairs))
+            yield pd.DataFrame([(k, v, 1) for t in texts for _, k, _, v in fixed(t)], columns=["kind", "value", "n"])
+        there = np.flatnonzero(pairs)
+        yield pd.DataFrame({"kind": -1, "value": there.astype(str), "n": pairs[there]})
+
+    found = documents.select("text").mapInPandas(values, "kind int, value string, n long").groupBy("kind", "value").agg(
+        F.sum("n").alias("n"), F.xxhash64("value").alias("h")).persist()
     try:
+        pairs = np.zeros(27 * 27, np.int64)
+        for row in found.where("kind = -1").collect():
+            pairs[int(row.value)] = row.n
         samples = [[r.value for r in found.where(F.col("kind") == k).orderBy("h").limit(sample).collect()] for k in range(3)]
     finally:
         found.unpersist()
-    return [Automaton(s) for s in samples if len(s) >= 20]
+    return [Automaton(s, pairs) for s in samples if len(s) >= 20]
 
 
 def candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -153,7 +193,7 @@ def spans(text: str | None, formats: list[Automaton]) -> list[tuple[int, int, in
     text = text or ""
     found = [s[:3] for s in fixed(text)]
     learned = [(lo, 3, hi) for lo, hi in candidates(text, [(s, e) for s, _, e in found])
-               if any(f.score(text[lo:hi]) >= f.least for f in formats)]
+               if any(f.accepts(text[lo:hi]) for f in formats)]
     return sorted(found + learned)
 
 
