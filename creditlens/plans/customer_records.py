@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens import policy
 from creditlens.functions.columns import payload_token, segment_label, token_number, units
 from creditlens.operators.measures import entity_measures
+from creditlens.operators.scans import running_sums, sorted_ranges
+
+
+TIMELINE_TABLE = "customer_timeline"
+
+
+def latest_profiles(profiles: DataFrame) -> DataFrame:
+    """``(user_id, p)``: the profile row that counts of each user, as a struct.
+
+    Of several rows it is the one with the latest authorisation date, then the largest by its columns
+    in turn (NULL is lowest).
+    """
+    return profiles.groupBy("user_id").agg(F.max(F.struct(F.col("auth_date").alias("latest"), *profiles.columns)).alias("p"))
 
 
 def customer_master(profiles: DataFrame, applications: DataFrame, orders: DataFrame,
                     repayments: DataFrame) -> DataFrame:
     """One row per customer found in any of the tables: profile, applications, orders and debt.
 
-    Of several profile rows the one with the latest authorisation date counts, then the largest by
-    its columns in turn (NULL is lowest). Repeated applications, orders and instalments count once.
+    Repeated applications, orders and instalments count once.
 
     Every table is rolled up to the customer first; the four roll-ups are then stacked and merged,
     so a customer with very many rows is one row before the last shuffle.
     """
     approved = F.col("state") >= policy.APPROVED_STATE
-    profile = profiles.groupBy("user_id").agg(
-        F.max(F.struct(F.col("auth_date").alias("latest"), *profiles.columns)).alias("p"))
+    profile = latest_profiles(profiles)
     applied = entity_measures(applications, ["user_id"], "application_id",
                               counts={"applications": None, "approved_applications": approved})
     booked = orders.distinct().groupBy("user_id").agg(
@@ -94,3 +105,51 @@ def application_context(applications: DataFrame, logs: DataFrame, orders: DataFr
         F.col("known.at").alias("multi_lender_at"), F.col("known.number").alias("multi_lender_12mon"),
         F.coalesce("booked", F.lit(0)).cast("bigint").alias("prior_orders"),
         F.coalesce("late", F.lit(0)).cast("bigint").alias("prior_late_30"))
+
+
+def customer_timeline(applications: DataFrame, limits: DataFrame, grants: DataFrame, logs: DataFrame,
+                      orders: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Everything that happened to each customer, in one numbered sequence: applications, decisions,
+    limits, grants, orders and missed due dates.
+
+    Identical repeated rows of a table count once. Events are numbered over sorted ranges, so a
+    customer with very many events is spread over several tasks.
+    """
+    def events(rows: DataFrame, event: str, at: Column, ref: str | None = None, code: str | None = None,
+               cents: str | None = None) -> DataFrame:
+        return rows.where("user_id is not null").distinct().select(
+            "user_id", at.cast("timestamp_ntz").alias("event_at"), F.lit(event).alias("event"),
+            (F.col(ref) if ref else F.lit(None)).cast("bigint").alias("ref_id"),
+            (F.col(code) if code else F.lit(None)).cast("int").alias("code"),
+            (units(cents) if cents else F.lit(None)).cast("double").alias("amount")).where("event_at is not null")
+
+    missed = repayments.where("days_overdue >= 1 or repaid_days_overdue >= 1")
+    timeline = events(applications, "application", F.col("created_at"), "application_id", "state")
+    for part in (
+        events(limits, "base_limit", F.col("base_auth_at"), cents="credit_limit_cents"),
+        events(grants, "grant", F.col("auth_at"), cents="credit_limit_cents"),
+        events(logs.withColumn("payload", F.sha2("payload", 256)), "decision", F.col("logged_at"), "record_id", "scene"),
+        events(orders, "order", F.col("created_at"), "order_id", "state", "total_amount"),
+        events(missed, "missed_due", F.date_add("due_date", 1), "order_id", "installment_no", "principal_cents"),
+    ):
+        timeline = timeline.unionByName(part)
+    in_order = ["event_at", "event", "ref_id", "code", "amount"]
+    numbered = running_sums(sorted_ranges(timeline, "user_id", *in_order), ["user_id"], in_order, event_no=F.lit(1))
+    return numbered.select("user_id", "event_no", *in_order)
+
+
+CUSTOMER_TIMELINE_SQL = """
+WITH events AS (
+  SELECT user_id, created_at AS event_at, 'application' AS event, application_id AS ref_id, state AS code, NULL AS cents
+  FROM (SELECT DISTINCT * FROM credit_applications)
+  UNION ALL SELECT user_id, base_auth_at, 'base_limit', NULL, NULL, credit_limit_cents FROM (SELECT DISTINCT * FROM credit_limits)
+  UNION ALL SELECT user_id, auth_at, 'grant', NULL, NULL, credit_limit_cents FROM (SELECT DISTINCT * FROM credit_grants)
+  UNION ALL SELECT user_id, logged_at, 'decision', record_id, scene, NULL FROM (SELECT DISTINCT * FROM decision_logs)
+  UNION ALL SELECT user_id, created_at, 'order', order_id, state, total_amount FROM (SELECT DISTINCT * FROM loan_orders)
+  UNION ALL SELECT user_id, due_date + INTERVAL 1 DAY, 'missed_due', order_id, installment_no, principal_cents
+  FROM (SELECT DISTINCT * FROM repayments) WHERE days_overdue >= 1 OR repaid_days_overdue >= 1)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY event_at, event, ref_id NULLS FIRST, code NULLS FIRST,
+                                   cents NULLS FIRST) AS event_no,
+       event_at, event, ref_id, code, CAST(cents AS DOUBLE) / 100 AS amount
+FROM events WHERE user_id IS NOT NULL AND event_at IS NOT NULL
+"""

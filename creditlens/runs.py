@@ -21,7 +21,9 @@ from creditlens.plans import (
     customer_records,
     customers,
     decisions,
+    features,
     funnel,
+    handover,
     history,
     jobs,
     loads,
@@ -525,6 +527,32 @@ def delinquency_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.delinquency_history(t.repayments, t.loan_orders, RUN.today)
 
 
+def loss_allowance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of today's debt is expected to become more than 180 days late, per product and stage."""
+    t = SourceTables(spark, source_dir)
+    return history.loss_allowance(t.repayments, t.loan_orders, RUN.today)
+
+
+def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the stored timeline of every customer and return it."""
+    t = SourceTables(spark, source_dir)
+    return replace_table(customer_records.customer_timeline(
+        t.credit_applications, t.credit_limits, t.credit_grants, t.decision_logs, t.loan_orders, t.repayments),
+        customer_records.TIMELINE_TABLE)
+
+
+def reassign_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the manager links after a handover, and return the customers handed over."""
+    t = SourceTables(spark, source_dir)
+    return handover.reassign_customers(t.user_managers, t.managers, t.user_profiles)
+
+
+def feature_power(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each logged feature tells later late loans from the others."""
+    t = SourceTables(spark, source_dir)
+    return features.feature_power(t.decision_logs, t.loan_orders, t.repayments, RUN.today)
+
+
 def balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders on which today's snapshot and the instalments disagree, per failed check."""
     t = SourceTables(spark, source_dir)
