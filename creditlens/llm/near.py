@@ -4,7 +4,11 @@ Texts with the same words form one class, so copies are never paired. Each class
 minimum hashes, cut into trees of an LSH forest: classes that share a prefix of a tree are
 candidates. Prefixes start at full depth and are shortened until the forest's expected recall at the
 threshold reaches the target. Within a prefix every class is tied to the smallest one only; the
-connected candidates are then brought together and compared exactly, large sets of them in blocks.
+connected candidates are then brought together and compared exactly.
+
+Pages of one template may chain into a crowded group, though few of them are similar enough. Such a
+group is first taken apart by the rarest shingles of its texts: two sets that reach the threshold have
+one of these in common, so no link is lost. What then still hangs together is compared in blocks.
 
 Candidates grow with the corpus, so joins with them ask for a merge join: one plan at every size, and
 no broadcast without a bound.
@@ -21,10 +25,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.llm.counts import bucket_counts
 from creditlens.llm.native import keyed, settled
 from creditlens.llm.words import BASE, mix, shingles, word_hashes
 
 BLOCK_TEXTS, BLOCK_CHARS = 1024, 8 << 20
+COUNTER_BITS, SALTS = 18, 32
 
 
 def prefix_depth(threshold: float, trees: int, recall: float, deepest: int = 16) -> int:
@@ -67,6 +73,13 @@ def signatures(rows: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
         sign, "key long, unnamed boolean, doc_id long, words binary, chars long, prefixes array<long>")
 
 
+def ties(members: DataFrame) -> DataFrame:
+    """Edges (a, b) from every id of a prefix to the smallest one."""
+    leaders = members.groupBy("prefix").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return members.join(leaders.hint("merge"), "prefix").where("id > leader").select(
+        F.col("id").alias("a"), F.col("leader").alias("b"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, root) for every id in the edges (a, b), root being the smallest id connected to it.
 
@@ -93,6 +106,44 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def in_blocks(groups: DataFrame) -> DataFrame:
+    """Adds the number of blocks in which the texts of each one's group are compared."""
+    return groups.join(groups.groupBy("root").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks")), "root")
+
+
+def rarest(found: np.ndarray, counts: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """So many of a set's rarest shingles that every set that is similar enough has one of its own among them.
+
+    `counts` only has to be the same for all sets: it counts shingles by the first bits of their hashes.
+    """
+    least_common = -(-threshold.numerator * len(found) // threshold.denominator)
+    order = np.lexsort((found, counts[found >> np.uint64(64 - COUNTER_BITS)]))
+    return found[order[: len(found) - least_common + 1]]
+
+
+def taken_apart(crowded: DataFrame, size: int, threshold: float) -> DataFrame:
+    """(id, root) of the texts (id, root, text) that may still be similar to others of their group."""
+    def buckets(texts: list[str]) -> Iterator[np.ndarray]:
+        for words in word_hashes(texts):
+            yield (shingles(words, size) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+    counts = bucket_counts(crowded.select(F.lit("").alias("label"), "text"), buckets, 1 << COUNTER_BITS)[""]
+    t = Fraction(threshold).limit_denominator(1000)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rare = [rarest(shingles(words, size), counts, t).view(np.int64) for words in word_hashes(list(batch.text))]
+            yield pd.DataFrame({"id": batch.id, "root": batch.root, "rare": rare})
+
+    members = settled(crowded.select("id", "root", "text").mapInPandas(pick, "id long, root long, rare array<long>").select(
+        "id", "root", F.explode("rare").alias("rare")).select("id", F.xxhash64("root", "rare").alias("prefix")), "rare-shingles")
+    # Texts of a common shingle meet in several parts first, and only the smallest of each part after that.
+    part = F.pmod(F.xxhash64("id"), F.lit(SALTS))
+    return components(ties(members.select("id", F.xxhash64("prefix", part).alias("prefix"))).unionByName(
+        ties(members.groupBy("prefix", part).agg(F.min("id").alias("id")).select("id", "prefix"))))
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Number of common members of each two sets."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -144,19 +195,18 @@ def similar_rows(rows: DataFrame, threshold: float = 0.8, size: int = 5, trees:
             "words", F.col("least.key").alias("id"), F.struct("least.unnamed", "least.doc_id", "least.key").alias("first"),
             F.col("least.chars").alias("chars"), F.col("least.prefixes").alias("prefixes"), "copies"), "classes")
 
-    members = classes.select("id", F.explode("prefixes").alias("prefix"))
-    leaders = members.groupBy("prefix").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    candidates = members.join(leaders.hint("merge"), "prefix").where("id > leader").select(
-        F.col("id").alias("a"), F.col("leader").alias("b"))
-    near = components(candidates).join(classes.select("id", "chars", "copies"), "id")
-    near = settled(near, "candidates")
-    blocks = near.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
-    placed = (near.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    tied = components(ties(classes.select("id", F.explode("prefixes").alias("prefix"))))
+    groups = settled(in_blocks(tied.join(classes.select("id", "chars", "copies"), "id")), "groups")
+    near = settled(groups.hint("merge").join(rows.select(F.col("key").alias("id"), "row.text"), "id"), "candidates")
+    crowded = near.where("blocks > 1")
+    if not crowded.isEmpty():
+        apart = in_blocks(taken_apart(crowded, size, threshold).join(crowded.select("id", "chars", "copies"), "id"))
+        near = near.where("blocks = 1").unionByName(apart.hint("merge").join(crowded.select("id", "text"), "id"))
+    placed = (near.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "copies", "root", "block", F.least("block", "other").alias("i"),
+              .select("id", "copies", "root", "text", "block", F.least("block", "other").alias("i"),
                       F.greatest("block", "other").alias("j")))
-    links = settled(placed.hint("merge").join(rows.select(F.col("key").alias("id"), "row.text"), "id").groupBy("root", "i", "j").applyInPandas(
+    links = settled(placed.groupBy("root", "i", "j").applyInPandas(
         lambda g: compare(g, size, threshold), "id long, links long, root long"), "links")
     groups = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     firsts = settled(groups.join(classes.select("id", "first").hint("merge"), "id").groupBy("root").agg(
