@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from creditlens.sources.store import stored_once
 
 
-def sorted_ranges(rows: DataFrame, *order: str) -> DataFrame:
+def sorted_ranges(rows: DataFrame, *order: str, number: int | None = None) -> DataFrame:
     """`rows` with column `part`, the number of the range of the sort order that a row lies in.
 
     They are written to the cluster's shared folder, as another run would draw other bounds. Rows that
     are equal in `order` may end up in several ranges, so that very common values are spread as well.
+    Without a `number` of ranges, Spark's number of shuffle partitions holds.
     """
-    ranged = rows.withColumn("part", F.spark_partition_id()).repartitionByRange(*order, "part")
+    ranged = rows.withColumn("part", F.spark_partition_id()).repartitionByRange(*[number] * bool(number), *order, "part")
     return stored_once(ranged.withColumn("part", F.spark_partition_id()), "ranges")
 
 

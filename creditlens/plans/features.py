@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from creditlens import policy
 from creditlens.functions.columns import date_literal, real_user
 from creditlens.operators.scans import running_max, running_sums, sorted_ranges
+from creditlens.sources.store import stored_once
 
 SEASONED_DAYS = 60
+VALUES_PER_TASK = 500_000
 
 
 def logged_values(logs: DataFrame) -> DataFrame:
-    """Every numeric feature value in the log: ``(user_id, feature, at, value)``, the largest of each time.
+    """Every numeric feature value in the log: ``(user_id, feature, at, value)``.
 
     True counts as 1 and false as 0. Text and null are no values, and a payload that is not a JSON list
     of named values has none.
@@ -24,24 +26,30 @@ def logged_values(logs: DataFrame) -> DataFrame:
     number = F.when(F.schema_of_variant("item.value") != "STRING", F.try_variant_get("item.value", "$", "double"))
     return (logs.select("user_id", F.col("logged_at").alias("at"), F.explode(items).alias("item"))
             .select("user_id", F.col("item.name").alias("feature"), "at", number.alias("value"))
-            .where("feature is not null and value is not null")
-            .groupBy("user_id", "feature", "at").agg(F.max("value").alias("value")))
+            .where("feature is not null and value is not null"))
 
 
 def values_before_loans(loans: DataFrame, logs: DataFrame) -> DataFrame:
-    """Each loan (``user_id, created_at, late``) with the latest value of every feature logged before it.
+    """Each loan (``user_id, created_at, late``) with the latest value of every feature logged before it,
+    the largest of those logged at that time.
 
     Loans and logged values of a user and feature are put in one order of time, in which the latest value
     is carried forward. The order is cut into ranges, so a user with very many records is no single task.
+    More values are dealt to more tasks, so that the memory of a task does not grow with the log.
     """
-    last = loans.groupBy("user_id").agg(F.max("created_at").alias("last_loan_at"))
-    values = logged_values(logs.join(last, "user_id").where("logged_at < last_loan_at"))
-    wanted = values.select("user_id", "feature").distinct().join(loans, "user_id").select(
+    # Hashing the loans spares each task from sorting its payloads.
+    last = loans.groupBy("user_id").agg(F.max("created_at").alias("last_loan_at")).hint("shuffle_hash")
+    values = stored_once(logged_values(logs.join(last, "user_id").where("logged_at < last_loan_at")), "values")
+    wanted = values.select("user_id", "feature").distinct().join(loans.hint("shuffle_hash"), "user_id").select(
         "user_id", "feature", F.col("created_at").alias("at"), "late")
     # NULL sorts first, so a value logged at the very time of a loan comes after it.
     events = wanted.withColumn("known", F.lit(None).cast("struct<at:timestamp_ntz,value:double>")).unionByName(
         values.select("user_id", "feature", "at", F.lit(None).cast("boolean").alias("late"), F.struct("at", "value").alias("known")))
-    ranges = sorted_ranges(events, "user_id", "feature", "at", "known")
+    tasks = values.count() // VALUES_PER_TASK
+    more = tasks > int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = sorted_ranges(events, "user_id", "feature", "at", "known", number=tasks if more else None)
+    if more:
+        ranges = ranges.repartition(tasks, "user_id", "feature", "part")
     return running_max(ranges, ["user_id", "feature"], ["at", "known"], latest=F.col("known")).where(
         "late is not null and latest is not null").select("feature", "late", "latest.value")
 
@@ -58,7 +66,7 @@ def feature_power(logs: DataFrame, orders: DataFrame, repayments: DataFrame, as_
     loans = orders.where((F.col("state") >= policy.APPROVED_STATE) & (F.col("total_amount") > 0) & real_user()
                          & (F.to_date("created_at") <= F.date_sub(date_literal(as_of), SEASONED_DAYS))).join(
         outcomes, "order_id").select("user_id", "created_at", "late")
-    counts = values_before_loans(loans, logs).groupBy("feature", "value").agg(
+    counts = values_before_loans(stored_once(loans, "loans"), logs).groupBy("feature", "value").agg(
         F.count_if("late").alias("bad"), F.count_if(~F.col("late")).alias("good"))
     placed = running_sums(sorted_ranges(counts, "feature", "value"), ["feature"], ["value"], good_so_far=F.col("good"))
     below = F.col("good_so_far") - F.col("good") / 2

@@ -129,3 +129,22 @@ def test_feature_power_reads_any_list_of_named_values(spark):
     reps = frame(spark, "repayments", [dict(order_id=u, days_overdue=30 if u == 1 else None) for u in payloads])
     # Of feature a, the late loan has 7 and the others 1 and 7.
     assert plain(features.feature_power(frame(spark, "decision_logs", logs), orders, reps, as_of)) == [("a", 3, 1, 0.75), ("b", 1, 0, None)]
+
+
+def test_more_logged_values_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(features, "VALUES_PER_TASK", 20)
+    # So few rows would be joined by broadcast, in one task.
+    conf = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        logs = [dict(record_id=100 * u + n, user_id=u, logged_at=TS(2018, 2, 1 + n), payload=f'[{{"name":"a","value":{n}}},{{"name":"a","value":-1}}]')
+                for u in range(1, 41) for n in range(5)]
+        loans = spark.createDataFrame([(u, TS(2018, 2, d), d == 3) for u in range(1, 41) for d in (3, 9)], "user_id long, created_at timestamp_ntz, late boolean")
+        got = features.values_before_loans(loans, frame(spark, "decision_logs", logs)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert Counter((r.feature, r.late, r.value) for r in got) == {("a", True, 1.0): 40, ("a", False, 4.0): 40}
+    assert len({r.task for r in got}) > 10
